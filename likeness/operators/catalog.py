@@ -74,6 +74,14 @@ def fill_remaining_nulls(df: DataFrame) -> DataFrame:
     return df.select(*[_zero_for(t, F.col(n)).alias(n) for n, t in df.dtypes])
 
 
+def filled_columns(df: DataFrame) -> list[Column]:
+    """Both fills as one projection: text columns to '', the rest to zero."""
+    return [
+        _zero_for(t, F.coalesce(F.col(n), F.lit("")) if n in TEXT_FILLED else F.col(n)).alias(n)
+        for n, t in df.dtypes
+    ]
+
+
 def drop_null_titles(df: DataFrame, column: str = "title") -> DataFrame:
     """Rows with a non-null title; empty and blank titles stay."""
     return df.where(F.col(column).isNotNull())

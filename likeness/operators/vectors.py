@@ -67,3 +67,33 @@ def vectorize(catalog: DataFrame, tag: str = "tag", max_terms: int = MAX_TERMS):
     counts = term_counts(item_terms(catalog, tag))
     vocabulary = fit_vocabulary(counts, max_terms)
     return vocabulary, count_vectors(catalog, counts, vocabulary)
+
+
+def stemmed_term_counts(catalog: DataFrame, tag: str = "tag", stop_words=None) -> DataFrame:
+    """(item_id, term, tf) of the stemmed tags, without rebuilding the texts.
+
+    White-space tokens are counted per item first, each distinct (item,
+    token) is stemmed once, and the stem is cut into terms as the stemmed
+    text would be: a term never spans the space between two tokens, so
+    counting per token gives the same counts as tokenising the joined text.
+    """
+    from likeness.functions.porter import stem_words
+
+    tokens = (
+        catalog.select("item_id", F.explode(text.split_words(F.col(tag))).alias("token"))
+        .groupBy("item_id", "token")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    stems = tokens.withColumn("terms", text.tokenize_terms(stem_words(F.col("token")), stop_words))
+    return (
+        stems.select("item_id", "n", F.explode("terms").alias("term"))
+        .groupBy("item_id", "term")
+        .agg(F.sum("n").alias("tf"))
+    )
+
+
+def vectorize_stemmed(catalog: DataFrame, tag: str = "tag", max_terms: int = MAX_TERMS):
+    """Vocabulary and vectors of the Porter-stemmed tags: (vocabulary, vectors)."""
+    counts = stemmed_term_counts(catalog, tag)
+    vocabulary = fit_vocabulary(counts, max_terms)
+    return vocabulary, count_vectors(catalog, counts, vocabulary)

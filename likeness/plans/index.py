@@ -131,3 +131,76 @@ def neighbor_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
     return similarity.cosine_pairs(vecs, 0.5)
+
+
+def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue item's tag with every white-space token Porter-stemmed."""
+    from likeness.functions.porter import stemmed
+
+    return catalog(spark, data_dir).select("item_id", stemmed(F.col("tag")).alias("tag"))
+
+
+def stemmed_neighbors(cat_df: DataFrame, k: int = NEIGHBORS_PER_ITEM):
+    vocab, vecs = vectors.vectorize_stemmed(cat_df)
+    return vocab, vecs, similarity.top_k_neighbors(vecs, k)
+
+
+def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables to the stored catalogue and its stemmed 15-neighbour index.
+
+    Writes the catalogue, the vocabulary and the neighbour table under one
+    run folder and returns the neighbour table as read back.
+    """
+    root = run_dir(spark, "index")
+    storage.write_catalog(catalog(spark, data_dir), f"{root}/catalog")
+    stored = storage.read_catalog(spark, f"{root}/catalog")
+    vocab, _, nbrs = stemmed_neighbors(stored)
+    storage.write_vocabulary(vocab, f"{root}/vocabulary")
+    storage.write_neighbors(nbrs, f"{root}/neighbors")
+    return storage.read_neighbors(spark, f"{root}/neighbors")
+
+
+def extract_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.functions import json_lists
+
+    movies = read_table(spark, data_dir, "movies").dropDuplicates(["id"])
+    return movies.select(
+        "id", json_lists.names(F.col("genres")).alias("genres"), json_lists.names(F.col("keywords")).alias("keywords")
+    )
+
+
+def extract_cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.functions import json_lists
+
+    credits = read_table(spark, data_dir, "credits").dropDuplicates(["movie_id"])
+    cast = json_lists.names(F.col("cast"))
+    return credits.select("movie_id", cast.alias("cast"), F.slice(cast, 1, 5).alias("cast_top5"))
+
+
+def extract_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.functions import json_lists
+
+    credits = read_table(spark, data_dir, "credits").dropDuplicates(["movie_id"])
+    return credits.select("movie_id", json_lists.director(F.col("crew")).alias("director"))
+
+
+def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.functions import text
+
+    movies = read_table(spark, data_dir, "movies").dropDuplicates(["id"])
+    return movies.select("id", text.split_words(F.col("overview")).alias("words"))
+
+
+def collapse_entity_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.functions import text
+
+    c = catalog(spark, data_dir)
+    return c.select("item_id", *[text.collapse_spaces(F.col(n)).alias(n) for n in ("genres", "keywords", "cast", "crew")])
+
+
+def build_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.functions import text
+
+    c = catalog(spark, data_dir)
+    tag5 = text.build_tag(F.col("overview"), F.col("genres"), F.col("keywords"), F.slice(F.col("cast"), 1, 5), F.col("crew"))
+    return c.select("item_id", "tag", tag5.alias("tag_cast5"))

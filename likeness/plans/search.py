@@ -44,3 +44,10 @@ def recommend_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vecs = vectors.vectorize(catalog)
     neighbors = similarity.top_k_neighbors(vecs, index.NEIGHBORS_PER_ITEM)
     return rec.recommend(queries, catalog, neighbors, 60.0, "ratio")
+
+
+def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted fuzzy resolution at 60 against the stemmed 15-neighbour index."""
+    queries, catalog = _inputs(spark, data_dir)
+    _, _, neighbors = index.stemmed_neighbors(catalog)
+    return rec.recommend(queries, catalog, neighbors, 60.0, "weighted")

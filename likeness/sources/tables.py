@@ -83,6 +83,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path for streaming a one-file table: file stream sources watch a folder
+    or a glob, so the file name is given as a glob matching only itself."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
