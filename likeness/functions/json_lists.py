@@ -54,3 +54,32 @@ def director(cell: Column, job: str = "Director") -> Column:
     return F.when(first["name"].isNotNull(), F.array(first["name"])).otherwise(
         F.array().cast("array<string>")
     )
+
+
+def parse_list_text(value: Column) -> Column:
+    """Names from a genre value that is list text or already a list.
+
+    A list literal gives its elements as strings, unchanged; a literal that
+    is not a list gives []; text that does not parse has every bracket and
+    quote removed, is split on commas, and each piece is trimmed, blanks
+    dropped.  Single-quoted strings count as literals.
+    """
+    parsed = F.from_json(value, "variant")
+    is_list = F.schema_of_variant(parsed).startswith("ARRAY")
+    as_list = F.coalesce(
+        F.try_variant_get(parsed, "$", "array<string>"), F.array().cast("array<string>")
+    )
+    loose = F.transform(F.split(F.translate(value, "[]'\"", ""), ","), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
+    loose = F.filter(loose, lambda p: p != F.lit(""))
+    return (
+        F.when(value.isNull(), F.array().cast("array<string>"))
+        .when(parsed.isNotNull(), F.when(is_list, as_list).otherwise(F.array().cast("array<string>")))
+        .otherwise(loose)
+    )
+
+
+def genre_names(value: Column, dtype: str) -> Column:
+    """Genre names from an array column (unchanged) or a text column."""
+    if dtype.startswith("array"):
+        return F.coalesce(value, F.array().cast("array<string>"))
+    return parse_list_text(value)

@@ -1,0 +1,84 @@
+"""Approximate nearest neighbours and near-duplicate groups.
+
+Approximate neighbours use an inverted index with stop-term pruning: two
+items become candidates when they share a term carried by at most
+``max_df`` items.  The candidate join then costs at most ``max_df`` rows
+per posting instead of the quadratic all-pairs product, and every
+candidate is re-scored exactly over all of its terms, so each returned
+score is exact.  Pairs linked only through very common terms are missed;
+those are mostly weak neighbours.  ``max_df`` trades that recall for work.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from likeness.operators import components, similarity
+
+MAX_DF = 1000
+
+
+def _postings(vectors: DataFrame) -> DataFrame:
+    return vectors.select("item_id", F.explode("term_ids").alias("term_id"))
+
+
+@F.pandas_udf(T.DoubleType())
+def exact_cosine(a_ids: pd.Series, a_counts: pd.Series, b_ids: pd.Series, b_counts: pd.Series) -> pd.Series:
+    """dot / sqrt(ss_a * ss_b) of two sparse count vectors (ids ascending)."""
+    out = np.zeros(len(a_ids))
+    for i, (ai, ac, bi, bc) in enumerate(zip(a_ids, a_counts, b_ids, b_counts)):
+        ai = np.asarray(ai, dtype=np.int64)
+        bi = np.asarray(bi, dtype=np.int64)
+        if len(ai) == 0 or len(bi) == 0:
+            continue
+        ac = np.asarray(ac, dtype=np.int64)
+        bc = np.asarray(bc, dtype=np.int64)
+        _, ia, ib = np.intersect1d(ai, bi, assume_unique=True, return_indices=True)
+        dot = float(np.dot(ac[ia], bc[ib]))
+        ss = int(np.dot(ac, ac)) * int(np.dot(bc, bc))
+        out[i] = dot / np.sqrt(float(ss))
+    return pd.Series(out)
+
+
+def candidate_pairs(vectors: DataFrame, max_df: int = MAX_DF) -> DataFrame:
+    """Distinct (item_id, other_id), item_id < other_id, sharing a term
+    carried by at most ``max_df`` items."""
+    p = _postings(vectors)
+    df_ = p.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
+    kept = p.join(df_.where(F.col("df") <= max_df).select("term_id"), "term_id")
+    pairs = kept.alias("x").join(kept.alias("y"), "term_id").where(F.col("x.item_id") < F.col("y.item_id"))
+    return pairs.select(F.col("x.item_id").alias("item_id"), F.col("y.item_id").alias("other_id")).distinct()
+
+
+def scored_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Exact scores of (item_id, other_id) pairs."""
+    a = vectors.select("item_id", F.col("term_ids").alias("a_ids"), F.col("counts").alias("a_counts"))
+    b = vectors.select(F.col("item_id").alias("other_id"), F.col("term_ids").alias("b_ids"),
+                       F.col("counts").alias("b_counts"))
+    j = pairs.join(a, "item_id").join(b, "other_id")
+    return j.select("item_id", "other_id", exact_cosine("a_ids", "a_counts", "b_ids", "b_counts").alias("score"))
+
+
+def approx_neighbors(vectors: DataFrame, k: int = 15, max_df: int = MAX_DF) -> DataFrame:
+    """Up to ``k`` neighbours per item among the candidates, exact scores,
+    ranked by score descending then neighbor_id: (item_id, rank, neighbor_id, score)."""
+    s = scored_pairs(vectors, candidate_pairs(vectors, max_df)).where(F.col("score") > 0)
+    both = s.select("item_id", F.col("other_id").alias("neighbor_id"), "score").unionByName(
+        s.select(F.col("other_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "score")
+    )
+    w = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
+    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("item_id", F.col("rank").cast("int"), "neighbor_id", "score")
+
+
+def near_duplicate_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """(item_id, group_id, size) for items linked to at least one other item
+    by a chain of pairs scoring at least ``threshold``."""
+    edges = similarity.cosine_pairs(vectors, threshold)
+    comps = components.connected_components(edges, "item_id", "other_id")
+    sized = components.component_sizes(comps)
+    return sized.select(F.col("node").alias("item_id"), F.col("component").alias("group_id"), "size")

@@ -204,3 +204,63 @@ def build_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     tag5 = text.build_tag(F.col("overview"), F.col("genres"), F.col("keywords"), F.slice(F.col("cast"), 1, 5), F.col("crew"))
     return c.select("item_id", "tag", tag5.alias("tag_cast5"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.operators import profile
+
+    return profile.null_counts(read_table(spark, data_dir, "movies"))
+
+
+def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the projected join before and after both fills."""
+    from likeness.operators import profile
+
+    projected = project_columns(spark, data_dir)
+    return profile.null_counts_with_fill(projected, cat.filled_columns(projected))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.operators import profile
+
+    return profile.duplicate_rows(fill_remaining_nulls(spark, data_dir))
+
+
+def catalog_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.operators import profile
+
+    return profile.catalog_metrics(catalog(spark, data_dir))
+
+
+def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_metrics(spark, data_dir).select("items")
+
+
+def distinct_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_metrics(spark, data_dir).select("genres")
+
+
+def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.operators import approx
+
+    _, vecs = vectors.vectorize(catalog(spark, data_dir))
+    return approx.approx_neighbors(vecs, NEIGHBORS_PER_ITEM)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from likeness.operators import approx
+
+    _, vecs = vectors.vectorize(catalog(spark, data_dir))
+    return approx.near_duplicate_groups(vecs, 0.9)
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export movies as quoted CSV, read the export back with the movies
+    schema and store it as Parquet; return the stored rows."""
+    from likeness.sources import csv
+    from likeness.sources.tables import MOVIES
+
+    root = run_dir(spark, "csv_scan")
+    csv.write_csv(read_table(spark, data_dir, "movies"), f"{root}/movies_csv")
+    csv.read_csv(spark, f"{root}/movies_csv", MOVIES).write.mode("errorifexists").parquet(f"{root}/movies")
+    return spark.read.schema(MOVIES).parquet(f"{root}/movies")

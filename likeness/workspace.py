@@ -7,6 +7,7 @@ overwrites or deletes data it did not create in the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, wiring it into the SparkContext.
 
     The folder comes from the running context or from the
-    ``spark.checkpoint.dir`` setting; a job cannot choose one itself because a
-    machine-local folder would be lost with its executor.
+    ``spark.checkpoint.dir`` setting.  Only a local session may fall back to
+    a folder of its own; on a cluster a machine-local folder would be lost
+    with its executor, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,6 +28,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        # A local session is one machine: a fresh local folder is shared by
+        # every task of it.  Clusters must name a shared folder.
+        configured = tempfile.mkdtemp(prefix="likeness-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor "
