@@ -160,3 +160,5 @@ OVERVIEW_WORDS = f"""
 SELECT id, coalesce(regexp_extract_all(overview, '[^{_SPACE_CLASS}]+'), []::VARCHAR[]) AS words
 FROM (SELECT DISTINCT ON (id) * FROM movies)
 """
+
+MOVIE_ROWS = "SELECT * FROM movies"

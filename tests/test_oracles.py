@@ -35,3 +35,37 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
+
+
+from likeness.plans import enrichment, enrichment_sql, sessions, sessions_sql  # noqa: E402
+
+MORE = [
+    (enrichment.first_search_hit, enrichment_sql.FIRST_HITS),
+    (enrichment.media_urls, enrichment_sql.HIT_MEDIA_LINKS),
+    (enrichment.first_trailer, enrichment_sql.TRAILER_KEYS),
+    (enrichment.top_cast, enrichment_sql.TOP_CAST_LISTS),
+    (enrichment.key_crew, enrichment_sql.KEY_CREW_LISTS),
+    (enrichment.money_labels, enrichment_sql.MONEY_LABELS),
+    (enrichment.release_year, enrichment_sql.RELEASE_YEARS),
+    (enrichment.metric_labels, enrichment_sql.METRIC_LABELS),
+    (enrichment.text_defaults, enrichment_sql.TEXT_DEFAULTS),
+    (enrichment.latest_search_payloads, enrichment_sql.LATEST_SEARCH),
+    (enrichment.latest_detail_payloads, enrichment_sql.LATEST_DETAILS),
+    (enrichment.stale_payload_keys, enrichment_sql.STALE_TITLES),
+    (enrichment.stale_detail_ids, enrichment_sql.STALE_HIT_IDS),
+    (enrichment.enrichment_join, enrichment_sql.ENRICHED_TITLES),
+    (enrichment.local_first_overlay, enrichment_sql.LOCAL_FIRST_FIELDS),
+    (sessions.session_event_validation, sessions_sql.CHECKED_EVENTS),
+    (sessions.watchlist, sessions_sql.WATCHLIST_ROWS),
+    (sessions.save_events_flagged, sessions_sql.FLAGGED_SAVES),
+    (sessions.current_selection, sessions_sql.SELECTIONS),
+    (sessions.watchlist_stream, sessions_sql.WATCHLIST_MEMBERS),
+    (sessions.selection_stream, sessions_sql.SELECTIONS),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, folder, job, sql):
+    path = data_dir(folder)
+    assert_same_rows(job(spark, path), duck(path), sql)
