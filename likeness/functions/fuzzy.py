@@ -231,3 +231,101 @@ def weighted_ratio(a: str, b: str, plain: float | None = None) -> float:
     scale = PARTIAL_SCALE if length_ratio < LONG_LENGTH_RATIO else LONG_PARTIAL_SCALE
     best = max(best, partial_ratio(a, b) * scale)
     return max(best, partial_token_ratio(a, b) * UNBASE_SCALE * scale)
+
+
+# ------------------------------------------------------- pruned weighted score
+
+
+def _words(s: str) -> tuple[str, str, frozenset]:
+    """Sorted words joined, sorted distinct words joined, and the word set."""
+    w = s.split()
+    return " ".join(sorted(w)), " ".join(sorted(set(w))), frozenset(w)
+
+
+class TitleSide:
+    """A sorted block of titles with the per-title parts the weighted score
+    reuses: code points, lengths and word forms."""
+
+    def __init__(self, titles: list[str]):
+        self.titles = titles
+        self.block = TextBlock(titles)
+        self.words = [_words(t) for t in titles]
+        self.sorted_len = np.array([len(w[0]) for w in self.words], dtype=np.int64)
+        self.distinct_len = np.array([len(w[1]) for w in self.words], dtype=np.int64)
+
+
+def char_overlap(query: str, block: TextBlock) -> np.ndarray:
+    """Size of the multiset intersection of characters, per block string."""
+    n = len(block.texts)
+    if not query or n == 0:
+        return np.zeros(n, dtype=np.int64)
+    chars, counts = np.unique(codepoints(query), return_counts=True)
+    total = np.zeros(n, dtype=np.int64)
+    for c, k in zip(chars.tolist(), counts.tolist()):
+        total += np.minimum((block.codes == c).sum(axis=1), k)
+    return total
+
+
+def weighted_upper_bounds(query: str, side: TitleSide, plain: np.ndarray) -> np.ndarray:
+    """An upper bound of the weighted score of ``query`` with each title.
+
+    Every part of the score is a ratio of two strings whose characters are
+    sub-multisets of the query's and the title's characters, so each part is
+    bounded through the character overlap ``ov``: a ratio of strings with
+    lengths a and b by 200 * ov / (a + b), and a best-window ratio whose
+    shorter side has length m by 200 * ov / (m + ov).  Word parts score 100
+    outright when the two share a word.
+    """
+    m = len(query)
+    n = side.block.lengths
+    if m == 0:
+        return np.zeros(len(n))
+    ov = char_overlap(query, side.block).astype(np.float64)
+    q_sorted, q_distinct, q_set = _words(query)
+    shared = np.array([bool(q_set & w[2]) for w in side.words])
+    ratio_lr = np.maximum(m, n) / np.maximum(np.minimum(m, n), 1)
+
+    def ratio_bound(a, b):
+        s = a + b
+        return np.where(s > 0, 200.0 * np.minimum(ov, np.minimum(a, b)) / np.where(s > 0, s, 1), 0.0)
+
+    def window_bound(short):
+        s = short + ov
+        return np.where(short > 0, 200.0 * np.minimum(ov, short) / np.where(s > 0, s, 1), 0.0)
+
+    token_sort = ratio_bound(len(q_sorted), side.sorted_len)
+    token_set = np.where(shared, 100.0, ratio_bound(len(q_distinct), side.distinct_len))
+    near = np.maximum(plain, UNBASE_SCALE * np.maximum(token_sort, token_set))
+    scale = np.where(ratio_lr < LONG_LENGTH_RATIO, PARTIAL_SCALE, LONG_PARTIAL_SCALE)
+    partial = window_bound(np.minimum(m, n).astype(np.float64))
+    partial_token = np.where(shared, 100.0, window_bound(np.minimum(len(q_sorted), side.sorted_len).astype(np.float64)))
+    far = np.maximum(plain, np.maximum(scale * partial, UNBASE_SCALE * scale * partial_token))
+    bound = np.where(ratio_lr < TOKEN_LENGTH_RATIO, near, far)
+    return np.where((n == 0), 0.0, bound)
+
+
+def weighted_scores(query: str, side: TitleSide, cutoff: float | None = None, best_only: bool = False):
+    """Weighted scores of ``query`` with the titles that can matter.
+
+    Returns (indices, scores): with ``best_only`` the single best title
+    (first in title order among ties) and its score; otherwise every title
+    scoring at least ``cutoff``.  Titles whose upper bound rules them out
+    are never scored, which leaves the answer unchanged.
+    """
+    plain = ratios(query, side.block)
+    bound = weighted_upper_bounds(query, side, plain)
+    titles = side.titles
+    if best_only:
+        best_i, best_s = -1, -1.0
+        for i in np.argsort(-bound, kind="stable").tolist():
+            if bound[i] < best_s:
+                break
+            s = weighted_ratio(query, titles[i], float(plain[i]))
+            if s > best_s or (s == best_s and i < best_i):
+                best_i, best_s = i, s
+        return np.array([best_i]), np.array([best_s])
+    floor = 0.0 if cutoff is None else cutoff
+    idx = np.nonzero(bound >= floor)[0]
+    scores = np.array([weighted_ratio(query, titles[i], float(plain[i])) for i in idx.tolist()])
+    keep = scores >= floor if len(idx) else np.zeros(0, dtype=bool)
+    return idx[keep], scores[keep]

@@ -26,22 +26,43 @@ def _postings(vectors: DataFrame) -> DataFrame:
     return vectors.select("item_id", F.explode("term_ids").alias("term_id"))
 
 
+_KEY_STRIDE = 1 << 32  # term ids are ints: pair * stride + term is unique
+
+
 @F.pandas_udf(T.DoubleType())
 def exact_cosine(a_ids: pd.Series, a_counts: pd.Series, b_ids: pd.Series, b_counts: pd.Series) -> pd.Series:
-    """dot / sqrt(ss_a * ss_b) of two sparse count vectors (ids ascending)."""
-    out = np.zeros(len(a_ids))
-    for i, (ai, ac, bi, bc) in enumerate(zip(a_ids, a_counts, b_ids, b_counts)):
-        ai = np.asarray(ai, dtype=np.int64)
-        bi = np.asarray(bi, dtype=np.int64)
-        if len(ai) == 0 or len(bi) == 0:
-            continue
-        ac = np.asarray(ac, dtype=np.int64)
-        bc = np.asarray(bc, dtype=np.int64)
-        _, ia, ib = np.intersect1d(ai, bi, assume_unique=True, return_indices=True)
-        dot = float(np.dot(ac[ia], bc[ib]))
-        ss = int(np.dot(ac, ac)) * int(np.dot(bc, bc))
-        out[i] = dot / np.sqrt(float(ss))
-    return pd.Series(out)
+    """dot / sqrt(ss_a * ss_b) of two sparse count vectors per row.
+
+    A whole Arrow batch is scored at once: every (row, term) of both sides
+    becomes one integer key, the shared keys are found with one sorted
+    intersection, and the products are summed per row.
+    """
+    n = len(a_ids)
+    if n == 0:
+        return pd.Series(np.zeros(0))
+
+    def flat(ids: pd.Series, counts: pd.Series):
+        lengths = ids.map(len).to_numpy(np.int64)
+        rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+        if lengths.sum() == 0:
+            return rows, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        terms = np.concatenate([np.asarray(x, dtype=np.int64) for x in ids if len(x)])
+        cnts = np.concatenate([np.asarray(x, dtype=np.int64) for x in counts if len(x)])
+        return rows, rows * _KEY_STRIDE + terms, cnts
+
+    ra, ka, ca = flat(a_ids, a_counts)
+    rb, kb, cb = flat(b_ids, b_counts)
+    _, ia, ib = np.intersect1d(ka, kb, assume_unique=True, return_indices=True)
+    dot = np.zeros(n, dtype=np.int64)
+    np.add.at(dot, ra[ia], ca[ia] * cb[ib])
+    ssa = np.zeros(n, dtype=np.int64)
+    np.add.at(ssa, ra, ca * ca)
+    ssb = np.zeros(n, dtype=np.int64)
+    np.add.at(ssb, rb, cb * cb)
+    ss = ssa * ssb
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = np.where(ss > 0, dot.astype(np.float64) / np.sqrt(ss.astype(np.float64)), 0.0)
+    return pd.Series(score)
 
 
 def candidate_pairs(vectors: DataFrame, max_df: int = MAX_DF) -> DataFrame:

@@ -36,54 +36,71 @@ _SCHEMA = T.StructType(
 )
 
 
-def _scores(queries: list[str], titles: list[str], scorer: str):
-    """Yield (query, score array over the sorted titles)."""
-    block = fuzzy.TextBlock(titles)
-    for q in queries:
-        plain = fuzzy.ratios(q, block)
-        if scorer == "ratio":
-            yield q, plain
-        else:
-            yield q, np.array(
-                [fuzzy.weighted_ratio(q, t, p) for t, p in zip(titles, plain.tolist())]
-            )
+_EMPTY = pd.DataFrame(
+    {"query": pd.Series([], dtype=object), "title": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")}
+)
 
 
 def _kernel(mode: str, cutoff: float, scorer: str):
     def run(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or tdf.empty:
-            return pd.DataFrame({"query": [], "title": [], "score": []})
+            return _EMPTY.copy()
         titles = sorted(tdf["text"].tolist())
-        queries = qdf["text"].tolist()
+        side = fuzzy.TitleSide(titles) if scorer == "weighted" else None
+        block = side.block if side else fuzzy.TextBlock(titles)
         out_q, out_t, out_s = [], [], []
-        for q, s in _scores(queries, titles, scorer):
-            if mode == "best":
-                i = int(np.argmax(s))  # first maximum: smallest title among ties
-                out_q.append(q)
-                out_t.append(titles[i])
-                out_s.append(float(s[i]))
+        for q in qdf["text"].tolist():
+            if side is not None:
+                idx, scores = fuzzy.weighted_scores(q, side, cutoff, best_only=(mode == "best"))
             else:
-                for i in np.nonzero(s >= cutoff)[0]:
-                    out_q.append(q)
-                    out_t.append(titles[i])
-                    out_s.append(float(s[i]))
-        return pd.DataFrame({"query": out_q, "title": out_t, "score": out_s})
+                s = fuzzy.ratios(q, block)
+                if mode == "best":
+                    i = int(np.argmax(s))  # first maximum: smallest title among ties
+                    idx, scores = np.array([i]), s[[i]]
+                else:
+                    idx = np.nonzero(s >= cutoff)[0]
+                    scores = s[idx]
+            out_q.extend([q] * len(idx))
+            out_t.extend(titles[i] for i in idx.tolist())
+            out_s.extend(scores.tolist())
+        if not out_q:
+            return _EMPTY.copy()
+        return pd.DataFrame({"query": out_q, "title": out_t, "score": pd.Series(out_s, dtype="float64")})
 
     return run
 
 
+def _group_count(spark, groups: int) -> int:
+    """Partitions for a Python kernel stage: one per group up to a cap.
+
+    The kernel inputs are small next to the work they cause, so the stage is
+    hash-partitioned explicitly; AQE would otherwise merge it into a few
+    tasks and leave cores idle.
+    """
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
+    return max(1, min(groups, cap))
+
+
 def _blocked(queries: DataFrame, titles: DataFrame, mode: str, cutoff: float, scorer: str,
              query_block: int, title_block: int) -> DataFrame:
+    spark = queries.sparkSession
     q = queries.select(F.col("query").alias("text")).where(F.col("text").isNotNull()).distinct()
     t = titles.select(F.col("title").alias("text")).where(F.col("text").isNotNull()).distinct()
-    qb = max(1, math.ceil(q.count() / query_block))
     tb = max(1, math.ceil(t.count() / title_block))
-    q = q.withColumn("qb", F.pmod(F.xxhash64("text"), F.lit(qb))).withColumn(
+    # Enough query blocks to keep every core busy even for small inputs.
+    want = 2 * spark.sparkContext.defaultParallelism
+    qb = max(1, math.ceil(q.count() / query_block), math.ceil(want / tb))
+    # Both sides must carry the block keys with one type: hash partitioning
+    # of an int and a long with the same value differs.
+    q = q.withColumn("qb", F.pmod(F.xxhash64("text"), F.lit(qb)).cast("int")).withColumn(
         "tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))
     )
-    t = t.withColumn("tb", F.pmod(F.xxhash64("text"), F.lit(tb))).withColumn(
+    t = t.withColumn("tb", F.pmod(F.xxhash64("text"), F.lit(tb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
     )
+    n = _group_count(spark, qb * tb)
+    q = q.repartition(n, "qb", "tb")
+    t = t.repartition(n, "qb", "tb")
     return (
         q.groupBy("qb", "tb")
         .cogroup(t.groupBy("qb", "tb"))

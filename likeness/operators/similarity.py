@@ -44,10 +44,16 @@ _PAIR_SCHEMA = T.StructType(
 )
 
 
+def _block_count(spark, n: int, block_size: int) -> int:
+    """Blocks: enough to cap a block at ``block_size`` items and to give
+    every core at least one block pair."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(n / block_size), min(math.ceil(math.sqrt(2 * cores)), max(n, 1)))
+
+
 def _block_pairs(vectors: DataFrame, block_size: int) -> DataFrame:
     """Replicate each vector to the B block pairs its block takes part in."""
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_size))
+    blocks = _block_count(vectors.sparkSession, vectors.count(), block_size)
     v = vectors.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
     v = v.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return v.select(
@@ -67,6 +73,11 @@ def _candidates(vectors: DataFrame, k: int, mode: str, threshold: float, block_s
     def kernel(pdf):
         return pair_candidates(pdf, k, mode, threshold)
 
+    # One task per block pair (up to a cap): AQE would merge these small
+    # inputs into a few tasks although each carries a full block product.
+    spark = vectors.sparkSession
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
+    pairs = pairs.repartition(cap, "lo", "hi")
     return pairs.groupBy("lo", "hi").applyInPandas(kernel, schema)
 
 

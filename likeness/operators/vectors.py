@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from likeness.functions import text
+from likeness.workspace import cut_lineage
 
 MAX_TERMS = 5000
 
@@ -48,18 +49,23 @@ def fit_vocabulary(counts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
 
 
 def count_vectors(items: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(item_id, term_ids, counts) per item; items without kept terms get []."""
+    """(item_id, term_ids, counts) per item; items without kept terms get [].
+
+    The vectors are materialised in the shared folder: the similarity jobs
+    read them several times (sizing the blocks, then scoring), and they are
+    far smaller than the tags they come from.
+    """
     kept = counts.join(F.broadcast(vocabulary.select("term", "term_id")), "term")
     packed = kept.groupBy("item_id").agg(
         # At most max_terms entries per item: bounded by the vocabulary.
         F.sort_array(F.collect_list(F.struct("term_id", F.col("tf").cast("bigint").alias("tf")))).alias("p")
     )
     out = items.select("item_id").join(packed, "item_id", "left")
-    return out.select(
+    return cut_lineage(out.select(
         "item_id",
         F.coalesce(F.col("p.term_id"), F.array().cast("array<int>")).alias("term_ids"),
         F.coalesce(F.col("p.tf"), F.array().cast("array<bigint>")).alias("counts"),
-    )
+    ))
 
 
 def vectorize(catalog: DataFrame, tag: str = "tag", max_terms: int = MAX_TERMS):
@@ -72,10 +78,12 @@ def vectorize(catalog: DataFrame, tag: str = "tag", max_terms: int = MAX_TERMS):
 def stemmed_term_counts(catalog: DataFrame, tag: str = "tag", stop_words=None) -> DataFrame:
     """(item_id, term, tf) of the stemmed tags, without rebuilding the texts.
 
-    White-space tokens are counted per item first, each distinct (item,
-    token) is stemmed once, and the stem is cut into terms as the stemmed
-    text would be: a term never spans the space between two tokens, so
-    counting per token gives the same counts as tokenising the joined text.
+    White-space tokens are counted per item first; each distinct token is
+    stemmed once (Python runs per vocabulary word, not per occurrence) and
+    joined back -- the distinct-token side is small, so AQE broadcasts it
+    when it fits.  The stem is then cut into terms as the stemmed text
+    would be: a term never spans the space between two tokens, so counting
+    per token gives the same counts as tokenising the joined text.
     """
     from likeness.functions.porter import stem_words
 
@@ -84,9 +92,15 @@ def stemmed_term_counts(catalog: DataFrame, tag: str = "tag", stop_words=None) -
         .groupBy("item_id", "token")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    stems = tokens.withColumn("terms", text.tokenize_terms(stem_words(F.col("token")), stop_words))
+    stems = (
+        tokens.select("token")
+        .distinct()
+        .withColumn("terms", text.tokenize_terms(stem_words(F.col("token")), stop_words))
+        .where(F.size("terms") > 0)
+    )
     return (
-        stems.select("item_id", "n", F.explode("terms").alias("term"))
+        tokens.join(stems, "token")
+        .select("item_id", "n", F.explode("terms").alias("term"))
         .groupBy("item_id", "term")
         .agg(F.sum("n").alias("tf"))
     )

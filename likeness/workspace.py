@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,4 +55,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     unbounded plan.  A reliable checkpoint survives the loss of executors.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Keep the rows while they are written: a reliable checkpoint otherwise
+    # computes its input twice (once to count, once to write).
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
