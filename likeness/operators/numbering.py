@@ -1,17 +1,18 @@
 """Dense row numbers in a stated order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window (or over a window partitioned
-by a hot key) sends every row of the group through one task.  Here the rows
-are range-partitioned on the group and order columns instead, numbered
-inside each range, and shifted by the sizes of the earlier ranges.  A group
-that holds a third of all rows is therefore spread over many ranges and
-tasks; only one small row per (group, range) is aggregated to compute the
-shifts.
-
-Rows tied on every group and order column receive distinct numbers in an
-arbitrary order, which is only correct when such rows are interchangeable
-(copies).  A random tie column spreads large groups of tied rows over
-several ranges so that they cannot pile up in one task.
+by a hot key) sends every row of the group through one task.  Here rows
+are first collapsed into (distinct row, copies) so that a row copied very
+many times costs one row, then split into buckets by quantiles of the
+leading order column (sampled), numbered inside each (group, bucket) with a running
+sum of copies, and shifted by the sizes of the earlier buckets of the same
+group.  A group that holds a third of all rows is therefore spread over
+many buckets and tasks; only one small row per (group, bucket) is needed
+to compute the shifts.  The bucket bounds are computed once and become
+literals of the plan, so a recomputed task numbers exactly as before.
+
+Rows tied on every group and order column must be interchangeable (copies):
+they receive consecutive numbers in no particular order.
 """
 
 from __future__ import annotations
@@ -21,65 +22,80 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from likeness.workspace import cut_lineage
+BUCKETS = 64
+
+
+def _bucket(col: Column, bounds: list) -> Column:
+    """Index of the bucket of ``col``: the number of bounds at or below it."""
+    if not bounds:
+        return F.lit(0)
+    return sum((F.when(col >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+
+
+SAMPLE_PER_BUCKET = 32
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
+def bucket_bounds(df: DataFrame, column: str, buckets: int = BUCKETS) -> list:
+    """Bounds of about equal buckets of ``column``, from a sample.
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
+    The sample holds about ``buckets * 32`` values whatever the size of
+    ``df``, so collecting it is cheap; any orderable type works.
+    """
+    values = df.select(column).where(F.col(column).isNotNull())
+    n = values.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
+    sample = sorted(r[0] for r in values.sample(False, fraction, seed=7).collect())
+    if not sample:
+        return []
+    picks = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)]
+    return sorted(set(picks))
 
 
 def number_rows(
     df: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     *,
     name: str = "row_number",
     start: int = 1,
-    ranges: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
-    """Add column ``name``: the position of each row in ``order_by`` order.
+    """Add column ``name``: the position of each row in ``order_by`` order
+    (ascending, nulls first), from ``start`` without gaps, per
+    ``partition_by`` group or over the whole frame.
 
-    Numbers start at ``start`` and have no gaps, per ``partition_by`` group
-    (or over the whole frame when no group is given).  Ascending or
-    descending sort expressions may be passed in ``order_by``.
+    ``bounds`` split the leading order column into buckets; by default they
+    are approximate quantiles of that column (numeric or timestamp).
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    keys = [*_cols(partition_by), *_cols(order_by), F.col("_tie")]
-    ranged = (
-        df.withColumn("_tie", F.rand(7))
-        .repartitionByRange(ranges, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .drop("_tie")
-    )
-    # Pin the range layout: the sizes below and the numbers must come from
-    # the very same partitions, also when a task is retried.
-    ranged = cut_lineage(ranged)
-    pid = F.shiftright("_rid", _LOCAL_BITS)
-    local = F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    ranged = ranged.withColumn("_pid", pid).withColumn("_loc", local).drop("_rid")
-
     groups = list(partition_by)
-    stats = ranged.groupBy(*groups, "_pid").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_first")
+    keys = [*groups, *order_by]
+    lead = order_by[0]
+    if bounds is None:
+        bounds = bucket_bounds(df, lead)
+    others = [c for c in df.columns if c not in keys]
+    # Copies collapse into one row and a count, combined before the shuffle.
+    distinct = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in others]
     )
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+    distinct = distinct.withColumn("_bucket", _bucket(F.col(lead), bounds))
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*keys).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    stats = stats.drop("_n")
-    if not groups:
-        # One row per range: bounded by the number of ranges, safe to broadcast.
-        stats = F.broadcast(stats)
-    cond = [ranged["_pid"] == stats["_pid"]] + [
-        ranged[g].eqNullSafe(stats[g]) for g in groups
-    ]
-    out = ranged.join(stats, cond, "inner").select(
-        ranged["*"],
-        (F.lit(start) + stats["_off"] + ranged["_loc"] - stats["_first"]).alias(name),
+    distinct = distinct.withColumn("_local", F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
+    sizes = distinct.groupBy(*groups, "_bucket").agg(F.sum("_copies").alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+        F.col("_bucket").alias("_b"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
     )
-    return out.drop("_pid", "_loc")
+    if not groups:
+        # One row per bucket: bounded by the bucket count, safe to broadcast.
+        sizes = F.broadcast(sizes)
+    cond = [F.col("_bucket") == F.col("_b")] + [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    first = F.lit(start) + F.col("_off") + F.col("_local")
+    numbered = distinct.join(sizes, cond, "inner").select(*df.columns, first.alias("_first"), "_copies")
+    out = numbered.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    return out.select(*df.columns, (F.col("_first") + F.col("_i")).alias(name))
