@@ -22,29 +22,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+MIN_BUCKETS = 64
+MAX_BUCKETS = 64 * 64
+ROWS_PER_BUCKET = 1_000_000
+SAMPLE_PER_BUCKET = 32
+_CHUNK = 64
 
 
-def _bucket(col: Column, bounds: list) -> Column:
-    """Index of the bucket of ``col``: the number of bounds at or below it."""
-    if not bounds:
-        return F.lit(0)
+def _count_at_or_below(col: Column, bounds: list) -> Column:
     return sum((F.when(col >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
 
 
-SAMPLE_PER_BUCKET = 32
+def _bucket(col: Column, bounds: list) -> Column:
+    """Index of the bucket of ``col``: the number of bounds at or below it.
+
+    Up to 64 bounds are compared directly; more are split into chunks of 64,
+    so a row is compared with the first bound of each chunk and then with
+    the bounds of its own chunk only.
+    """
+    if not bounds:
+        return F.lit(0)
+    if len(bounds) <= _CHUNK:
+        return _count_at_or_below(col, bounds)
+    chunks = [bounds[i : i + _CHUNK] for i in range(0, len(bounds), _CHUNK)]
+    coarse = _count_at_or_below(col, [c[0] for c in chunks[1:]])
+    table = F.array(*[F.array(*[F.lit(b) for b in c]) for c in chunks])
+    fine = F.aggregate(
+        F.element_at(table, coarse + 1), F.lit(0), lambda acc, b: acc + F.when(col >= b, 1).otherwise(0)
+    )
+    return coarse * _CHUNK + fine
 
 
-def bucket_bounds(df: DataFrame, column: str, buckets: int = BUCKETS) -> list:
+def bucket_bounds(df: DataFrame, column: str, buckets: int | None = None) -> list:
     """Bounds of about equal buckets of ``column``, from a sample.
 
-    The sample holds about ``buckets * 32`` values whatever the size of
-    ``df``, so collecting it is cheap; any orderable type works.
+    The number of buckets grows with the rows (about a million per bucket,
+    at least 64, at most 4096).  The sample holds about 32 values per
+    bucket whatever the size of ``df``, so collecting it is cheap; any
+    orderable type works.
     """
     values = df.select(column).where(F.col(column).isNotNull())
     n = values.count()
     if n == 0:
         return []
+    if buckets is None:
+        buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-n // ROWS_PER_BUCKET)))
     fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
     sample = sorted(r[0] for r in values.sample(False, fraction, seed=7).collect())
     if not sample:

@@ -15,7 +15,7 @@ from likeness.operators import catalog as cat
 from likeness.operators import similarity, vectors
 from likeness.sources import storage
 from likeness.sources.tables import read_table
-from likeness.workspace import run_dir
+from likeness.workspace import cut_lineage, run_dir
 
 NEIGHBORS_PER_ITEM = 15  # covers the largest request the page makes
 
@@ -25,10 +25,15 @@ def raw_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str, cast_limit: int | None = None) -> DataFrame:
-    """The catalogue, built in memory (no table written)."""
-    return cat.build_catalog(
+    """The catalogue, materialised once in the shared folder.
+
+    Most jobs read the catalogue several times (titles, vectors, local card
+    values); materialising it keeps the join and the numbering from being
+    recomputed for each use and cuts the lineage at the catalogue.
+    """
+    return cut_lineage(cat.build_catalog(
         read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"), cast_limit
-    )
+    ))
 
 
 def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
