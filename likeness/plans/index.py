@@ -31,15 +31,19 @@ def catalog(spark: SparkSession, data_dir: str, cast_limit: int | None = None) -
     values); materialising it keeps the join and the numbering from being
     recomputed for each use and cuts the lineage at the catalogue.
     """
-    return cut_lineage(cat.build_catalog(
+    return cut_lineage(_built_catalog(spark, data_dir, cast_limit))
+
+
+def _built_catalog(spark: SparkSession, data_dir: str, cast_limit: int | None = None) -> DataFrame:
+    return cat.build_catalog(
         read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"), cast_limit
-    ))
+    )
 
 
 def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue and write it as the table every other job reads."""
     path = f"{run_dir(spark, 'catalog')}/catalog"
-    storage.write_catalog(catalog(spark, data_dir), path)
+    storage.write_catalog(_built_catalog(spark, data_dir), path)
     return storage.read_catalog(spark, path)
 
 
@@ -157,7 +161,7 @@ def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run folder and returns the neighbour table as read back.
     """
     root = run_dir(spark, "index")
-    storage.write_catalog(catalog(spark, data_dir), f"{root}/catalog")
+    storage.write_catalog(_built_catalog(spark, data_dir), f"{root}/catalog")
     stored = storage.read_catalog(spark, f"{root}/catalog")
     vocab, _, nbrs = stemmed_neighbors(stored)
     storage.write_vocabulary(vocab, f"{root}/vocabulary")

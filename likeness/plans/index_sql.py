@@ -162,3 +162,110 @@ FROM (SELECT DISTINCT ON (id) * FROM movies)
 """
 
 MOVIE_ROWS = "SELECT * FROM movies"
+
+
+def _stop_list() -> str:
+    from likeness.functions.text import english_stop_words
+
+    return "[" + ", ".join(f"'{w}'" for w in english_stop_words()) + "]"
+
+
+def _collapsed(col: str) -> str:
+    return f"list_transform({col}, lambda x: replace(x, ' ', ''))"
+
+
+_CATALOG_BASE = f"""
+SELECT (row_number() OVER (ORDER BY m.id, c.movie_id) - 1)::BIGINT AS item_id, c.movie_id, c.title,
+       {names_sql('m.genres')} AS genres, {names_sql('m.keywords')} AS keywords,
+       coalesce(m.overview, '') AS overview, {names_sql('c."cast"')} AS "cast", {director_sql('c.crew')} AS crew,
+       coalesce(m.release_date, '0') AS release_date, coalesce(m.runtime, 0.0) AS runtime,
+       coalesce(m.tagline, '') AS tagline, coalesce(m.vote_average, 0.0) AS vote_average,
+       coalesce(m.vote_count, 0) AS vote_count, coalesce(m.budget, 0) AS budget, coalesce(m.revenue, 0) AS revenue
+FROM movies m JOIN credits c ON m.title = c.title
+"""
+
+
+def _tag(cast: str) -> str:
+    words = f"coalesce(regexp_extract_all(overview, '[^{_SPACE_CLASS}]+'), []::VARCHAR[])"
+    parts = " || ".join([words, _collapsed("genres"), _collapsed("keywords"), _collapsed(cast), _collapsed("crew")])
+    return f"lower(array_to_string({parts}, ' '))"
+
+
+CATALOG_ROWS = f'SELECT *, {_tag(chr(34) + "cast" + chr(34))} AS tag FROM ({_CATALOG_BASE})'
+
+ITEM_TAGS = f'SELECT item_id, tag, {_tag(chr(34) + "cast" + chr(34) + "[1:5]")} AS tag_cast5 FROM ({CATALOG_ROWS})'
+
+COLLAPSED_LISTS = f"""
+SELECT item_id, {_collapsed('genres')} AS genres, {_collapsed('keywords')} AS keywords,
+       {_collapsed('"cast"')} AS "cast", {_collapsed('crew')} AS crew
+FROM ({CATALOG_ROWS})
+"""
+
+ITEM_TERMS = f"""
+SELECT item_id, list_filter(coalesce(regexp_extract_all(tag, '[\\p{{L}}\\p{{N}}_]{{2,}}'), []::VARCHAR[]),
+                            lambda t: NOT list_contains({_stop_list()}, t)) AS terms
+FROM ({CATALOG_ROWS})
+"""
+
+_TERM_ROWS = f"SELECT item_id, unnest(terms) AS term FROM ({ITEM_TERMS})"
+
+VOCABULARY = f"""
+SELECT term, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_id, total::BIGINT AS total
+FROM (SELECT term, count(*) AS total FROM ({_TERM_ROWS}) GROUP BY term ORDER BY total DESC, term LIMIT 5000)
+"""
+
+_COUNTS = f"""
+SELECT item_id, term_id, count(*)::BIGINT AS tf FROM ({_TERM_ROWS}) JOIN ({VOCABULARY}) USING (term)
+GROUP BY item_id, term_id
+"""
+
+COUNT_VECTORS = f"""
+SELECT i.item_id, coalesce(v.term_ids, []::INTEGER[]) AS term_ids, coalesce(v.counts, []::BIGINT[]) AS counts
+FROM (SELECT item_id FROM ({CATALOG_ROWS})) i
+LEFT JOIN (SELECT item_id, list(term_id ORDER BY term_id) AS term_ids, list(tf ORDER BY term_id) AS counts
+           FROM ({_COUNTS}) GROUP BY item_id) v USING (item_id)
+"""
+
+# Every ordered pair of distinct items with its cosine (0 for empty vectors).
+_PAIR_SCORES = f"""
+WITH cnt AS ({_COUNTS}),
+items AS (SELECT item_id FROM ({CATALOG_ROWS})),
+ss AS (SELECT item_id, sum(tf * tf) AS ss FROM cnt GROUP BY item_id),
+dots AS (SELECT a.item_id AS i, b.item_id AS j, sum(a.tf * b.tf) AS dot
+         FROM cnt a JOIN cnt b USING (term_id) WHERE a.item_id <> b.item_id GROUP BY a.item_id, b.item_id)
+SELECT x.item_id AS i, y.item_id AS j,
+       CASE WHEN d.dot IS NULL OR coalesce(sa.ss, 0) = 0 OR coalesce(sb.ss, 0) = 0 THEN 0.0
+            ELSE d.dot::DOUBLE / sqrt((sa.ss * sb.ss)::DOUBLE) END AS score,
+       coalesce(sa.ss, 0) > 0 AS i_nonempty, coalesce(sb.ss, 0) > 0 AS j_nonempty
+FROM items x JOIN items y ON x.item_id <> y.item_id
+LEFT JOIN dots d ON d.i = x.item_id AND d.j = y.item_id
+LEFT JOIN ss sa ON sa.item_id = x.item_id LEFT JOIN ss sb ON sb.item_id = y.item_id
+"""
+
+_RANKED = f"""
+SELECT i AS item_id, j AS neighbor_id, row_number() OVER (PARTITION BY i ORDER BY score DESC, j)::INTEGER AS rank, score
+FROM ({_PAIR_SCORES})
+"""
+
+NEIGHBOR_ROWS = f"SELECT item_id, neighbor_id, rank, score FROM ({_RANKED}) WHERE rank <= 15"
+
+TOP_FIVE = f"SELECT item_id, rank, neighbor_id, score FROM ({_RANKED}) WHERE rank <= 5"
+
+TOP_FIVE_AFTER_FIRST = f"""
+WITH s AS ({_PAIR_SCORES}),
+self AS (SELECT DISTINCT i AS i, i AS j, CASE WHEN i_nonempty THEN 1.0 ELSE 0.0 END AS score FROM s),
+allr AS (SELECT i, j, score FROM s UNION ALL SELECT i, j, score FROM self),
+r AS (SELECT i, j, score, row_number() OVER (PARTITION BY i ORDER BY score DESC, j) AS rn FROM allr)
+SELECT i AS item_id, (rn - 1)::INTEGER AS rank, j AS neighbor_id, score FROM r WHERE rn BETWEEN 2 AND 6
+"""
+
+SIMILAR_PAIRS = f"""
+SELECT i AS item_id, j AS other_id, score FROM ({_PAIR_SCORES})
+WHERE i < j AND i_nonempty AND j_nonempty AND score >= 0.5
+"""
+
+NEIGHBOR_TITLE_ROWS = f"""
+WITH t AS (SELECT item_id, title FROM ({CATALOG_ROWS}))
+SELECT n.item_id, n.rank, a.title, n.neighbor_id, b.title AS neighbor_title, n.score
+FROM ({NEIGHBOR_ROWS}) n JOIN t a ON a.item_id = n.item_id JOIN t b ON b.item_id = n.neighbor_id
+"""

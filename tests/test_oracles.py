@@ -69,3 +69,25 @@ MORE = [
 def test_more_jobs_match_sql(spark, folder, job, sql):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
+
+
+CATALOGUE = [
+    (index.catalog_build, index_sql.CATALOG_ROWS),
+    (index.build_tags, index_sql.ITEM_TAGS),
+    (index.collapse_entity_spaces, index_sql.COLLAPSED_LISTS),
+    (index.tokenize_terms, index_sql.ITEM_TERMS),
+    (index.vocabulary_top_terms, index_sql.VOCABULARY),
+    (index.term_count_vectors, index_sql.COUNT_VECTORS),
+    (index.neighbors_from_tags, index_sql.NEIGHBOR_ROWS),
+    (index.top_k_neighbors, index_sql.TOP_FIVE),
+    (index.top_k_neighbors_exclude_first, index_sql.TOP_FIVE_AFTER_FIRST),
+    (index.cosine_pairs, index_sql.SIMILAR_PAIRS),
+    (index.neighbor_titles, index_sql.NEIGHBOR_TITLE_ROWS),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CATALOGUE, ids=[c[0].__name__ for c in CATALOGUE])
+def test_catalogue_jobs_match_sql(spark, folder, job, sql):
+    path = data_dir(folder)
+    assert_same_rows(job(spark, path), duck(path), sql)
