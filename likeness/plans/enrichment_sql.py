@@ -225,11 +225,37 @@ _REMOTE_GENRES = (
     "[]::VARCHAR[]) ELSE []::VARCHAR[] END)"
 )
 
-LOCAL_FIRST_FIELDS = f"""
-SELECT e.title, l.title IS NOT NULL AS has_local,
+_OVERLAY = f"""
+SELECT e.*, l.title IS NOT NULL AS has_local, l.release_date AS l_release_date,
        {", ".join(
            f"CASE WHEN l.title IS NOT NULL THEN l.{n} ELSE {_remote(n, t, d)} END AS {n}"
            for n, t, d in _OVERLAY_FIELDS)},
        CASE WHEN l.title IS NOT NULL AND len(l.genres) > 0 THEN l.genres ELSE {_REMOTE_GENRES} END AS genres
 FROM ({ENRICHED_TITLES}) e LEFT JOIN ({_LOCAL_ROWS}) l USING (title)
 """
+
+LOCAL_FIRST_FIELDS = f"""
+SELECT title, has_local, budget, revenue, tagline, overview, runtime, vote_average, vote_count, genres
+FROM ({_OVERLAY})
+"""
+
+DETAIL_CARD_ROWS = f"""
+SELECT title,
+       {_link(POSTER, 'hit_poster_path')} AS poster,
+       {_link(BACKDROP, 'hit_backdrop_path')} AS backdrop,
+       {tagline_sql('tagline')} AS tagline,
+       {overview_sql('overview')} AS overview,
+       CASE WHEN body IS NOT NULL AND {_DETAIL_OK} THEN {_TRAILER} END AS trailer_key,
+       {money_sql('budget')} AS budget, {money_sql('revenue')} AS revenue,
+       {runtime_sql('runtime')} AS runtime, {rating_sql('vote_average')} AS rating,
+       {votes_sql('vote_count')} AS votes,
+       CASE WHEN has_local THEN {year_sql('l_release_date')}
+            WHEN hit_release_date IS NULL OR hit_release_date = '' THEN 'N/A'
+            ELSE substr(hit_release_date, 1, 4) END AS year,
+       genres,
+       CASE WHEN body IS NOT NULL AND {_DETAIL_OK} THEN {_CAST} ELSE [] END AS "cast",
+       coalesce(list_filter(k, lambda x, i: list_position(list_transform(k, lambda y: y.name), x.name) = i), [])
+         AS crew
+FROM (SELECT *, CASE WHEN body IS NOT NULL AND {_DETAIL_OK} THEN {_KEYED} END AS k
+      FROM (SELECT *, detail_body AS body FROM ({_OVERLAY})))
+"""

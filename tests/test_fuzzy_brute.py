@@ -99,3 +99,92 @@ def test_recommend_by_ratio_matches_brute_force(spark, brute):
     got = {(r.query_id, r.matched_title, r.rank, r.title, round(r.score, 9))
            for r in search.recommend_by_ratio(spark, data_dir("sf0.01")).collect()}
     assert got == want
+
+
+def test_near_duplicate_groups_are_components_of_the_pair_graph(spark):
+    from likeness.plans import index
+
+    con = duck(data_dir("sf0.01"))
+    sql = index_sql.SIMILAR_PAIRS.replace("score >= 0.5", "score >= 0.9")
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b, _ in con.sql(sql).fetchall():
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for x in list(parent):
+        members.setdefault(find(x), []).append(x)
+    want = {(x, min(m), len(m)) for m in members.values() for x in m}
+    got = {(r.item_id, r.group_id, r.size) for r in index.near_duplicate_groups(spark, data_dir("sf0.01")).collect()}
+    assert got == want
+
+
+def test_approx_neighbors_scores_are_exact_and_recall_is_high(spark):
+    from likeness.plans import index
+
+    con = duck(data_dir("sf0.01"))
+    exact = {(i, n): s for i, n, _, s in con.sql(index_sql.NEIGHBOR_ROWS).fetchall() if s > 0}
+    pairs = {(i, j): s for i, j, s, _, _ in con.sql(index_sql._PAIR_SCORES).fetchall()}
+    rows = index.approx_neighbors(spark, data_dir("sf0.01")).collect()
+    for r in rows:
+        assert r.score == pytest.approx(pairs[(r.item_id, r.neighbor_id)], rel=1e-9)
+    found = {(r.item_id, r.neighbor_id) for r in rows}
+    assert len(found & exact.keys()) >= 0.9 * len(exact)
+    assert len(found) == len(rows)
+
+
+def _recommendations(con, asked, titles):
+    """(key, matched, rank, title, score) for (key, text, n) requests."""
+    neighbors = con.sql(index_sql.NEIGHBOR_ROWS).fetchall()
+    catalog = con.sql(f"SELECT item_id, title FROM ({index_sql.CATALOG_ROWS})").fetchall()
+    seed = {}
+    for item, title in sorted(catalog):
+        seed.setdefault(title, item)
+    title_of = dict(catalog)
+    by_item = {}
+    for item, nb, rank, score in neighbors:
+        by_item.setdefault(item, {})[rank] = (nb, score)
+    out = set()
+    for key, text, n in asked:
+        s = [plain_ratio(text, t) for t in titles]
+        top = max(s)
+        if top < 60:
+            continue
+        matched = titles[s.index(top)]
+        for rank in range(1, n + 1):
+            nb, score = by_item[seed[matched]][rank]
+            out.add((key, matched, rank, title_of[nb], round(score, 9)))
+    return out
+
+
+def test_session_recommendations_match_brute_force(spark, brute):
+    from likeness.plans import sessions, sessions_sql
+
+    con, titles, _, _, _ = brute
+    asked = [(u, sel, 5) for u, sel, _, _ in con.sql(sessions_sql.SELECTIONS).fetchall() if sel is not None]
+    want = _recommendations(con, asked, titles)
+    got = {(r.user_id, r.matched_title, r.rank, r.title, round(r.score, 9))
+           for r in sessions.session_recommendations(spark, data_dir("sf0.01")).collect()}
+    assert got == want
+
+
+def test_recommendation_cards_use_the_search_hit(spark, brute):
+    from likeness.plans import enrichment, enrichment_sql
+
+    con, _, _, _, _ = brute
+    recs = {(r.query_id, r.rank): r.title for r in search.recommend_by_ratio(spark, data_dir("sf0.01")).collect()}
+    hits = {t: (p, d) for t, _, _, p, _, d, _ in con.sql(enrichment_sql.FIRST_HITS).fetchall()}
+    want = set()
+    for (qid, rank), title in recs.items():
+        p, d = hits.get(title, (None, None))
+        poster = enrichment_sql.POSTER + p if p else None
+        want.add((qid, rank, title, poster, d[:4] if d else "N/A"))
+    got = {tuple(r) for r in enrichment.recommendation_cards(spark, data_dir("sf0.01")).collect()}
+    assert got == want

@@ -55,6 +55,7 @@ MORE = [
     (enrichment.stale_detail_ids, enrichment_sql.STALE_HIT_IDS),
     (enrichment.enrichment_join, enrichment_sql.ENRICHED_TITLES),
     (enrichment.local_first_overlay, enrichment_sql.LOCAL_FIRST_FIELDS),
+    (enrichment.detail_cards, enrichment_sql.DETAIL_CARD_ROWS),
     (sessions.session_event_validation, sessions_sql.CHECKED_EVENTS),
     (sessions.watchlist, sessions_sql.WATCHLIST_ROWS),
     (sessions.save_events_flagged, sessions_sql.FLAGGED_SAVES),
