@@ -259,3 +259,62 @@ SELECT title,
 FROM (SELECT *, CASE WHEN body IS NOT NULL AND {_DETAIL_OK} THEN {_KEYED} END AS k
       FROM (SELECT *, detail_body AS body FROM ({_OVERLAY})))
 """
+
+
+def _status_search() -> str:
+    return (
+        "CASE WHEN body IS NULL THEN 'missing' WHEN NOT json_valid(body) THEN 'malformed' "
+        "WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' THEN 'ok' ELSE 'error' END"
+    )
+
+
+def _record(fields: list[tuple[str, str]], var: str = "e") -> str:
+    parts = []
+    for name, dtype in fields:
+        if dtype == "VARCHAR":
+            parts.append(f"'{name}': json_extract_string({var}, '$.{name}')")
+        else:
+            parts.append(f"'{name}': TRY_CAST(json_extract({var}, '$.{name}') AS {dtype})")
+    return "{" + ", ".join(parts) + "}"
+
+
+_HIT_FIELDS = [("id", "BIGINT"), ("title", "VARCHAR"), ("poster_path", "VARCHAR"),
+               ("backdrop_path", "VARCHAR"), ("release_date", "VARCHAR")]
+
+DECODED_SEARCHES = f"""
+SELECT title, fetched_at, status,
+       CASE WHEN status = 'ok' THEN list_transform({_objects('$.results')}, lambda e: {_record(_HIT_FIELDS)})
+            ELSE [] END AS results
+FROM (SELECT *, {_status_search()} AS status FROM search_payloads)
+"""
+
+_DETAIL_STATUS = (
+    "CASE WHEN body IS NULL THEN 'missing' WHEN NOT json_valid(body) THEN 'malformed' "
+    "WHEN json_type(body) <> 'OBJECT' OR json_extract(body, '$.status_code') IS NOT NULL THEN 'error' ELSE 'ok' END"
+)
+
+_DETAIL_SCALARS = [("budget", "BIGINT"), ("revenue", "BIGINT"), ("tagline", "VARCHAR"), ("overview", "VARCHAR"),
+                   ("runtime", "DOUBLE"), ("vote_average", "DOUBLE"), ("vote_count", "BIGINT"),
+                   ("release_date", "VARCHAR")]
+
+
+def _scalar(name: str, dtype: str) -> str:
+    if dtype == "VARCHAR":
+        return f"CASE WHEN status = 'ok' THEN json_extract_string(body, '$.{name}') END AS {name}"
+    return f"CASE WHEN status = 'ok' THEN TRY_CAST(json_extract(body, '$.{name}') AS {dtype}) END AS {name}"
+
+
+DECODED_DETAILS = f"""
+SELECT id, fetched_at, status, {", ".join(_scalar(n, t) for n, t in _DETAIL_SCALARS)},
+       CASE WHEN status = 'ok' THEN list_filter(list_transform({_objects('$.genres')}, lambda g:
+            CASE WHEN json_type(g, '$.name') = 'VARCHAR' THEN json_extract_string(g, '$.name') END),
+            lambda x: x IS NOT NULL) ELSE [] END AS genres,
+       CASE WHEN status = 'ok' THEN list_transform({_objects('$.videos.results')},
+            lambda e: {_record([("type", "VARCHAR"), ("site", "VARCHAR"), ("key", "VARCHAR")])}) ELSE [] END AS videos,
+       CASE WHEN status = 'ok' THEN list_transform({_objects('$.credits.cast')},
+            lambda e: {_record([("name", "VARCHAR"), ("character", "VARCHAR"), ("profile_path", "VARCHAR")])})
+            ELSE [] END AS "cast",
+       CASE WHEN status = 'ok' THEN list_transform({_objects('$.credits.crew')},
+            lambda e: {_record([("name", "VARCHAR"), ("job", "VARCHAR")])}) ELSE [] END AS crew
+FROM (SELECT *, {_DETAIL_STATUS} AS status FROM detail_payloads)
+"""

@@ -56,6 +56,8 @@ MORE = [
     (enrichment.enrichment_join, enrichment_sql.ENRICHED_TITLES),
     (enrichment.local_first_overlay, enrichment_sql.LOCAL_FIRST_FIELDS),
     (enrichment.detail_cards, enrichment_sql.DETAIL_CARD_ROWS),
+    (enrichment.payload_scan, enrichment_sql.DECODED_SEARCHES),
+    (enrichment.detail_payload_scan, enrichment_sql.DECODED_DETAILS),
     (sessions.session_event_validation, sessions_sql.CHECKED_EVENTS),
     (sessions.watchlist, sessions_sql.WATCHLIST_ROWS),
     (sessions.save_events_flagged, sessions_sql.FLAGGED_SAVES),
