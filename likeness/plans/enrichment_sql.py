@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the payload, label and card jobs in
+"""Expected-result SQL (DuckDB dialect) for the payload, label and card jobs in
 :mod:`enrichment`, over the raw tables registered under their own names."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue jobs in :mod:`index`.
+"""Expected-result SQL (DuckDB dialect) for the catalogue jobs in :mod:`index`.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the job of the same subject returns; tests compare the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the session jobs in :mod:`sessions`."""
+"""Expected-result SQL (DuckDB dialect) for the session jobs in :mod:`sessions`."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Fuzzy joins and recommend_by_ratio against a brute force built from a
-plain dynamic-programming LCS and the reference SQL neighbour index."""
+plain dynamic-programming LCS and the expected-result SQL neighbour index."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Jobs compared with their reference SQL, on the regular and the odd tables."""
+"""Jobs compared with their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from likeness.plans import index, index_sql
+from likeness.plans import enrichment, enrichment_sql, index, index_sql, sessions, sessions_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -37,7 +37,6 @@ def test_job_matches_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, path), duck(path), sql)
 
 
-from likeness.plans import enrichment, enrichment_sql, sessions, sessions_sql  # noqa: E402
 
 MORE = [
     (enrichment.first_search_hit, enrichment_sql.FIRST_HITS),
