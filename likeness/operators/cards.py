@@ -22,10 +22,14 @@ class ImagePrefixes:
 
 
 def detail_cards(catalog: DataFrame, latest_search: DataFrame, latest_details: DataFrame,
-                 search_payloads: DataFrame, images: ImagePrefixes | None = None) -> DataFrame:
-    """One display card per catalogue or searched title."""
+                 search_payloads: DataFrame, images: ImagePrefixes | None = None,
+                 extra_titles: DataFrame | None = None) -> DataFrame:
+    """One display card per catalogue or searched title (and per title of
+    ``extra_titles``, a one-column frame, when given)."""
     images = images or ImagePrefixes()
     titles = enrich.card_titles(catalog, search_payloads)
+    if extra_titles is not None:
+        titles = titles.unionByName(extra_titles.select("title").where(F.col("title").isNotNull())).distinct()
     enriched = enrich.enrichment_join(titles, latest_search, latest_details)
     o = enrich.local_first_overlay(enriched, catalog)
     parsed = parse_body(F.col("detail_body"))

@@ -63,3 +63,28 @@ def session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     m = matched.select(F.col("query_id").alias("user_id"), F.col("title").alias("matched_title"),
                        F.lit(rec.DEFAULT_N).alias("n"))
     return rec.answer(m, catalog, neighbors, key="user_id")
+
+
+def selection_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail card shown for each user's current selection.
+
+    The selection is resolved as the search box does (best title at ratio 50
+    or more, else the typed text), and the card is built for that title,
+    local values first, landed payloads for the rest.
+    """
+    from likeness.operators import cards
+    from likeness.sources import payloads
+
+    selection = sessions.current_selection(_events(spark, data_dir)).where(F.col("selected").isNotNull())
+    catalog = index.catalog(spark, data_dir)
+    asked = selection.select(F.col("user_id").alias("query_id"), F.col("selected").alias("query"))
+    resolved = fuzzy_join.resolve_text(asked, catalog.select("title"), 50.0, "ratio").select(
+        F.col("query_id").alias("user_id"), F.col("resolved").alias("title")
+    )
+    searches = read_table(spark, data_dir, "search_payloads")
+    details = read_table(spark, data_dir, "detail_payloads")
+    card = cards.detail_cards(
+        catalog, payloads.latest_per_key(searches, "title"), payloads.latest_per_key(details, "id"),
+        searches, extra_titles=resolved.select("title"),
+    )
+    return resolved.join(card, "title").select("user_id", *card.columns)

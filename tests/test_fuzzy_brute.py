@@ -188,3 +188,23 @@ def test_recommendation_cards_use_the_search_hit(spark, brute):
         want.add((qid, rank, title, poster, d[:4] if d else "N/A"))
     got = {tuple(r) for r in enrichment.recommendation_cards(spark, data_dir("sf0.01")).collect()}
     assert got == want
+
+
+def test_selection_cards_show_the_resolved_title(spark, brute):
+    from likeness.plans import enrichment_sql, sessions, sessions_sql
+    from tests.conftest import _norm
+
+    con, titles, _, _, _ = brute
+    resolved = {}
+    for u, sel, _, _ in con.sql(sessions_sql.SELECTIONS).fetchall():
+        if sel is None:
+            continue
+        s = [plain_ratio(sel, t) for t in titles]
+        top = max(s) if s else 0.0
+        resolved[u] = titles[s.index(top)] if top >= 50 else sel
+    cards = {r[0]: tuple(_norm(x) for x in r) for r in con.sql(enrichment_sql.DETAIL_CARD_ROWS).fetchall()}
+    rows = sessions.selection_cards(spark, data_dir("sf0.01")).collect()
+    assert {r.user_id: r.title for r in rows} == resolved
+    for r in rows:
+        if r.title in cards:
+            assert tuple(_norm(x) for x in r[1:]) == cards[r.title]
