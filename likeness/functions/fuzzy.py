@@ -242,6 +242,11 @@ def _words(s: str) -> tuple[str, str, frozenset]:
     return " ".join(sorted(w)), " ".join(sorted(set(w))), frozenset(w)
 
 
+def _spaces_as_blank(s: str) -> str:
+    """Every white-space character as U+0020, as joining split words yields."""
+    return "".join(" " if c.isspace() else c for c in s)
+
+
 class TitleSide:
     """A sorted block of titles with the per-title parts the weighted score
     reuses: code points, lengths and word forms."""
@@ -249,6 +254,7 @@ class TitleSide:
     def __init__(self, titles: list[str]):
         self.titles = titles
         self.block = TextBlock(titles)
+        self.blank_block = TextBlock([_spaces_as_blank(t) for t in titles])
         self.words = [_words(t) for t in titles]
         self.sorted_len = np.array([len(w[0]) for w in self.words], dtype=np.int64)
         self.distinct_len = np.array([len(w[1]) for w in self.words], dtype=np.int64)
@@ -280,7 +286,9 @@ def weighted_upper_bounds(query: str, side: TitleSide, plain: np.ndarray) -> np.
     n = side.block.lengths
     if m == 0:
         return np.zeros(len(n))
-    ov = char_overlap(query, side.block).astype(np.float64)
+    # Overlap with white space unified: joined words turn tabs and other
+    # white space into U+0020, so the word-based strings draw on these.
+    ov = char_overlap(_spaces_as_blank(query), side.blank_block).astype(np.float64)
     q_sorted, q_distinct, q_set = _words(query)
     shared = np.array([bool(q_set & w[2]) for w in side.words])
     ratio_lr = np.maximum(m, n) / np.maximum(np.minimum(m, n), 1)
@@ -290,10 +298,12 @@ def weighted_upper_bounds(query: str, side: TitleSide, plain: np.ndarray) -> np.
         return np.where(s > 0, 200.0 * np.minimum(ov, np.minimum(a, b)) / np.where(s > 0, s, 1), 0.0)
 
     def window_bound(short):
-        s = short + ov
-        return np.where(short > 0, 200.0 * np.minimum(ov, short) / np.where(s > 0, s, 1), 0.0)
+        common = np.minimum(ov, short)
+        s = short + common
+        return np.where(short > 0, 200.0 * common / np.where(s > 0, s, 1), 0.0)
 
-    token_sort = ratio_bound(len(q_sorted), side.sorted_len)
+    both_blank = (len(q_sorted) == 0) & (side.sorted_len == 0)
+    token_sort = np.where(both_blank, 100.0, ratio_bound(len(q_sorted), side.sorted_len))
     token_set = np.where(shared, 100.0, ratio_bound(len(q_distinct), side.distinct_len))
     near = np.maximum(plain, UNBASE_SCALE * np.maximum(token_sort, token_set))
     scale = np.where(ratio_lr < LONG_LENGTH_RATIO, PARTIAL_SCALE, LONG_PARTIAL_SCALE)

@@ -35,6 +35,7 @@ def _latest(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFram
 
 
 def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search responses decoded into typed hits; malformed bodies quarantined."""
     decoded = payloads.decode_search(read_table(spark, data_dir, "search_payloads"))
     root = run_dir(spark, "payload_scan")
     payloads.split_quarantine(decoded, f"{root}/quarantine", ["title", "fetched_at", "body"])
@@ -42,6 +43,7 @@ def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail responses decoded into typed fields; malformed bodies quarantined."""
     decoded = payloads.decode_details(read_table(spark, data_dir, "detail_payloads"))
     root = run_dir(spark, "detail_payload_scan")
     payloads.split_quarantine(decoded, f"{root}/quarantine", ["id", "fetched_at", "body"])
@@ -49,10 +51,12 @@ def detail_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_search_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first hit of each title's latest search response."""
     return enrich.first_search_hit(_latest(spark, data_dir, "search_payloads", "title"))
 
 
 def media_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poster and backdrop links of each title's first hit."""
     images = cards.ImagePrefixes()
     hits = first_search_hit(spark, data_dir)
     return hits.select(
@@ -71,15 +75,18 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_trailer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key of the first YouTube trailer of each latest detail response."""
     return _details(spark, data_dir).select("id", media.first_trailer(F.col("videos")).alias("trailer_key"))
 
 
 def top_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten cast members of each latest detail response."""
     images = cards.ImagePrefixes()
     return _details(spark, data_dir).select("id", media.top_cast(F.col("cast"), images.profile).alias("cast"))
 
 
 def key_crew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directors, producers, writers and composers, each person once."""
     return _details(spark, data_dir).select("id", media.key_crew(F.col("crew")).alias("crew"))
 
 
@@ -89,6 +96,7 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels of each movie's budget and revenue."""
     m = _movies(spark, data_dir)
     return m.select(
         "id",
@@ -98,11 +106,13 @@ def money_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display year of each movie: the first four characters of its date text."""
     m = _movies(spark, data_dir)
     return m.select("id", labels.year_label(F.coalesce(F.col("release_date"), F.lit("0"))).alias("year"))
 
 
 def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels of each movie's rating, votes and runtime."""
     m = _movies(spark, data_dir)
     return m.select(
         "id",
@@ -113,6 +123,7 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display defaults of each movie's tagline, overview and genres."""
     m = _movies(spark, data_dir)
     tagline = labels.tagline_text(F.col("tagline"))
     return m.select(
@@ -134,10 +145,12 @@ def _enriched(spark: SparkSession, data_dir: str):
 
 
 def enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card title with its first search hit and that hit's latest details."""
     return _enriched(spark, data_dir)[-1]
 
 
 def local_first_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card fields from the local row when there is one, else from the details."""
     catalog, _, _, _, enriched = _enriched(spark, data_dir)
     o = enrich.local_first_overlay(enriched, catalog)
     return o.select("title", "has_local", "budget", "revenue", "tagline", "overview", "runtime",
@@ -154,18 +167,21 @@ def detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poster link and year of every recommended title, from its search hit."""
     recs = search.recommend_by_ratio(spark, data_dir)
     latest_search = _latest(spark, data_dir, "search_payloads", "title")
     return cards.recommendation_cards(recs, latest_search)
 
 
 def stale_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue titles without a search response in the last hour."""
     catalog = index.catalog(spark, data_dir)
     fetches = read_table(spark, data_dir, "search_payloads")
     return enrich.stale_keys(catalog.select("title"), "title", fetches)
 
 
 def stale_detail_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit ids without a detail response in the last hour."""
     hits = first_search_hit(spark, data_dir).select(F.col("hit_id").alias("id"))
     fetches = read_table(spark, data_dir, "detail_payloads")
     return enrich.stale_keys(hits, "id", fetches)

@@ -21,6 +21,7 @@ NEIGHBORS_PER_ITEM = 15  # covers the largest request the page makes
 
 
 def raw_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw movies joined to credits on the exact title."""
     return cat.join_on_title(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"))
 
 
@@ -53,53 +54,65 @@ def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_on_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner many-to-many title join of movies and credits, all raw columns."""
     return raw_join(spark, data_dir)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen catalogue columns of the title join, raw."""
     return cat.project_columns(raw_join(spark, data_dir))
 
 
 def fill_text_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected join with null overviews and taglines as ''."""
     return cat.fill_text_nulls(project_columns(spark, data_dir))
 
 
 def fill_remaining_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected join with every remaining null as zero ('0' in text)."""
     return cat.fill_remaining_nulls(fill_text_nulls(spark, data_dir))
 
 
 def assign_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense item ids in (id, movie_id) order for the joined rows."""
     return cat.assign_item_ids(raw_join(spark, data_dir)).select("item_id", "id", "movie_id", "title")
 
 
 def drop_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies rows that have a title."""
     return cat.drop_null_titles(read_table(spark, data_dir, "movies"))
 
 
 def first_row_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest item id per catalogue title."""
     return cat.first_row_per_title(catalog(spark, data_dir)).select("title", "item_id")
 
 
 def title_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct catalogue titles with their code-point order position."""
     return cat.title_dictionary(catalog(spark, data_dir))
 
 
 def filter_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows whose title equals a typed query exactly."""
     queries = read_table(spark, data_dir, "title_queries")
     return cat.filter_by_title(catalog(spark, data_dir), queries).select("item_id", "movie_id", "title")
 
 
 def vocabulary_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5,000 most frequent unstemmed terms with alphabetical ids."""
     vocab, _ = vectors.vectorize(catalog(spark, data_dir))
     return vocab
 
 
 def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw term counts of each catalogue item over the vocabulary."""
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
     return vecs
 
 
 def tokenize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's terms: word-character runs of two or more, stop words removed."""
     return vectors.item_terms(catalog(spark, data_dir))
 
 
@@ -123,21 +136,25 @@ def neighbors_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 most similar other items per item."""
     _, _, _, nbrs = _neighbors(spark, data_dir, 5)
     return nbrs.select("item_id", "rank", "neighbor_id", "score")
 
 
 def top_k_neighbors_exclude_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 ranked with the item itself, the first entry dropped."""
     _, _, vecs, nbrs = _neighbors(spark, data_dir, 6)
     return similarity.exclude_first(nbrs, vecs, 5)
 
 
 def neighbor_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbour index with titles at both ends."""
     cat_df, _, _, nbrs = _neighbors(spark, data_dir)
     return similarity.neighbor_titles(nbrs, cat_df)
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All item pairs with cosine similarity of at least 0.5."""
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
     return similarity.cosine_pairs(vecs, 0.5)
 
@@ -170,6 +187,7 @@ def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre and keyword names of each movie from their JSON cells."""
     from likeness.functions import json_lists
 
     movies = read_table(spark, data_dir, "movies").dropDuplicates(["id"])
@@ -179,6 +197,7 @@ def extract_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cast names of each credits row, and the first five."""
     from likeness.functions import json_lists
 
     credits = read_table(spark, data_dir, "credits").dropDuplicates(["movie_id"])
@@ -187,6 +206,7 @@ def extract_cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first exact 'Director' of each credits row, as a list of zero or one."""
     from likeness.functions import json_lists
 
     credits = read_table(spark, data_dir, "credits").dropDuplicates(["movie_id"])
@@ -194,6 +214,7 @@ def extract_director(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """White-space separated words of each movie overview."""
     from likeness.functions import text
 
     movies = read_table(spark, data_dir, "movies").dropDuplicates(["id"])
@@ -201,6 +222,7 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_entity_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue name lists with spaces removed inside each name."""
     from likeness.functions import text
 
     c = catalog(spark, data_dir)
@@ -208,6 +230,7 @@ def collapse_entity_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's tag text, with all cast and with the first five."""
     from likeness.functions import text
 
     c = catalog(spark, data_dir)
@@ -216,6 +239,7 @@ def build_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and null count of each movies column."""
     from likeness.operators import profile
 
     return profile.null_counts(read_table(spark, data_dir, "movies"))
@@ -230,26 +254,31 @@ def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the filled join and how many repeat an earlier row."""
     from likeness.operators import profile
 
     return profile.duplicate_rows(fill_remaining_nulls(spark, data_dir))
 
 
 def catalog_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows and distinct genre names, in one pass."""
     from likeness.operators import profile
 
     return profile.catalog_metrics(catalog(spark, data_dir))
 
 
 def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of catalogue rows."""
     return catalog_metrics(spark, data_dir).select("items")
 
 
 def distinct_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-empty genre names in the catalogue."""
     return catalog_metrics(spark, data_dir).select("genres")
 
 
 def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 15 neighbours per item from a pruned candidate index, exact scores."""
     from likeness.operators import approx
 
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
@@ -257,6 +286,7 @@ def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of items linked by chains of pairs scoring at least 0.9."""
     from likeness.operators import approx
 
     _, vecs = vectors.vectorize(catalog(spark, data_dir))

@@ -14,26 +14,31 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def fuzzy_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (query text, title) pair with plain ratio of at least 50."""
     queries, catalog = _inputs(spark, data_dir)
     return fuzzy_join.score_pairs(queries, catalog.select("title"), 50.0, "ratio")
 
 
 def fuzzy_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (query text, title) pair with weighted score of at least 50."""
     queries, catalog = _inputs(spark, data_dir)
     return fuzzy_join.score_pairs(queries, catalog.select("title"), 50.0, "weighted")
 
 
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query's best title by plain ratio, kept at 60 or more."""
     queries, catalog = _inputs(spark, data_dir)
     return fuzzy_join.best_match(queries, catalog.select("title"), 60.0, "ratio")
 
 
 def resolve_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query resolved to its best title at ratio 50, else its own text."""
     queries, catalog = _inputs(spark, data_dir)
     return fuzzy_join.resolve_text(queries, catalog.select("title"), 50.0, "ratio")
 
 
 def fuzzy_match_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best titles among n-gram candidates only, for very large title sets."""
     queries, catalog = _inputs(spark, data_dir)
     return fuzzy_join.blocked_best_match(queries, catalog.select("title"), 60.0)
 

@@ -29,24 +29,29 @@ def session_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's saved titles in first-save order."""
     return sessions.watchlist(_events(spark, data_dir)).drop("first_event_id")
 
 
 def save_events_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each save event, flagged when the title was saved before."""
     return sessions.flag_repeat_saves(_events(spark, data_dir))
 
 
 def current_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current selection after all events."""
     return sessions.current_selection(_events(spark, data_dir))
 
 
 def watchlist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist membership kept by a resumable stream."""
     root = run_dir(spark, "watchlist_stream")
     streams.run_watchlist(spark, stream_path(data_dir, "session_events"), f"{root}/members", f"{root}/checkpoint")
     return streams.read_watchlist(spark, f"{root}/members")
 
 
 def selection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current selections kept by a resumable stream."""
     root = run_dir(spark, "selection_stream")
     streams.run_selection(spark, stream_path(data_dir, "session_events"), f"{root}/updates", f"{root}/checkpoint")
     return streams.read_selection(spark, f"{root}/updates")
