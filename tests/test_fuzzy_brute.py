@@ -208,3 +208,18 @@ def test_selection_cards_show_the_resolved_title(spark, brute):
     for r in rows:
         if r.title in cards:
             assert tuple(_norm(x) for x in r[1:]) == cards[r.title]
+
+
+def test_weighted_pairs_equal_the_unpruned_scores(spark, brute):
+    from likeness.functions import fuzzy
+
+    _, titles, _, scores, _ = brute
+    want = {}
+    for q in scores:
+        for t in titles:
+            w = fuzzy.weighted_ratio(q, t)
+            if w >= 50:
+                want[(q, t)] = w
+    got = {(r.query, r.title): r.score for r in search.fuzzy_weighted_scores(spark, data_dir("sf0.01")).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
