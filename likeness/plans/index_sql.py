@@ -269,3 +269,14 @@ WITH t AS (SELECT item_id, title FROM ({CATALOG_ROWS}))
 SELECT n.item_id, n.rank, a.title, n.neighbor_id, b.title AS neighbor_title, n.score
 FROM ({NEIGHBOR_ROWS}) n JOIN t a ON a.item_id = n.item_id JOIN t b ON b.item_id = n.neighbor_id
 """
+
+NEAR_DUPLICATE_GROUPS = f"""
+WITH RECURSIVE edges AS (
+  SELECT i AS a, j AS b FROM ({_PAIR_SCORES}) WHERE i_nonempty AND j_nonempty AND score >= 0.9),
+reach(node, root) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION
+  SELECT e.b, r.root FROM reach r JOIN edges e ON r.node = e.a),
+groups AS (SELECT node, min(root) AS group_id FROM reach GROUP BY node)
+SELECT node AS item_id, group_id, (count(*) OVER (PARTITION BY group_id))::BIGINT AS size FROM groups
+"""

@@ -85,6 +85,7 @@ CATALOGUE = [
     (index.top_k_neighbors_exclude_first, index_sql.TOP_FIVE_AFTER_FIRST),
     (index.cosine_pairs, index_sql.SIMILAR_PAIRS),
     (index.neighbor_titles, index_sql.NEIGHBOR_TITLE_ROWS),
+    (index.near_duplicate_groups, index_sql.NEAR_DUPLICATE_GROUPS),
 ]
 
 
