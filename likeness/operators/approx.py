@@ -1,12 +1,15 @@
 """Approximate nearest neighbours and near-duplicate groups.
 
-Approximate neighbours use an inverted index with stop-term pruning: two
-items become candidates when they share a term carried by at most
-``max_df`` items.  The candidate join then costs at most ``max_df`` rows
-per posting instead of the quadratic all-pairs product, and every
+Approximate neighbours use champion lists (impact-truncated postings, as in
+Manning, Raghavan and Schütze, *Introduction to Information Retrieval*,
+ch. 7): for every term only the ``champions`` items where the term weighs
+most (count over vector norm) are kept, and two items become candidates
+when one is a champion of a term the other contains.  The candidate join
+costs at most ``champions`` rows per posting, so the work grows linearly
+with the postings instead of quadratically with the items, and every
 candidate is re-scored exactly over all of its terms, so each returned
-score is exact.  Pairs linked only through very common terms are missed;
-those are mostly weak neighbours.  ``max_df`` trades that recall for work.
+score is exact.  Neighbours that are linked only through terms where
+neither is a champion are missed; ``champions`` trades that recall for work.
 """
 
 from __future__ import annotations
@@ -19,11 +22,8 @@ from pyspark.sql import types as T
 
 from likeness.operators import components, similarity
 
-MAX_DF = 1000
-
-
-def _postings(vectors: DataFrame) -> DataFrame:
-    return vectors.select("item_id", F.explode("term_ids").alias("term_id"))
+CHAMPIONS = 50
+SALTS = 16
 
 
 _KEY_STRIDE = 1 << 32  # term ids are ints: pair * stride + term is unique
@@ -65,14 +65,36 @@ def exact_cosine(a_ids: pd.Series, a_counts: pd.Series, b_ids: pd.Series, b_coun
     return pd.Series(score)
 
 
-def candidate_pairs(vectors: DataFrame, max_df: int = MAX_DF) -> DataFrame:
-    """Distinct (item_id, other_id), item_id < other_id, sharing a term
-    carried by at most ``max_df`` items."""
-    p = _postings(vectors)
-    df_ = p.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
-    kept = p.join(df_.where(F.col("df") <= max_df).select("term_id"), "term_id")
-    pairs = kept.alias("x").join(kept.alias("y"), "term_id").where(F.col("x.item_id") < F.col("y.item_id"))
-    return pairs.select(F.col("x.item_id").alias("item_id"), F.col("y.item_id").alias("other_id")).distinct()
+def champion_lists(vectors: DataFrame, champions: int = CHAMPIONS, salts: int = SALTS) -> DataFrame:
+    """(term_id, item_id): per term, the ``champions`` items of highest
+    normalised weight (ties to the smaller item id).
+
+    Two rounds of a limited row_number: first within (term, salt) groups so
+    that a term carried by a large share of the items is ranked by many
+    tasks, then within the term over at most ``salts * champions`` rows.
+    """
+    ss = F.aggregate(F.col("counts"), F.lit(0).cast("bigint"), lambda acc, c: acc + c * c)
+    post = vectors.select(
+        "item_id", F.sqrt(ss.cast("double")).alias("norm"),
+        F.explode(F.arrays_zip(F.col("term_ids").alias("term_id"), F.col("counts").alias("tf"))).alias("p"),
+    ).select("item_id", F.col("p.term_id").alias("term_id"), (F.col("p.tf") / F.col("norm")).alias("w"))
+    post = post.withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.lit(salts)))
+    order = [F.desc("w"), F.asc("item_id")]
+    first = post.withColumn("_r", F.row_number().over(Window.partitionBy("term_id", "_salt").orderBy(*order)))
+    first = first.where(F.col("_r") <= champions)
+    second = first.withColumn("_r", F.row_number().over(Window.partitionBy("term_id").orderBy(*order)))
+    return second.where(F.col("_r") <= champions).select("term_id", "item_id")
+
+
+def candidate_pairs(vectors: DataFrame, champions: int = CHAMPIONS) -> DataFrame:
+    """Distinct (item_id, other_id), item_id < other_id, where one item is a
+    champion of a term the other contains."""
+    post = vectors.select("item_id", F.explode("term_ids").alias("term_id"))
+    champ = champion_lists(vectors, champions).withColumnRenamed("item_id", "champion")
+    pairs = champ.join(post, "term_id").where(F.col("champion") != F.col("item_id"))
+    return pairs.select(
+        F.least("champion", "item_id").alias("item_id"), F.greatest("champion", "item_id").alias("other_id")
+    ).distinct()
 
 
 def scored_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -84,10 +106,10 @@ def scored_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
     return j.select("item_id", "other_id", exact_cosine("a_ids", "a_counts", "b_ids", "b_counts").alias("score"))
 
 
-def approx_neighbors(vectors: DataFrame, k: int = 15, max_df: int = MAX_DF) -> DataFrame:
+def approx_neighbors(vectors: DataFrame, k: int = 15, champions: int = CHAMPIONS) -> DataFrame:
     """Up to ``k`` neighbours per item among the candidates, exact scores,
     ranked by score descending then neighbor_id: (item_id, rank, neighbor_id, score)."""
-    s = scored_pairs(vectors, candidate_pairs(vectors, max_df)).where(F.col("score") > 0)
+    s = scored_pairs(vectors, candidate_pairs(vectors, champions)).where(F.col("score") > 0)
     both = s.select("item_id", F.col("other_id").alias("neighbor_id"), "score").unionByName(
         s.select(F.col("other_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "score")
     )
