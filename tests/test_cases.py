@@ -7,7 +7,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from likeness.functions import fuzzy, json_lists, labels, media, porter, text
 from likeness.operators import catalog as cat
