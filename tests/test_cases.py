@@ -12,7 +12,7 @@ from likeness.functions import fuzzy, json_lists, labels, media, porter, text
 from likeness.operators import catalog as cat
 from likeness.operators import enrich, numbering, profile, sessions, similarity, vectors
 from likeness.sources import payloads
-from likeness.sources.tables import MOVIES
+from likeness.sources.tables import MOVIES, SEARCH_PAYLOADS
 
 # ------------------------------------------------------------- similarity
 
@@ -265,11 +265,7 @@ def _ts(s):
 def test_latest_payload_merge_is_order_free_and_idempotent(spark, tmp_path):
     rows = [("t", _ts("2026-01-01 00:00:00"), '{"results": []}'), ("t", _ts("2026-01-02 00:00:00"), None),
             ("t", _ts("2026-01-02 00:00:00"), '{"a": 1}'), ("u", _ts("2026-01-01 00:00:00"), "oops")]
-    schema = payloads.T.StructType.fromJson(
-        {"type": "struct", "fields": [
-            {"name": "title", "type": "string", "nullable": False, "metadata": {}},
-            {"name": "fetched_at", "type": "timestamp", "nullable": False, "metadata": {}},
-            {"name": "body", "type": "string", "nullable": True, "metadata": {}}]})
+    schema = SEARCH_PAYLOADS
     batch1 = spark.createDataFrame(rows[:2], schema)
     batch2 = spark.createDataFrame(rows[2:], schema)
     a = payloads.CurrentTable(spark, str(tmp_path / "a"), "title", schema)
