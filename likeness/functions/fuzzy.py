@@ -336,6 +336,134 @@ def weighted_scores(query: str, side: TitleSide, cutoff: float | None = None, be
         return np.array([best_i]), np.array([best_s])
     floor = 0.0 if cutoff is None else cutoff
     idx = np.nonzero(bound >= floor)[0]
-    scores = np.array([weighted_ratio(query, titles[i], float(plain[i])) for i in idx.tolist()])
+    scores = weighted_ratios(query, side, idx, plain)
     keep = scores >= floor if len(idx) else np.zeros(0, dtype=bool)
     return idx[keep], scores[keep]
+
+
+def weighted_ratios(query: str, side: TitleSide, idx: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """``weighted_ratio`` of ``query`` with the titles at ``idx``; the
+    best-window parts of all of them are computed in one batch."""
+    titles = side.titles
+    q_sorted, _, q_set = _words(query)
+    out = np.zeros(len(idx))
+    partial_jobs: list[tuple[int, str, str, float]] = []
+    token_jobs: list[tuple[int, str, str, float]] = []
+    for k, i in enumerate(idx.tolist()):
+        t = titles[i]
+        if not query or not t:
+            continue
+        best = float(plain[i])
+        length_ratio = max(len(query), len(t)) / min(len(query), len(t))
+        if length_ratio < TOKEN_LENGTH_RATIO:
+            if best >= 100.0:
+                out[k] = best
+            else:
+                token = max(token_sort_ratio(query, t), token_set_ratio(query, t))
+                out[k] = max(best, token * UNBASE_SCALE)
+            continue
+        scale = PARTIAL_SCALE if length_ratio < LONG_LENGTH_RATIO else LONG_PARTIAL_SCALE
+        out[k] = best
+        partial_jobs.append((k, query, t, scale))
+        t_sorted, _, t_set = side.words[i]
+        if q_set and t_set and q_set & t_set:
+            out[k] = max(out[k], 100.0 * UNBASE_SCALE * scale)
+        elif q_set and t_set:
+            token_jobs.append((k, q_sorted, t_sorted, UNBASE_SCALE * scale))
+    jobs = partial_jobs + token_jobs
+    if jobs:
+        values = partial_ratios([(a, b) for _, a, b, _ in jobs])
+        for (k, _, _, weight), v in zip(jobs, values.tolist()):
+            out[k] = max(out[k], v * weight)
+    return out
+
+
+# ------------------------------------------------------ batched best-window ratio
+
+
+def _window_lanes(m: int, n: int):
+    """(start, length, probe) of the windows a best-window scan of a needle of
+    length m over a text of length n >= m tries; ``probe`` is the position
+    whose character must occur in the needle for the window to count."""
+    starts, lengths, probes = [], [], []
+    for i in range(1, m):
+        starts.append(0), lengths.append(i), probes.append(i - 1)
+    for i in range(n - m):
+        starts.append(i), lengths.append(m), probes.append(i + m - 1)
+    for i in range(n - m, n):
+        starts.append(i), lengths.append(n - i), probes.append(i)
+    return starts, lengths, probes
+
+
+def partial_ratios(pairs: list[tuple[str, str]]) -> np.ndarray:
+    """``partial_ratio`` of many pairs at once.
+
+    Every (pair, window) becomes one lane of a bit-parallel LCS with the
+    pair's own needle masks; needles longer than 64 characters fall back to
+    the per-pair scan.
+    """
+    out = np.zeros(len(pairs))
+    lane_pair, lane_needle, lane_text, lane_start, lane_len, lane_probe = [], [], [], [], [], []
+    needles: list[str] = []
+    texts: list[str] = []
+    for p, (a, b) in enumerate(pairs):
+        if not a or not b:
+            continue
+        if len(a) > len(b):
+            a, b = b, a
+        if len(a) > 64:
+            out[p] = partial_ratio(a, b)
+            continue
+        directions = [(a, b)] if len(a) != len(b) else [(a, b), (b, a)]
+        for needle, hay in directions:
+            ni, ti = len(needles), len(texts)
+            needles.append(needle)
+            texts.append(hay)
+            s, ln, pr = _window_lanes(len(needle), len(hay))
+            lane_pair.extend([p] * len(s))
+            lane_needle.extend([ni] * len(s))
+            lane_text.extend([ti] * len(s))
+            lane_start.extend(s)
+            lane_len.extend(ln)
+            lane_probe.extend(pr)
+    if not lane_pair:
+        return out
+    lane_pair = np.array(lane_pair)
+    lane_needle = np.array(lane_needle)
+    lane_text = np.array(lane_text)
+    lane_start = np.array(lane_start)
+    lane_len = np.array(lane_len)
+    lane_probe = np.array(lane_probe)
+
+    # One character alphabet for the batch; masks per needle.
+    chars = np.unique(np.concatenate([codepoints(s) for s in needles + texts]))
+    masks = np.zeros((len(needles), len(chars)), dtype=np.uint64)
+    for i, s in enumerate(needles):
+        idx = np.searchsorted(chars, codepoints(s))
+        for pos, ci in enumerate(idx.tolist()):
+            masks[i, ci] |= _ONE << np.uint64(pos)
+    width = max(len(t) for t in texts)
+    text_ids = np.full((len(texts), width), -1, dtype=np.int64)
+    for i, t in enumerate(texts):
+        text_ids[i, : len(t)] = np.searchsorted(chars, codepoints(t))
+
+    probe_char = text_ids[lane_text, lane_probe]
+    counted = masks[lane_needle, probe_char] != 0
+    v = np.full(len(lane_pair), _ALL, dtype=np.uint64)
+    zero = np.uint64(0)
+    for j in range(int(lane_len.max())):
+        live = j < lane_len
+        pos = np.minimum(lane_start + j, width - 1)
+        c = text_ids[lane_text, pos]
+        mj = np.where(live & (c >= 0), masks[lane_needle, np.maximum(c, 0)], zero)
+        u = v & mj
+        v = (v + u) | (v - u)
+    m = np.array([len(s) for s in needles])[lane_needle]
+    low = np.where(m >= 64, _ALL, (_ONE << m.astype(np.uint64)) - _ONE)
+    lcs = m - np.bitwise_count(v & low).astype(np.int64)
+    score = np.where(counted, 200.0 * lcs / (m + lane_len), 0.0)
+    best = np.zeros(len(pairs))
+    np.maximum.at(best, lane_pair, score)
+    done = np.zeros(len(pairs), dtype=bool)
+    done[lane_pair] = True
+    return np.where(done, best, out)
