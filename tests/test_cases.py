@@ -341,3 +341,23 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     csv.write_csv(df, str(tmp_path / "m"))
     back = csv.read_csv(spark, str(tmp_path / "m"), MOVIES)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_neighbor_files_cover_disjoint_item_ranges(spark, tmp_path):
+    from likeness.sources import storage
+
+    # Made-up neighbour rows for 200 items.
+    rows = [(i, (i + 1) % 200, r, 1.0 / r) for i in range(200) for r in (1, 2)]
+    df = spark.createDataFrame(rows, "item_id long, neighbor_id long, rank int, score double")
+    path = str(tmp_path / "nbrs")
+    storage.write_neighbors(df, path, files=4)
+    spans = (
+        storage.read_neighbors(spark, path)
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("item_id").alias("lo"), F.max("item_id").alias("hi"))
+        .orderBy("lo")
+        .collect()
+    )
+    assert len(spans) > 1
+    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+    assert sorted(storage.lookup(spark, path, 7).collect()) == sorted(r for r in df.collect() if r.item_id == 7)
