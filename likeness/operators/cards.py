@@ -31,8 +31,10 @@ def detail_cards(catalog: DataFrame, latest_search: DataFrame, latest_details: D
     if extra_titles is not None:
         titles = titles.unionByName(extra_titles.select("title").where(F.col("title").isNotNull())).distinct()
     enriched = enrich.enrichment_join(titles, latest_search, latest_details)
-    o = enrich.local_first_overlay(enriched, catalog)
-    parsed = parse_body(F.col("detail_body"))
+    # Parse each detail body once for both the overlay and the lists.
+    enriched = enriched.withColumn("_details", parse_body(F.col("detail_body")))
+    o = enrich.local_first_overlay(enriched, catalog, F.col("_details"))
+    parsed = F.col("_details")
     ok = detail_status(F.col("detail_body"), parsed) == "ok"
     d = detail_fields(parsed, ok)
     hit_date = F.col("hit_release_date")

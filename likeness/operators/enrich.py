@@ -93,17 +93,22 @@ OVERLAY_FIELDS = (
 )
 
 
-def local_first_overlay(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
+def local_first_overlay(enriched: DataFrame, catalog: DataFrame, parsed: Column | None = None) -> DataFrame:
     """Card fields from the title's first catalogue row when there is one,
     else from the details object (absent fields take their defaults).
-    Genres fall back to the details when the local list is empty."""
+    Genres fall back to the details when the local list is empty.
+
+    ``parsed`` may name a column of ``enriched`` that already holds the
+    parsed detail body, so that callers parse each body once.
+    """
     firsts = catalog.where(F.col("title").isNotNull()).groupBy("title").agg(F.min("item_id").alias("item_id"))
     local = catalog.join(firsts, ["title", "item_id"], "left_semi").select(
         "title", *[F.col(n).alias(f"l_{n}") for n, _, _ in OVERLAY_FIELDS], F.col("genres").alias("l_genres"),
         F.col("release_date").alias("l_release_date"), F.lit(True).alias("has_local"),
     )
     j = enriched.join(local, "title", "left").withColumn("has_local", F.coalesce("has_local", F.lit(False)))
-    parsed = parse_body(F.col("detail_body"))
+    if parsed is None:
+        parsed = parse_body(F.col("detail_body"))
     obj = parsed.isNotNull() & F.col("detail_body").rlike(r"^\s*\{")
     remote_genres = F.filter(
         F.transform(_objects(parsed, "$.genres"), lambda e: _string_field(e, "name")), lambda n: n.isNotNull()
