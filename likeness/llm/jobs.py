@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likeness.llm import decontaminate, mixing, quality, secrets, sharding, token_counts
+from likeness.llm import decontaminate, mixing, ngram_join, quality, secrets, sharding, token_counts
 
 #: Shards of a training corpus, and the longest context in tokens.
 SHARDS = 40
@@ -72,3 +72,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"))
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word runs."""
+    groups = ngram_join.group_similar(read(spark, data_dir, "documents"), n=3, percent=90)
+    return ngram_join.with_smallest_id(groups).select("doc_id", "n_shingles", "component_id")
