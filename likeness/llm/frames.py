@@ -36,3 +36,13 @@ def with_arrays(batch: pa.RecordBatch, **arrays: object) -> pa.RecordBatch:
     """``batch`` with further columns; NumPy arrays and lists are converted."""
     made = [x if isinstance(x, pa.Array) else pa.array(x) for x in arrays.values()]
     return pa.RecordBatch.from_arrays([*batch.columns, *made], names=[*batch.schema.names, *arrays])
+
+
+def on_documents(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that keeps, drops or repeats rows, and return the columns of ``docs``.
+
+    The step sees doc_id, text and source under their names and all other columns
+    under neutral ones, so they can't clash with the columns that it adds.
+    """
+    names = [c if c in ("doc_id", "text", "source") else f"given_{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)

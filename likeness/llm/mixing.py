@@ -86,23 +86,49 @@ def thresholds(records: DataFrame, budgets: DataFrame) -> DataFrame:
     return closed
 
 
-def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most_repeats: int = 2) -> DataFrame:
-    """One row for each document: doc_id, source, hash, size, source_size, target, taken.
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - DEPTH)
 
-    ``size`` counts the words of the whole text, ``taken`` those that the mix takes:
-    a multiple of the size, so 0 if the document is left out.  A source with a
-    target above its size is taken whole as often as it fits, and the rest by hash.
-    Null sources form one source.  Documents equal in id and text share a hash.
+
+def _plan(records: DataFrame, weights: list[int], share: float, most_repeats: int) -> DataFrame:
+    """(of, source_size, target, rounds, threshold) for each source.
+
+    All its documents are taken ``rounds`` times, those below the threshold once more.
     """
-    records = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                  F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - DEPTH).alias("hash")), "mixing_records")
     sizes = records.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = written(source_targets(sizes, weights, share, most_repeats), "mixing_targets").withColumn(
         "rounds", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     budgets = targets.select("source", (F.col("target") - F.col("rounds") * F.col("source_size")).alias("budget")).where("budget > 0")
     limits = thresholds(records, budgets)
-    plan = targets.alias("t").join(limits.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left").select(
-        F.col("t.source").alias("of"), "source_size", "target", "rounds", F.coalesce("threshold", F.lit(0)).alias("threshold"))
-    taken = F.col("size") * (F.col("rounds") + (F.col("hash") < F.col("threshold")).cast("long"))
+    return written(targets.alias("t").join(limits.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left").select(
+        F.col("t.source").alias("of"), "source_size", "target", "rounds", F.coalesce("threshold", F.lit(0)).alias("threshold")), "mixing_plan")
+
+
+def _with_times(records: DataFrame, plan: DataFrame) -> DataFrame:
+    """Append the plan's columns and ``times``, how often the mix has a document."""
     return (records.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))  # a row for each source
-            .withColumn("taken", taken).drop("of", "rounds", "threshold"))
+            .withColumn("times", F.col("rounds") + (F.col("hash") < F.col("threshold")).cast("long")))
+
+
+def _records(docs: DataFrame) -> DataFrame:
+    return written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash().alias("hash")), "mixing_records")
+
+
+def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most_repeats: int = 2) -> DataFrame:
+    """One row for each document: doc_id, source, size, source_size, target, taken.
+
+    ``size`` counts the words of the whole text, ``taken`` those that the mix takes:
+    a multiple of the size, so 0 if the document is left out.  A source with a
+    target above its size is taken whole as often as it fits, and the rest by hash.
+    Null sources form one source.  Documents equal in id and text share a hash.
+    """
+    records = _records(docs)
+    return _with_times(records, _plan(records, weights, share, most_repeats)).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most_repeats: int = 2) -> DataFrame:
+    """The documents themselves, each as often as ``mix`` takes it."""
+    plan = _plan(_records(docs), weights, share, most_repeats)
+    timed = _with_times(docs.withColumn("hash", _hash()), plan)
+    return timed.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
