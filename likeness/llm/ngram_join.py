@@ -122,18 +122,44 @@ def _profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return written(keyed.mapInArrow(profile, f"row_key long, doc_id {kind}, n_shingles long, set_key long, short array<long>, bitmap binary"), "ngram_profiles")
 
 
-def _cells(profiles: DataFrame) -> DataFrame:
-    """The members of each short list with more than one class, in blocks of bounded size."""
-    postings = profiles.select(F.explode("short").alias("shingle"), "set_key", "n_shingles")
-    shared = postings.groupBy("shingle").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b"), F.count(F.lit(1)).alias("members")).where(
-        "a < b").select("shingle", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    members = postings.join(shared, "shingle").distinct()
-    bitmaps = profiles.groupBy("set_key").agg(F.first("bitmap").alias("bitmap"))
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+def _members(profiles: DataFrame, percent: int) -> DataFrame:
+    """(shingle, n_shingles, set_key): classes in short lists that hold another of similar size."""
+    postings = profiles.select(F.explode("short").alias("shingle"), F.col("n_shingles").cast("int").alias("n_shingles"), "set_key")
+    names = ["shingle", "n_shingles", "set_key"]
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Lists arrive one after the other, each sorted by size, so a member's
+        # closest partners stand next to it.  Only the last row waits for the next batch.
+        last, near_last = np.zeros((0, 3), np.int64), False
+        for batch in batches:
+            rows = np.concatenate([last, np.stack([x.to_numpy(zero_copy_only=False).astype(np.int64) for x in batch.columns], axis=1)])
+            if not len(rows):
+                continue
+            rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))]
+            near = (rows[1:, 0] == rows[:-1, 0]) & (100 * rows[:-1, 1] >= percent * rows[1:, 1])
+            keep = np.append(near_last, near) | np.append(near, False)
+            last, near_last = rows[-1:], keep[-1]
+            kept = rows[:-1][keep[:-1]]
+            yield pa.record_batch([kept[:, 0], kept[:, 1].astype(np.int32), kept[:, 2]], names=names)
+        if near_last:
+            yield pa.record_batch([last[:, 0], last[:, 1].astype(np.int32), last[:, 2]], names=names)
+
+    return written(postings.repartition("shingle").sortWithinPartitions(*names).mapInArrow(
+        compute, "shingle long, n_shingles int, set_key long"), "ngram_lists")
+
+
+def _cells(profiles: DataFrame, percent: int) -> DataFrame:
+    """The members of the short lists with their bitmaps, in blocks of bounded size."""
+    members = _members(profiles, percent)
+    long_lists = members.groupBy("shingle").count().where(F.col("count") > BLOCK).select(
+        "shingle", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    split = members.join(long_lists, "shingle", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     # Each pair of blocks is a cell, so every two members of a list meet in one.
-    met = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return written(met.join(bitmaps, "set_key").select(
-        "shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "n_shingles", "set_key", "bitmap"), "ngram_lists")
+    met = split.withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    bitmaps = profiles.groupBy("set_key").agg(F.first("bitmap").alias("bitmap"))
+    return met.join(bitmaps, "set_key").select(
+        "shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "n_shingles", "set_key", "bitmap")
 
 
 def possible_links(cell: np.ndarray, size: np.ndarray, bitmap: np.ndarray, percent: int) -> np.ndarray:
@@ -195,7 +221,7 @@ def _candidates(cells: DataFrame, percent: int) -> DataFrame:
     def compare(rows: pa.Table) -> pa.RecordBatch:
         cell = np.stack([rows.column(k).to_numpy() for k in keys], axis=1).astype(np.int64)
         number = np.append(0, np.cumsum((cell[1:] != cell[:-1]).any(axis=1)))
-        key, size = rows.column("set_key").to_numpy(), rows.column("n_shingles").to_numpy()
+        key, size = rows.column("set_key").to_numpy(), rows.column("n_shingles").to_numpy().astype(np.int64)
         bitmap = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(key), -1)
         pairs = possible_links(number, size, bitmap, percent)
         if grouped:
@@ -274,7 +300,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     profiles = _profiles(docs, n, percent)
-    cells = _cells(profiles.where("n_shingles > 0"))
+    cells = _cells(profiles.where("n_shingles > 0"), percent)
     forest = written(_candidates(cells, percent), "ngram_candidates")
     looked_up = _look_up(docs, profiles, forest, n, percent)
     links = looked_up.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
