@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likeness.llm import decontaminate, mixing, ngram_join, quality, secrets, sharding, token_counts
+from likeness.llm import decontaminate, mixing, ngram_join, quality, repeated_text, secrets, sharding, token_counts
 
 #: Shards of a training corpus, and the longest context in tokens.
 SHARDS = 40
@@ -78,3 +78,10 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word runs."""
     groups = ngram_join.group_similar(read(spark, data_dir, "documents"), n=3, percent=90)
     return ngram_join.with_smallest_id(groups).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that 100-byte strings repeat from earlier text, and a digest of the rest."""
+    found = repeated_text.remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
