@@ -5,8 +5,8 @@ responses, typed searches and session events) into a cleaned catalogue,
 term-count vectors, a cosine nearest-neighbour index, fuzzy title
 resolution, display cards and per-user watchlists.  Every operator is a
 plain ``DataFrame -> DataFrame`` (or ``Column -> Column``) function so that
-Catalyst plans the whole job; Python runs on executors only for the Porter
-stemmer, the fuzzy scorers and the blocked cosine kernel.
+Catalyst plans the whole job; Python runs on executors only for the
+fuzzy scorers and the blocked cosine kernel.
 
 Layout:
 

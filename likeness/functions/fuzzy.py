@@ -3,15 +3,13 @@
 ``ratio(a, b) = 200 * L / (len(a) + len(b))`` where L is the length of a
 longest common subsequence of code points (0 when either string is empty).
 
-The weighted score follows the published definition of the common
-"WRatio" scorer: the plain ratio, a best-window partial ratio, and ratios
-of sorted words and of shared/remaining word sets, combined with fixed
-weights that depend on the length ratio of the two strings.
+The combined score also compares the texts with their words sorted, so that
+swapped words cost little.
 
 Two implementations of L are provided: a NumPy kernel that scores one
 query against a whole block of titles at once (bit-parallel LCS, one
 machine word per 64 query characters), and a plain-Python bit-parallel
-version for the few pairs the weighted scorer needs.
+version for single pairs.
 """
 
 from __future__ import annotations
@@ -21,12 +19,8 @@ import numpy as np
 _ONE = np.uint64(1)
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
-# Weights of the weighted score.
-UNBASE_SCALE = 0.95
-PARTIAL_SCALE = 0.9
-LONG_PARTIAL_SCALE = 0.6
-TOKEN_LENGTH_RATIO = 1.5
-LONG_LENGTH_RATIO = 8.0
+#: What a match of sorted words counts against one in the texts' own order.
+SORTED_WORDS_SHARE = 0.95
 
 
 def codepoints(s: str) -> np.ndarray:
@@ -96,6 +90,15 @@ def ratios(query: str, block: TextBlock) -> np.ndarray:
     return np.where(ok, 200.0 * lcs / np.where(total > 0, total, 1), 0.0)
 
 
+def sorted_words(s: str) -> str:
+    return " ".join(sorted(s.split()))
+
+
+def combined_scores(query: str, block: TextBlock, sorted_block: TextBlock) -> np.ndarray:
+    """The better of the plain ratio and 95% of the ratio of the sorted words."""
+    return np.maximum(ratios(query, block), SORTED_WORDS_SHARE * ratios(sorted_words(query), sorted_block))
+
+
 # ---------------------------------------------------------------- pairs
 
 
@@ -126,344 +129,3 @@ def ratio(a: str, b: str) -> float:
     if not a or not b:
         return 0.0
     return 200.0 * lcs(a, b) / (len(a) + len(b))
-
-
-def _ratio_or_equal_empty(a: str, b: str) -> float:
-    # Word-based parts compare joined words; two empty joins are equal.
-    if not a and not b:
-        return 100.0
-    return ratio(a, b)
-
-
-def _partial_short(needle: str, hay: str) -> float:
-    """Best ratio of ``needle`` with the windows of ``hay`` a full scan would
-    try: growing prefixes, full-length windows and shrinking suffixes."""
-    m, n = len(needle), len(hay)
-    masks = _masks(needle)
-    present = set(needle)
-    best = 0.0
-
-    def score(window: str) -> float:
-        return 200.0 * _lcs_with(masks, m, window) / (m + len(window))
-
-    for i in range(1, m):
-        if hay[i - 1] in present:
-            best = max(best, score(hay[:i]))
-            if best == 100.0:
-                return best
-    for i in range(n - m):
-        if hay[i + m - 1] in present:
-            best = max(best, score(hay[i : i + m]))
-            if best == 100.0:
-                return best
-    for i in range(n - m, n):
-        if hay[i] in present:
-            best = max(best, score(hay[i:]))
-            if best == 100.0:
-                return best
-    return best
-
-
-def partial_ratio(a: str, b: str) -> float:
-    if not a or not b:
-        return 0.0
-    if len(a) > len(b):
-        a, b = b, a
-    best = _partial_short(a, b)
-    if best != 100.0 and len(a) == len(b):
-        best = max(best, _partial_short(b, a))
-    return best
-
-
-def _sorted_join(words) -> str:
-    return " ".join(sorted(words))
-
-
-def token_sort_ratio(a: str, b: str) -> float:
-    return _ratio_or_equal_empty(_sorted_join(a.split()), _sorted_join(b.split()))
-
-
-def token_set_ratio(a: str, b: str) -> float:
-    ta, tb = set(a.split()), set(b.split())
-    if not ta or not tb:
-        return 0.0
-    common = ta & tb
-    only_a, only_b = ta - tb, tb - ta
-    if common and (not only_a or not only_b):
-        return 100.0
-    ab, ba = _sorted_join(only_a), _sorted_join(only_b)
-    sect_len = len(_sorted_join(common))
-    glue = 1 if sect_len else 0
-    sect_ab = sect_len + glue + len(ab)
-    sect_ba = sect_len + glue + len(ba)
-    # ratio(sect + ab, sect + ba): the shared prefix adds nothing to the distance
-    dist = len(ab) + len(ba) - 2 * lcs(ab, ba)
-    total = sect_ab + sect_ba
-    best = 100.0 - 100.0 * dist / total if total else 0.0
-    if not sect_len:
-        return best
-    best = max(best, 100.0 - 100.0 * (glue + len(ab)) / (sect_len + sect_ab))
-    best = max(best, 100.0 - 100.0 * (glue + len(ba)) / (sect_len + sect_ba))
-    return best
-
-
-def partial_token_ratio(a: str, b: str) -> float:
-    wa, wb = a.split(), b.split()
-    if not wa or not wb:
-        return 0.0
-    if set(wa) & set(wb):
-        return 100.0
-    return partial_ratio(_sorted_join(wa), _sorted_join(wb))
-
-
-def weighted_ratio(a: str, b: str, plain: float | None = None) -> float:
-    """Weighted combination of the plain, partial and word-based ratios."""
-    if not a or not b:
-        return 0.0
-    la, lb = len(a), len(b)
-    length_ratio = max(la, lb) / min(la, lb)
-    best = ratio(a, b) if plain is None else plain
-    if length_ratio < TOKEN_LENGTH_RATIO:
-        if best >= 100.0:
-            return best
-        token = max(token_sort_ratio(a, b), token_set_ratio(a, b))
-        return max(best, token * UNBASE_SCALE)
-    scale = PARTIAL_SCALE if length_ratio < LONG_LENGTH_RATIO else LONG_PARTIAL_SCALE
-    best = max(best, partial_ratio(a, b) * scale)
-    return max(best, partial_token_ratio(a, b) * UNBASE_SCALE * scale)
-
-
-# ------------------------------------------------------- pruned weighted score
-
-
-def _words(s: str) -> tuple[str, str, frozenset]:
-    """Sorted words joined, sorted distinct words joined, and the word set."""
-    w = s.split()
-    return " ".join(sorted(w)), " ".join(sorted(set(w))), frozenset(w)
-
-
-def _spaces_as_blank(s: str) -> str:
-    """Every white-space character as U+0020, as joining split words yields."""
-    return "".join(" " if c.isspace() else c for c in s)
-
-
-class TitleSide:
-    """A sorted block of titles with the per-title parts the weighted score
-    reuses: code points, lengths and word forms."""
-
-    def __init__(self, titles: list[str]):
-        self.titles = titles
-        self.block = TextBlock(titles)
-        self.blank_block = TextBlock([_spaces_as_blank(t) for t in titles])
-        self.words = [_words(t) for t in titles]
-        self.sorted_len = np.array([len(w[0]) for w in self.words], dtype=np.int64)
-        self.distinct_len = np.array([len(w[1]) for w in self.words], dtype=np.int64)
-
-
-def char_overlap(query: str, block: TextBlock) -> np.ndarray:
-    """Size of the multiset intersection of characters, per block string."""
-    n = len(block.texts)
-    if not query or n == 0:
-        return np.zeros(n, dtype=np.int64)
-    chars, counts = np.unique(codepoints(query), return_counts=True)
-    total = np.zeros(n, dtype=np.int64)
-    for c, k in zip(chars.tolist(), counts.tolist()):
-        total += np.minimum((block.codes == c).sum(axis=1), k)
-    return total
-
-
-def weighted_upper_bounds(query: str, side: TitleSide, plain: np.ndarray) -> np.ndarray:
-    """An upper bound of the weighted score of ``query`` with each title.
-
-    Every part of the score is a ratio of two strings whose characters are
-    sub-multisets of the query's and the title's characters, so each part is
-    bounded through the character overlap ``ov``: a ratio of strings with
-    lengths a and b by 200 * ov / (a + b), and a best-window ratio whose
-    shorter side has length m by 200 * ov / (m + ov).  Word parts score 100
-    outright when the two share a word.
-    """
-    m = len(query)
-    n = side.block.lengths
-    if m == 0:
-        return np.zeros(len(n))
-    # Overlap with white space unified: joined words turn tabs and other
-    # white space into U+0020, so the word-based strings draw on these.
-    ov = char_overlap(_spaces_as_blank(query), side.blank_block).astype(np.float64)
-    q_sorted, q_distinct, q_set = _words(query)
-    shared = np.array([bool(q_set & w[2]) for w in side.words])
-    ratio_lr = np.maximum(m, n) / np.maximum(np.minimum(m, n), 1)
-
-    def ratio_bound(a, b):
-        s = a + b
-        return np.where(s > 0, 200.0 * np.minimum(ov, np.minimum(a, b)) / np.where(s > 0, s, 1), 0.0)
-
-    def window_bound(short):
-        common = np.minimum(ov, short)
-        s = short + common
-        return np.where(short > 0, 200.0 * common / np.where(s > 0, s, 1), 0.0)
-
-    both_blank = (len(q_sorted) == 0) & (side.sorted_len == 0)
-    token_sort = np.where(both_blank, 100.0, ratio_bound(len(q_sorted), side.sorted_len))
-    token_set = np.where(shared, 100.0, ratio_bound(len(q_distinct), side.distinct_len))
-    near = np.maximum(plain, UNBASE_SCALE * np.maximum(token_sort, token_set))
-    scale = np.where(ratio_lr < LONG_LENGTH_RATIO, PARTIAL_SCALE, LONG_PARTIAL_SCALE)
-    partial = window_bound(np.minimum(m, n).astype(np.float64))
-    partial_token = np.where(shared, 100.0, window_bound(np.minimum(len(q_sorted), side.sorted_len).astype(np.float64)))
-    far = np.maximum(plain, np.maximum(scale * partial, UNBASE_SCALE * scale * partial_token))
-    bound = np.where(ratio_lr < TOKEN_LENGTH_RATIO, near, far)
-    return np.where((n == 0), 0.0, bound)
-
-
-def weighted_scores(query: str, side: TitleSide, cutoff: float | None = None, best_only: bool = False):
-    """Weighted scores of ``query`` with the titles that can matter.
-
-    Returns (indices, scores): with ``best_only`` the single best title
-    (first in title order among ties) and its score; otherwise every title
-    scoring at least ``cutoff``.  Titles whose upper bound rules them out
-    are never scored, which leaves the answer unchanged.
-    """
-    plain = ratios(query, side.block)
-    bound = weighted_upper_bounds(query, side, plain)
-    titles = side.titles
-    if best_only:
-        best_i, best_s = -1, -1.0
-        for i in np.argsort(-bound, kind="stable").tolist():
-            if bound[i] < best_s:
-                break
-            s = weighted_ratio(query, titles[i], float(plain[i]))
-            if s > best_s or (s == best_s and i < best_i):
-                best_i, best_s = i, s
-        return np.array([best_i]), np.array([best_s])
-    floor = 0.0 if cutoff is None else cutoff
-    idx = np.nonzero(bound >= floor)[0]
-    scores = weighted_ratios(query, side, idx, plain)
-    keep = scores >= floor if len(idx) else np.zeros(0, dtype=bool)
-    return idx[keep], scores[keep]
-
-
-def weighted_ratios(query: str, side: TitleSide, idx: np.ndarray, plain: np.ndarray) -> np.ndarray:
-    """``weighted_ratio`` of ``query`` with the titles at ``idx``; the
-    best-window parts of all of them are computed in one batch."""
-    titles = side.titles
-    q_sorted, _, q_set = _words(query)
-    out = np.zeros(len(idx))
-    partial_jobs: list[tuple[int, str, str, float]] = []
-    token_jobs: list[tuple[int, str, str, float]] = []
-    for k, i in enumerate(idx.tolist()):
-        t = titles[i]
-        if not query or not t:
-            continue
-        best = float(plain[i])
-        length_ratio = max(len(query), len(t)) / min(len(query), len(t))
-        if length_ratio < TOKEN_LENGTH_RATIO:
-            if best >= 100.0:
-                out[k] = best
-            else:
-                token = max(token_sort_ratio(query, t), token_set_ratio(query, t))
-                out[k] = max(best, token * UNBASE_SCALE)
-            continue
-        scale = PARTIAL_SCALE if length_ratio < LONG_LENGTH_RATIO else LONG_PARTIAL_SCALE
-        out[k] = best
-        partial_jobs.append((k, query, t, scale))
-        t_sorted, _, t_set = side.words[i]
-        if q_set and t_set and q_set & t_set:
-            out[k] = max(out[k], 100.0 * UNBASE_SCALE * scale)
-        elif q_set and t_set:
-            token_jobs.append((k, q_sorted, t_sorted, UNBASE_SCALE * scale))
-    jobs = partial_jobs + token_jobs
-    if jobs:
-        values = partial_ratios([(a, b) for _, a, b, _ in jobs])
-        for (k, _, _, weight), v in zip(jobs, values.tolist()):
-            out[k] = max(out[k], v * weight)
-    return out
-
-
-# ------------------------------------------------------ batched best-window ratio
-
-
-def _window_lanes(m: int, n: int):
-    """(start, length, probe) of the windows a best-window scan of a needle of
-    length m over a text of length n >= m tries; ``probe`` is the position
-    whose character must occur in the needle for the window to count."""
-    starts, lengths, probes = [], [], []
-    for i in range(1, m):
-        starts.append(0), lengths.append(i), probes.append(i - 1)
-    for i in range(n - m):
-        starts.append(i), lengths.append(m), probes.append(i + m - 1)
-    for i in range(n - m, n):
-        starts.append(i), lengths.append(n - i), probes.append(i)
-    return starts, lengths, probes
-
-
-def partial_ratios(pairs: list[tuple[str, str]]) -> np.ndarray:
-    """``partial_ratio`` of many pairs at once.
-
-    Every (pair, window) becomes one lane of a bit-parallel LCS with the
-    pair's own needle masks; needles longer than 64 characters fall back to
-    the per-pair scan.
-    """
-    out = np.zeros(len(pairs))
-    lane_pair, lane_needle, lane_text, lane_start, lane_len, lane_probe = [], [], [], [], [], []
-    needles: list[str] = []
-    texts: list[str] = []
-    for p, (a, b) in enumerate(pairs):
-        if not a or not b:
-            continue
-        if len(a) > len(b):
-            a, b = b, a
-        if len(a) > 64:
-            out[p] = partial_ratio(a, b)
-            continue
-        directions = [(a, b)] if len(a) != len(b) else [(a, b), (b, a)]
-        for needle, hay in directions:
-            ni, ti = len(needles), len(texts)
-            needles.append(needle)
-            texts.append(hay)
-            s, ln, pr = _window_lanes(len(needle), len(hay))
-            lane_pair.extend([p] * len(s))
-            lane_needle.extend([ni] * len(s))
-            lane_text.extend([ti] * len(s))
-            lane_start.extend(s)
-            lane_len.extend(ln)
-            lane_probe.extend(pr)
-    if not lane_pair:
-        return out
-    lane_pair = np.array(lane_pair)
-    lane_needle = np.array(lane_needle)
-    lane_text = np.array(lane_text)
-    lane_start = np.array(lane_start)
-    lane_len = np.array(lane_len)
-    lane_probe = np.array(lane_probe)
-
-    # One character alphabet for the batch; masks per needle.
-    chars = np.unique(np.concatenate([codepoints(s) for s in needles + texts]))
-    masks = np.zeros((len(needles), len(chars)), dtype=np.uint64)
-    for i, s in enumerate(needles):
-        idx = np.searchsorted(chars, codepoints(s))
-        for pos, ci in enumerate(idx.tolist()):
-            masks[i, ci] |= _ONE << np.uint64(pos)
-    width = max(len(t) for t in texts)
-    text_ids = np.full((len(texts), width), -1, dtype=np.int64)
-    for i, t in enumerate(texts):
-        text_ids[i, : len(t)] = np.searchsorted(chars, codepoints(t))
-
-    probe_char = text_ids[lane_text, lane_probe]
-    counted = masks[lane_needle, probe_char] != 0
-    v = np.full(len(lane_pair), _ALL, dtype=np.uint64)
-    zero = np.uint64(0)
-    for j in range(int(lane_len.max())):
-        live = j < lane_len
-        pos = np.minimum(lane_start + j, width - 1)
-        c = text_ids[lane_text, pos]
-        mj = np.where(live & (c >= 0), masks[lane_needle, np.maximum(c, 0)], zero)
-        u = v & mj
-        v = (v + u) | (v - u)
-    m = np.array([len(s) for s in needles])[lane_needle]
-    low = np.where(m >= 64, _ALL, (_ONE << m.astype(np.uint64)) - _ONE)
-    lcs = m - np.bitwise_count(v & low).astype(np.int64)
-    score = np.where(counted, 200.0 * lcs / (m + lane_len), 0.0)
-    best = np.zeros(len(pairs))
-    np.maximum.at(best, lane_pair, score)
-    done = np.zeros(len(pairs), dtype=bool)
-    done[lane_pair] = True
-    return np.where(done, best, out)

@@ -1,11 +1,10 @@
 """Name lists out of serialised JSON cells, as native column expressions.
 
 Cells hold text such as ``[{"id": 18, "name": "Drama"}, ...]``.  They are
-parsed with ``from_json`` into ``array<variant>``: that accepts single-quoted
-strings, returns NULL for text that is not a JSON array (a lone object, a
-number, a Python literal with ``None``, text cut short), and keeps elements
-of mixed kinds so that bad elements can be dropped one by one instead of
-losing the whole list.
+parsed into VARIANT values: that accepts single-quoted strings, gives NULL for
+text that is not one JSON value (a Python literal with ``None``, text cut short
+or followed by more), and keeps elements of mixed kinds so that bad elements can
+be dropped one by one instead of losing the whole list.
 """
 
 from __future__ import annotations
@@ -16,9 +15,22 @@ from pyspark.sql import functions as F
 _ARRAY_OF_VARIANT = "array<variant>"
 
 
+def json_value(text: Column, single_quotes: bool = True) -> Column:
+    """The one JSON value that a text consists of, as VARIANT; NULL for anything else.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: whatever follows the value then breaks the array.
+    Objects may repeat a key if the session allows it (``read_table`` sees to
+    that); the last value counts.
+    """
+    options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ARRAY_OF_VARIANT, options)
+    return F.when(F.size(values) == 1, values[0])
+
+
 def json_elements(cell: Column) -> Column:
     """The elements of a JSON array cell; [] for null or unusable cells."""
-    parsed = F.from_json(cell, _ARRAY_OF_VARIANT)
+    parsed = F.try_variant_get(json_value(cell), "$", _ARRAY_OF_VARIANT)
     return F.coalesce(parsed, F.array().cast(_ARRAY_OF_VARIANT))
 
 
@@ -64,7 +76,7 @@ def parse_list_text(value: Column) -> Column:
     quote removed, is split on commas, and each piece is trimmed, blanks
     dropped.  Single-quoted strings count as literals.
     """
-    parsed = F.from_json(value, "variant")
+    parsed = json_value(value)
     is_list = F.schema_of_variant(parsed).startswith("ARRAY")
     as_list = F.coalesce(
         F.try_variant_get(parsed, "$", "array<string>"), F.array().cast("array<string>")

@@ -17,11 +17,7 @@ from pyspark.sql import functions as F
 
 from likeness.workspace import cut_lineage
 
-MAX_ROUNDS = 64
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): component is the smallest node id it is linked to.
 
     Nodes without edges do not appear.
@@ -30,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = e.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         around = (
             e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nb"), "b")
             .groupBy("a")
@@ -50,7 +46,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = hop
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

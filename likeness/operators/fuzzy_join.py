@@ -46,20 +46,16 @@ def _kernel(mode: str, cutoff: float, scorer: str):
         if qdf.empty or tdf.empty:
             return _EMPTY.copy()
         titles = sorted(tdf["text"].tolist())
-        side = fuzzy.TitleSide(titles) if scorer == "weighted" else None
-        block = side.block if side else fuzzy.TextBlock(titles)
+        block = fuzzy.TextBlock(titles)
+        words = fuzzy.TextBlock([fuzzy.sorted_words(t) for t in titles]) if scorer == "combined" else None
         out_q, out_t, out_s = [], [], []
         for q in qdf["text"].tolist():
-            if side is not None:
-                idx, scores = fuzzy.weighted_scores(q, side, cutoff, best_only=(mode == "best"))
+            s = fuzzy.combined_scores(q, block, words) if words else fuzzy.ratios(q, block)
+            if mode == "best":
+                idx = np.array([np.argmax(s)])  # first maximum: smallest title among ties
             else:
-                s = fuzzy.ratios(q, block)
-                if mode == "best":
-                    i = int(np.argmax(s))  # first maximum: smallest title among ties
-                    idx, scores = np.array([i]), s[[i]]
-                else:
-                    idx = np.nonzero(s >= cutoff)[0]
-                    scores = s[idx]
+                idx = np.nonzero(s >= cutoff)[0]
+            scores = s[idx]
             out_q.extend([q] * len(idx))
             out_t.extend(titles[i] for i in idx.tolist())
             out_s.extend(scores.tolist())
@@ -161,48 +157,34 @@ def _grams(text_col: str, n: int):
     return F.array_distinct(F.transform(starts, lambda i: F.substring(s, i, n)))
 
 
-def blocked_best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60.0, n: int = 3,
-                       max_gram_titles: int = 2000) -> DataFrame:
-    """Best title per query among candidates sharing a character n-gram.
+def blocked_best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60.0, n: int = 3, salts: int = 16) -> DataFrame:
+    """Best title per query among the titles that share a character n-gram with it.
 
-    Candidate pairs come from an equi-join on n-grams.  N-grams carried by
-    more than ``max_gram_titles`` titles are too common to discriminate and
-    are not used as join keys, so the work grows with the number of
-    plausible pairs instead of all pairs; a true best title that shares
-    only common n-grams with its query can be missed, which is why this is
-    an approximate operator.  Scores of the returned pairs are exact.
+    A title that shares none is missed, so this is an approximate operator; scores
+    of the returned pairs are exact.  A pair is only scored if its lengths allow
+    ``cutoff``: the ratio is at most that of the shorter text to the mean length.
+    Each query's candidates are spread over ``salts`` groups, and every group
+    gives its best.
     """
     q = queries.select(F.col("query").alias("text")).where(F.col("text").isNotNull()).distinct()
     t = titles.select(F.col("title").alias("text")).where(F.col("text").isNotNull()).distinct()
-    tg = t.select("text", F.explode(_grams("text", n)).alias("gram"))
-    common = tg.groupBy("gram").count().where(F.col("count") > max_gram_titles).select("gram")
-    tg = tg.join(common, "gram", "left_anti")
-    qg = q.select("text", F.explode(_grams("text", n)).alias("gram"))
-    pairs = (
-        qg.join(tg.withColumnRenamed("text", "title"), "gram")
-        .select(F.col("text").alias("query"), "title")
-        .distinct()
-    )
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        qs, ts, ss = [], [], []
-        for query, grp in pdf.groupby("query", sort=False):
-            cand = sorted(grp["title"].tolist())
-            s = fuzzy.ratios(query, fuzzy.TextBlock(cand))
-            i = int(np.argmax(s))
-            qs.append(query)
-            ts.append(cand[i])
-            ss.append(float(s[i]))
-        return pd.DataFrame({"query": qs, "title": ts, "score": ss})
-
-    # Score per query; a query's candidates are bounded by the number of
-    # titles sharing its grams, which the common-gram cut keeps in check.
-    cands = pairs.repartition("query").mapInPandas(
-        lambda it: (kernel(p) for p in it), _SCHEMA
-    )
-    w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("title"))
-    best = cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-    best = best.where(F.col("score") >= cutoff)
-    return queries.where(F.col("query").isNotNull()).join(best, "query").select(
-        "query_id", "query", "title", "score"
-    )
+    qg = q.select(F.col("text").alias("query"), F.explode(_grams("text", n)).alias("gram"))
+    tg = t.select(F.col("text").alias("title"), F.explode(_grams("text", n)).alias("gram"))
+    a, b = F.length("query"), F.length("title")
+    pairs = qg.join(tg, "gram").where(200 * F.least(a, b) >= cutoff * (a + b)).select("query", "title").distinct()
+
+    def best(batches):
+        for rows in batches:
+            found = []
+            for query, group in rows.groupby("query", sort=False):
+                candidates = sorted(group["title"])
+                scores = fuzzy.ratios(query, fuzzy.TextBlock(candidates))
+                i = int(np.argmax(scores))
+                found.append((query, candidates[i], float(scores[i])))
+            yield pd.DataFrame(found, columns=["query", "title", "score"])
+
+    salted = pairs.repartition("query", F.pmod(F.xxhash64("title"), F.lit(salts)))
+    top = salted.mapInPandas(best, _SCHEMA).where(F.col("score") >= cutoff).groupBy("query").agg(
+        F.min(F.struct((-F.col("score")).alias("negated"), "title")).alias("top"))
+    return queries.where(F.col("query").isNotNull()).join(top, "query").select(
+        "query_id", "query", "top.title", (-F.col("top.negated")).alias("score"))

@@ -10,10 +10,6 @@ N * B * k candidates; the final per-item top-k is over B * k candidates.
 Zero scores need no special path: every pair is scored inside its block
 pair, so items with few similar items are filled up with zero-score items
 in id order, exactly as a full sort would.
-
-Past a few million items exact all-pairs is too costly under any plan;
-:func:`likeness.operators.approx.approx_neighbors` trades a bounded recall
-loss for far less work.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from likeness.functions import text
+from likeness.functions import stemming, text
 from likeness.workspace import cut_lineage
 
 MAX_TERMS = 5000
@@ -79,23 +79,20 @@ def stemmed_term_counts(catalog: DataFrame, tag: str = "tag", stop_words=None) -
     """(item_id, term, tf) of the stemmed tags, without rebuilding the texts.
 
     White-space tokens are counted per item first; each distinct token is
-    stemmed once (Python runs per vocabulary word, not per occurrence) and
+    stemmed once and
     joined back -- the distinct-token side is small, so AQE broadcasts it
     when it fits.  The stem is then cut into terms as the stemmed text
     would be: a term never spans the space between two tokens, so counting
     per token gives the same counts as tokenising the joined text.
     """
-    from likeness.functions.porter import stem_words
-
     tokens = (
         catalog.select("item_id", F.explode(text.split_words(F.col(tag))).alias("token"))
         .groupBy("item_id", "token")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     stems = (
-        tokens.select("token")
-        .distinct()
-        .withColumn("terms", text.tokenize_terms(stem_words(F.col("token")), stop_words))
+        stemming.with_stems(tokens.select("token").distinct(), "token")
+        .select("token", text.tokenize_terms(F.col("stem"), stop_words).alias("terms"))
         .where(F.size("terms") > 0)
     )
     return (

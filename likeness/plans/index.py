@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likeness.functions import stemming
 from likeness.operators import catalog as cat
-from likeness.operators import similarity, vectors
+from likeness.operators import duplicates, similarity, vectors
 from likeness.sources import storage
 from likeness.sources.tables import read_table
 from likeness.workspace import cut_lineage, run_dir
@@ -161,9 +162,7 @@ def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue item's tag with every white-space token Porter-stemmed."""
-    from likeness.functions.porter import stemmed
-
-    return catalog(spark, data_dir).select("item_id", stemmed(F.col("tag")).alias("tag"))
+    return stemming.stemmed_texts(catalog(spark, data_dir), "item_id", "tag")
 
 
 def stemmed_neighbors(cat_df: DataFrame, k: int = NEIGHBORS_PER_ITEM):
@@ -277,20 +276,10 @@ def distinct_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_metrics(spark, data_dir).select("genres")
 
 
-def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 15 neighbours per item from a pruned candidate index, exact scores."""
-    from likeness.operators import approx
-
-    _, vecs = vectors.vectorize(catalog(spark, data_dir))
-    return approx.approx_neighbors(vecs, NEIGHBORS_PER_ITEM)
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of items linked by chains of pairs scoring at least 0.9."""
-    from likeness.operators import approx
-
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
-    return approx.near_duplicate_groups(vecs, 0.9)
+    return duplicates.near_duplicate_groups(vecs, 0.9)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

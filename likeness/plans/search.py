@@ -20,9 +20,9 @@ def fuzzy_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (query text, title) pair with weighted score of at least 50."""
+    """Every (query text, title) pair with combined score of at least 50."""
     queries, catalog = _inputs(spark, data_dir)
-    return fuzzy_join.score_pairs(queries, catalog.select("title"), 50.0, "weighted")
+    return fuzzy_join.score_pairs(queries, catalog.select("title"), 50.0, "combined")
 
 
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def recommend_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted fuzzy resolution at 60 against the stemmed 15-neighbour index."""
+    """Combined-score resolution at 60 against the stemmed 15-neighbour index."""
     queries, catalog = _inputs(spark, data_dir)
     _, _, neighbors = index.stemmed_neighbors(catalog)
-    return rec.recommend(queries, catalog, neighbors, 60.0, "weighted")
+    return rec.recommend(queries, catalog, neighbors, 60.0, "combined")

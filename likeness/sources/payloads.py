@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from likeness.functions.json_lists import _string_field
+from likeness.functions.json_lists import _string_field, json_value
 
 SEARCH_HIT = T.StructType(
     [
@@ -51,7 +51,7 @@ _OBJECT_START = r"^\s*\{"
 
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT; NULL for a null body or text that is not JSON."""
-    return F.from_json(body, "variant", {"allowSingleQuotes": "false"})
+    return json_value(body, single_quotes=False)
 
 
 def is_object(body: Column, parsed: Column) -> Column:
@@ -166,30 +166,29 @@ class CurrentTable:
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType):
         self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
-        self._versions: list[str] = []
 
-    def _version_paths(self) -> list[str]:
+    def _versions_found(self) -> tuple[list[str], int]:
+        """Folders of finished versions, and the highest number of any version."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
-            return []
-        names = sorted(
-            s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        )
-        return [f"{self.root}/{n}" for n in names]
+            return [], 0
+        folders = sorted((s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("v")),
+                         key=lambda p: p.getName())
+        finished = [f"{self.root}/{p.getName()}" for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        return finished, int(folders[-1].getName()[1:]) if folders else 0
 
     def current(self) -> DataFrame:
-        versions = self._version_paths()
+        versions, _ = self._versions_found()
         if not versions:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[-1])
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        versions = self._version_paths()
-        nxt = f"{self.root}/v{len(versions) + 1:08d}"
+        versions, highest = self._versions_found()
+        nxt = f"{self.root}/v{highest + 1:08d}"  # a failed merge keeps its number
         rows = batch.select(*self.schema.fieldNames())
         if versions:
             rows = self.current().unionByName(rows)

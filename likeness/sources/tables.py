@@ -90,5 +90,9 @@ def stream_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    JSON cells may repeat a key, which Spark refuses unless the session allows it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from likeness.functions import fuzzy, json_lists, labels, media, porter, text
+from likeness.functions import fuzzy, json_lists, labels, media, stemming, text
 from likeness.operators import catalog as cat
 from likeness.operators import enrich, numbering, profile, sessions, similarity, vectors
 from likeness.sources import payloads
@@ -171,34 +171,47 @@ def test_parse_list_text_spellings(spark):
 # ------------------------------------------------------------- stemming
 
 
-@pytest.mark.parametrize("word,stem", [
-    ("caresses", "caress"), ("ponies", "poni"), ("cats", "cat"), ("motoring", "motor"), ("hopping", "hop"),
-    ("ties", "tie"), ("died", "die"), ("agreed", "agre"), ("sized", "size"), ("relational", "relat"),
-    ("hopeful", "hope"), ("goodness", "good"), ("adjustment", "adjust"), ("controll", "control"),
-    ("skies", "sky"), ("dying", "die"), ("happy", "happi"), ("by", "by"), ("generously", "gener"),
-])
-def test_porter_word_pairs(word, stem):
-    assert porter.stem(word) == stem
+#: Worked by hand from the rules of the 1980 paper.
+STEMS = {
+    "caresses": "caress", "ponies": "poni", "cats": "cat", "motoring": "motor", "hopping": "hop", "ties": "ti",
+    "agreed": "agre", "sized": "size", "relational": "relat", "hopeful": "hope", "goodness": "good", "falling": "fall",
+    "adjustment": "adjust", "controll": "control", "happy": "happi", "sky": "sky", "by": "by", "bled": "bled", "sing": "sing",
+    "filing": "file", "rational": "ration", "adoption": "adopt", "opinion": "opinion", "rate": "rate", "cease": "ceas",
+}
+
+
+def test_stems_worked_by_hand(spark):
+    words = spark.createDataFrame([(w,) for w in STEMS], "word string")
+    assert {r.word: r.stem for r in stemming.with_stems(words, "word").collect()} == STEMS
 
 
 def test_stemming_comes_before_tokenising(spark):
-    df = spark.createDataFrame([("robots robots, x the",)], "s string")
-    stemmed = df.select(porter.stemmed(F.col("s")).alias("s"))
-    assert stemmed.first().s == "robot robots, x the"
+    df = spark.createDataFrame([(1, "robots robots, x the"), (2, None)], "id int, s string")
+    stemmed = stemming.stemmed_texts(df, "id", "s").orderBy("id")
+    assert [r.s for r in stemmed.collect()] == ["robot robots, x the", ""]
     assert stemmed.select(text.tokenize_terms(F.col("s")).alias("t")).first().t == ["robot", "robots"]
 
 
+def test_only_one_json_value_counts(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    cells = ['[{"name":"A"}]', '[{"name":"A"}] x', '[{"name":"A","name":"B"}]', '[{"name":NaN}]', "", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert [r.n for r in df.select(json_lists.names(F.col("c")).alias("n")).collect()] == [["A"], [], ["B"], [], [], []]
+    lists = spark.createDataFrame([("['A'] tail",)], "v string")
+    assert lists.select(json_lists.parse_list_text(F.col("v")).alias("g")).first().g == ["A tail"]
+
+
 # ------------------------------------------------------------- fuzzy
 
 
-def test_ratio_and_weighted_examples():
+def test_ratio_examples():
     assert fuzzy.ratio("smal ring", "small ring") == pytest.approx(94.7368, abs=1e-4)
     assert fuzzy.ratio("red widgte", "red widget") == 90.0
     assert fuzzy.ratio("ring small", "small ring") == 50.0
     assert fuzzy.ratio("avengers", "The Avengers") == 70.0
-    assert fuzzy.weighted_ratio("ring small", "small ring") == 95.0
-    assert fuzzy.weighted_ratio("avengers", "The Avengers") == pytest.approx(84.0)
-    assert fuzzy.ratio("", "x") == 0.0 and fuzzy.weighted_ratio("x", "") == 0.0
+    assert fuzzy.ratio("", "x") == 0.0
+    titles = ["small ring"]
+    assert fuzzy.combined_scores("ring small", fuzzy.TextBlock(titles), fuzzy.TextBlock(["ring small"])).tolist() == [95.0]
 
 
 def test_vector_kernel_agrees_with_pairwise_ratio():

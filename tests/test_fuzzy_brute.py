@@ -126,20 +126,6 @@ def test_near_duplicate_groups_are_components_of_the_pair_graph(spark):
     assert got == want
 
 
-def test_approx_neighbors_scores_are_exact_and_recall_is_high(spark):
-    from likeness.plans import index
-
-    con = duck(data_dir("sf0.01"))
-    exact = {(i, n): s for i, n, _, s in con.sql(index_sql.NEIGHBOR_ROWS).fetchall() if s > 0}
-    pairs = {(i, j): s for i, j, s, _, _ in con.sql(index_sql._PAIR_SCORES).fetchall()}
-    rows = index.approx_neighbors(spark, data_dir("sf0.01")).collect()
-    for r in rows:
-        assert r.score == pytest.approx(pairs[(r.item_id, r.neighbor_id)], rel=1e-9)
-    found = {(r.item_id, r.neighbor_id) for r in rows}
-    assert len(found & exact.keys()) >= 0.9 * len(exact)
-    assert len(found) == len(rows)
-
-
 def _recommendations(con, asked, titles):
     """(key, matched, rank, title, score) for (key, text, n) requests."""
     neighbors = con.sql(index_sql.NEIGHBOR_ROWS).fetchall()
@@ -210,14 +196,14 @@ def test_selection_cards_show_the_resolved_title(spark, brute):
             assert tuple(_norm(x) for x in r[1:]) == cards[r.title]
 
 
-def test_weighted_pairs_equal_the_unpruned_scores(spark, brute):
+def test_combined_scores_take_the_better_word_order(spark, brute):
     from likeness.functions import fuzzy
 
     _, titles, _, scores, _ = brute
     want = {}
     for q in scores:
         for t in titles:
-            w = fuzzy.weighted_ratio(q, t)
+            w = max(fuzzy.ratio(q, t), 0.95 * fuzzy.ratio(" ".join(sorted(q.split())), " ".join(sorted(t.split()))))
             if w >= 50:
                 want[(q, t)] = w
     got = {(r.query, r.title): r.score for r in search.fuzzy_weighted_scores(spark, data_dir("sf0.01")).collect()}

@@ -15,7 +15,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 NATIVE_JOBS = [
     index.join_on_title, index.catalog_profile, index.duplicate_count, index.catalog_metrics,
-    index.title_dictionary, index.vocabulary_top_terms, index.term_count_vectors, index.first_row_per_title,
+    index.title_dictionary, index.stem_corpus, index.vocabulary_top_terms, index.term_count_vectors, index.first_row_per_title,
     enrichment.first_search_hit, enrichment.top_cast, enrichment.key_crew, enrichment.money_labels,
     enrichment.text_defaults, enrichment.local_first_overlay, enrichment.stale_payload_keys,
     sessions.watchlist, sessions.save_events_flagged, sessions.current_selection,
@@ -32,8 +32,8 @@ def test_native_jobs_run_no_python(spark, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-@pytest.mark.parametrize("job", [index.top_k_neighbors, search.fuzzy_best_match, index.stem_corpus],
-                         ids=["cosine", "fuzzy", "stemmer"])
+@pytest.mark.parametrize("job", [index.top_k_neighbors, search.fuzzy_best_match],
+                         ids=["cosine", "fuzzy"])
 def test_python_jobs_use_arrow_batches_only(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in plan

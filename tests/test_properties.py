@@ -21,19 +21,6 @@ def test_ratio_is_symmetric_and_100_only_for_equal_text(a, b):
     assert (r == 100.0) == (a == b and a != "")
 
 
-@settings(max_examples=200, deadline=None)
-@given(TEXT, st.lists(TEXT, min_size=1, max_size=8))
-def test_weighted_bound_never_undercuts_the_score(query, titles):
-    titles = sorted(set(titles))
-    side = fuzzy.TitleSide(titles)
-    plain = fuzzy.ratios(query, side.block)
-    bound = fuzzy.weighted_upper_bounds(query, side, plain)
-    exact = np.array([fuzzy.weighted_ratio(query, t) for t in titles])
-    assert (bound + 1e-9 >= exact).all()
-    i, s = fuzzy.weighted_scores(query, side, best_only=True)
-    assert s[0] == exact.max() and i[0] == int(np.argmax(exact))
-
-
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3)), min_size=1, max_size=40), st.integers(1, 9))
 def test_numbering_is_dense_for_any_layout(spark, rows, parts):
