@@ -22,8 +22,8 @@ from likeness.llm.words import byte_codes, mix, slices, text_bytes, within
 
 #: Bytes of an anchor.  Shorter ones would often be equal by chance.
 ANCHOR = 32
-#: Documents whose text ranges are sent to all tasks at most; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+#: Text ranges that are sent to all tasks at most, 8 bytes each; more are joined by a shuffle.
+BROADCAST_RANGES = 4_000_000
 
 _SEGMENT = (1 << 16) - 1  # positions in a segment fit 16 bits
 _BASE = 0xD1342543DE82EF95  # odd, so it has an inverse modulo 2**64
@@ -136,7 +136,7 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
     whole = written(_later_ones(_keyed(docs).mapInArrow(cut, schema), with_edges=True), "repeated_zones")
     edges = whole.where("NOT repeated").groupBy("row_key").agg(F.collect_list(F.struct("start", "strings")).alias("ranges"))
     edges = written(edges, "zone_edges")
-    if edges.count() <= BROADCAST_ROWS:
+    if (edges.agg(F.sum(F.size("ranges"))).first()[0] or 0) <= BROADCAST_RANGES:
         edges = F.broadcast(edges)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
