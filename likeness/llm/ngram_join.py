@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,15 @@ from likeness.operators.components import connected_components
 
 #: Buckets in which n-grams are counted to tell short lists from long ones, as a power of 2.
 BUCKET_BITS = 20
-#: Bits of a set's bitmap, as a power of 2.
-BITMAP_BITS = 10
+#: Fewest and most bits of a set's bitmap; larger sets have wider ones.
+BITMAP_WIDTHS = 64, 4096
 #: Classes of a list that one task compares; a longer list is split into blocks.
 BLOCK = 4096
-#: Documents whose ids are sent to all tasks at most; more are joined by a shuffle.
+#: Rows of keys, 8 or 16 bytes each, sent to all tasks at most; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 _CHUNK = 4096
+_WORDS_AT_ONCE = 1 << 21
 _CODES = byte_codes(WHITE_SPACE, fold_case=True)
 _ID_BITS = 64 - TEXT_BITS
 
@@ -48,6 +50,25 @@ def least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def bitmap_widths(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Bits of the bitmap of sets of these sizes: a power of 2.
+
+    Bitmaps of unrelated sets differ in about half their bits.  That is at least
+    twice what linked sets may differ in, up to the greatest width.
+    """
+    wanted = 4 * (2 * sizes - 2 * least_overlap(sizes, sizes, percent))
+    return 1 << np.ceil(np.log2(np.clip(wanted, *BITMAP_WIDTHS))).astype(np.int64)
+
+
+def parity_bitmaps(text: np.ndarray, ids: np.ndarray, widths: np.ndarray) -> pa.Array:
+    """One bitmap for each text; every n-gram flips the bit that its hash names."""
+    ends = np.cumsum(widths)
+    flips = np.bincount((ends - widths)[text] + (ids & (widths[text] - 1)), minlength=ends[-1])
+    packed = np.packbits((flips & 1).astype(bool))
+    offsets = np.append(0, ends // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(widths), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+
+
 def _ngrams(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles(split_words(*text_bytes(batch.column("text")), _CODES), batch.num_rows, n)
 
@@ -108,14 +129,12 @@ def _profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
             rare = np.argsort((text << 5).astype(np.uint16) | steps.value[ids >> (_ID_BITS - BUCKET_BITS)], kind="stable")
             n_short = np.where(sizes > 0, sizes + 1 - -(-percent * sizes // 100), 0)
             short = ids[rare[np.arange(len(ids)) - begin[text] < n_short[text]]]
-            bits = np.bincount((text << BITMAP_BITS) | ids & ((1 << BITMAP_BITS) - 1), minlength=batch.num_rows << BITMAP_BITS)
-            bitmaps = np.packbits((bits & 1).astype(bool).reshape(batch.num_rows, -1), axis=1)
             yield pa.record_batch({
                 "row_key": batch.column("row_key"), "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "set_key": pa.array(mix(keys + sizes.astype(np.uint64)).view(np.int64)),
                 "short": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_short)), pa.int32()), pa.array(short, pa.int64())),
-                "bitmap": pa.array([x.tobytes() for x in bitmaps], pa.binary())})
+                "bitmap": parity_bitmaps(text, ids, bitmap_widths(sizes, percent))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
@@ -148,9 +167,8 @@ def _members(profiles: DataFrame, percent: int) -> DataFrame:
         compute, "shingle long, n_shingles int, set_key long"), "ngram_lists")
 
 
-def _cells(profiles: DataFrame, percent: int) -> DataFrame:
+def _cells(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """The members of the short lists with their bitmaps, in blocks of bounded size."""
-    members = _members(profiles, percent)
     long_lists = members.groupBy("shingle").count().where(F.col("count") > BLOCK).select(
         "shingle", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     split = members.join(long_lists, "shingle", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
@@ -162,7 +180,33 @@ def _cells(profiles: DataFrame, percent: int) -> DataFrame:
         "shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "n_shingles", "set_key", "bitmap")
 
 
-def possible_links(cell: np.ndarray, size: np.ndarray, bitmap: np.ndarray, percent: int) -> np.ndarray:
+class Bitmaps:
+    """The bitmaps of a batch of sets, one after the other in 64-bit words."""
+
+    def __init__(self, column: pa.ChunkedArray) -> None:
+        self.words = np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+        self.length = pc.binary_length(column).to_numpy().astype(np.int64) // 8
+        self.begin = np.cumsum(self.length) - self.length
+
+    def distance(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """In how many bits the bitmaps i and j differ, the wider one folded to the narrower."""
+        swap = self.length[i] > self.length[j]
+        i, j = np.where(swap, j, i), np.where(swap, i, j)
+        differ = np.zeros(len(i), np.int64)
+        shape = self.length[i] << 8 | self.length[j]
+        for both in np.flatnonzero(np.bincount(shape)):
+            narrow, wide = both >> 8, both & 255  # at most 64 words each
+            pairs = np.flatnonzero(shape == both)
+            for part in np.array_split(pairs, 1 + len(pairs) * wide // _WORDS_AT_ONCE):
+                a = self.words[self.begin[i[part], None] + np.arange(narrow)]
+                b = self.words[self.begin[j[part], None] + np.arange(wide)]
+                if wide > narrow:
+                    b = np.bitwise_xor.reduce(b.reshape(len(part), -1, narrow), axis=1)
+                differ[part] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        return differ
+
+
+def possible_links(cell: np.ndarray, size: np.ndarray, bitmaps: Bitmaps, percent: int) -> np.ndarray:
     """(i, j, slack) of members of one cell that may reach the threshold.
 
     Rows are sorted by cell, then size.  Each n-gram on one side only flips one bit
@@ -177,7 +221,7 @@ def possible_links(cell: np.ndarray, size: np.ndarray, bitmap: np.ndarray, perce
         near = (cell[i] == cell[j]) & (100 * size[i] >= percent * size[j])
         i, j = i[near], j[near]
         allowed = size[i] + size[j] - 2 * least_overlap(size[i], size[j], percent)
-        slack = allowed - np.bitwise_count(bitmap[i] ^ bitmap[j]).sum(axis=1, dtype=np.int64)
+        slack = allowed - bitmaps.distance(i, j)
         keep = slack >= 0
         found.append(np.stack([i[keep], j[keep], slack[keep]], axis=1))
         step += 1
@@ -222,8 +266,7 @@ def _candidates(cells: DataFrame, percent: int) -> DataFrame:
         cell = np.stack([rows.column(k).to_numpy() for k in keys], axis=1).astype(np.int64)
         number = np.append(0, np.cumsum((cell[1:] != cell[:-1]).any(axis=1)))
         key, size = rows.column("set_key").to_numpy(), rows.column("n_shingles").to_numpy().astype(np.int64)
-        bitmap = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(key), -1)
-        pairs = possible_links(number, size, bitmap, percent)
+        pairs = possible_links(number, size, Bitmaps(rows.column("bitmap")), percent)
         if grouped:
             component = rows.column("component").to_numpy()
             pairs = pairs[component[pairs[:, 0]] != component[pairs[:, 1]]]
@@ -255,8 +298,19 @@ def _candidates(cells: DataFrame, percent: int) -> DataFrame:
     return cells.repartition(*keys).sortWithinPartitions(*order).mapInArrow(compute, "shingle long, low int, high int, a long, b long")
 
 
+def _pack(ids: np.ndarray) -> bytes:
+    """Sorted hashes of 54 bits, cut to their first 48."""
+    return (ids >> (_ID_BITS - 48)).astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(data: pa.Buffer) -> np.ndarray:
+    short = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (0, 2))).view("<i8").ravel()
+
+
 def _look_up(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """(a, b, linked): whether the classes of each pair really reach the threshold."""
+    pairs = pairs.select("a", "b").distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     one_each = written(profiles.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("row_key").alias("row_key")), "ngram_classes")
     rows = one_each.select("row_key")
@@ -268,7 +322,7 @@ def _look_up(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, n: int, per
             text, ids = _ngrams(batch, n)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             yield pa.record_batch({"row_key": batch.column("row_key"), "ids": pa.array(
-                [ids[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
+                [_pack(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(rows, "row_key", "left_semi")
     found = written(keyed.mapInArrow(sets, "row_key long, ids binary").dropDuplicates(["row_key"]).join(one_each, "row_key").select("set_key", "ids"), "ngram_sets")
@@ -277,14 +331,18 @@ def _look_up(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, n: int, per
         for batch in batches:
             linked = []
             for x, y in zip(batch.column("ids_a"), batch.column("ids_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                x, y = _unpack(x.as_buffer()), _unpack(y.as_buffer())
                 at = np.searchsorted(y, x)
                 common = np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x)
                 linked.append(bool(100 * common >= percent * (len(x) + len(y) - common)))
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "linked": linked})
 
-    both = (pairs.select("a", "b").distinct().join(found.withColumnsRenamed({"set_key": "a", "ids": "ids_a"}), "a")
-            .join(found.withColumnsRenamed({"set_key": "b", "ids": "ids_b"}), "b"))
+    # Each pair's first set travels to its second one; the pairs themselves go to
+    # the stored sets as long as they are few.
+    few = F.broadcast if pairs.count() <= BROADCAST_ROWS else (lambda df: df)
+    first = found.withColumnsRenamed({"set_key": "a", "ids": "ids_a"}).join(few(pairs), "a")
+    second = found.join(few(pairs.select(F.col("b").alias("set_key")).distinct()), "set_key", "left_semi")
+    both = first.join(second.withColumnsRenamed({"set_key": "b", "ids": "ids_b"}), "b")
     return written(both.mapInArrow(probe, "a long, b long, linked boolean"), "ngram_links")
 
 
@@ -300,8 +358,8 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     profiles = _profiles(docs, n, percent)
-    cells = _cells(profiles.where("n_shingles > 0"), percent)
-    forest = written(_candidates(cells, percent), "ngram_candidates")
+    members = _members(profiles.where("n_shingles > 0"), percent)
+    forest = written(_candidates(_cells(members, profiles), percent), "ngram_candidates")
     looked_up = _look_up(docs, profiles, forest, n, percent)
     links = looked_up.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     components = connected_components(links)
@@ -309,6 +367,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     if not missed.isEmpty():
         # A pair of the forest was no link, so its cell may hold another way across.
         gaps = forest.join(missed, ["a", "b"], "left_semi").select("shingle", "low", "high").distinct()
+        cells = _cells(members.join(gaps.select("shingle").distinct(), "shingle", "left_semi"), profiles)
         apart = cells.join(gaps, ["shingle", "low", "high"], "left_semi").join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
         more = _candidates(apart.withColumn("component", F.coalesce("component", "set_key")), percent)
         more = written(more.select("a", "b").distinct().join(missed, ["a", "b"], "left_anti"), "ngram_candidates")

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,20 @@ def test_long_lists_are_compared_in_blocks(docs, rows, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == group
 
 
+def test_bitmaps_of_different_widths_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**54, 700)
+    sets = [np.unique(x) for x in (base, base[:600], base[:20], rng.integers(0, 2**54, 640), base[:0])]
+    sizes = np.array([len(x) for x in sets])
+    widths = ngram_join.bitmap_widths(sizes, 90)
+    assert len(set(widths)) > 1
+    column = ngram_join.parity_bitmaps(np.repeat(np.arange(5), sizes), np.concatenate(sets), widths)
+    i, j = np.triu_indices(5, 1)
+    got = ngram_join.Bitmaps(pa.chunked_array([column])).distance(i, j)
+    true = [len(np.setxor1d(sets[a], sets[b])) for a, b in zip(i, j)]
+    assert (got <= true).all() and got[0] > 50
+
+
 def test_spanning_forest_joins_what_all_pairs_join():
     rng = np.random.default_rng(1)
     for _ in range(50):
