@@ -33,7 +33,7 @@ from likeness.operators.components import connected_components
 #: Buckets in which n-grams are counted to tell short lists from long ones, as a power of 2.
 BUCKET_BITS = 20
 #: Fewest and most bits of a set's bitmap; larger sets have wider ones.
-BITMAP_WIDTHS = 64, 4096
+BITMAP_WIDTHS = 1024, 4096
 #: Classes of a list that one task compares; a longer list is split into blocks.
 BLOCK = 4096
 #: Rows of keys, 8 or 16 bytes each, sent to all tasks at most; more are joined by a shuffle.

@@ -80,8 +80,8 @@ def test_long_lists_are_compared_in_blocks(docs, rows, monkeypatch):
 
 def test_bitmaps_of_different_widths_never_overstate_the_difference():
     rng = np.random.default_rng(5)
-    base = rng.integers(0, 2**54, 700)
-    sets = [np.unique(x) for x in (base, base[:600], base[:20], rng.integers(0, 2**54, 640), base[:0])]
+    base = rng.integers(0, 2**54, 4000)
+    sets = [np.unique(x) for x in (base, base[:3600], base[:20], rng.integers(0, 2**54, 3700), base[:0])]
     sizes = np.array([len(x) for x in sets])
     widths = ngram_join.bitmap_widths(sizes, 90)
     assert len(set(widths)) > 1
