@@ -95,3 +95,12 @@ def pair_candidates(pdf: pd.DataFrame, k: int, mode: str, threshold: float) -> p
     return pd.DataFrame(
         {"item_id": np.minimum(a, b), "other_id": np.maximum(a, b), "score": scores[r, c]}
     )
+
+
+def seed_candidates(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Best ``k`` other items of one block for each seed (``is_seed``) sent to it."""
+    pdf = pdf.sort_values("item_id")
+    seeds, items = pdf[pdf["is_seed"]], pdf[~pdf["is_seed"]]
+    found = top_k_rows(block_scores(seeds, items), seeds["item_id"].to_numpy(np.int64),
+                       items["item_id"].to_numpy(np.int64), k, exclude_self=True)
+    return pd.DataFrame(dict(zip(("item_id", "neighbor_id", "score"), found)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from likeness.functions import json_lists, text
 from likeness.operators.numbering import number_rows
+from likeness.workspace import cut_lineage
 
 # The fourteen catalogue columns, in catalogue order.
 CATALOG_COLUMNS = (
@@ -87,9 +88,19 @@ def drop_null_titles(df: DataFrame, column: str = "title") -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def assign_item_ids(joined: DataFrame, order=("id", "movie_id")) -> DataFrame:
-    """Number joined rows from 0 in ``order`` (ties are identical copies)."""
-    return number_rows(joined, list(order), name="item_id", start=0)
+def assign_item_ids(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """(item_id, id, movie_id, title): the title join's rows, numbered from 0.
+
+    The order is (id, movie_id, title); rows tied in all three are copies.  Only
+    these columns are joined, once, and stored: numbering reads them several times.
+    """
+    keys = cut_lineage(join_on_title(movies, credits).select("id", "movie_id", "title"))
+    return number_rows(keys, ["id", "movie_id", "title"], name="item_id", start=0).select("item_id", "id", "movie_id", "title")
+
+
+def catalog_titles(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """The distinct titles of the catalogue: those that both tables hold."""
+    return movies.select("title").distinct().join(credits.select("title"), "title", "left_semi")
 
 
 def parse_catalog(filled: DataFrame, cast_limit: int | None = None) -> DataFrame:
@@ -115,10 +126,24 @@ def parse_catalog(filled: DataFrame, cast_limit: int | None = None) -> DataFrame
 def build_catalog(movies: DataFrame, credits: DataFrame, cast_limit: int | None = None) -> DataFrame:
     """Raw items and credits to the catalogue: item_id, the fourteen
     columns with lists parsed and nulls filled, and the unstemmed tag."""
-    joined = join_on_title(movies, credits)
-    numbered = assign_item_ids(joined)
-    filled = fill_remaining_nulls(fill_text_nulls(numbered.select("item_id", *CATALOG_COLUMNS)))
-    return parse_catalog(filled, cast_limit)
+    items = assign_item_ids(movies, credits).withColumnsRenamed({"id": "_id", "movie_id": "_movie_id", "title": "_title"})
+    # Copies are in the numbered rows already, so one of each raw row is joined.
+    m, c = movies.dropDuplicates(["title", "id"]), credits.dropDuplicates(["title", "movie_id"]).withColumnRenamed("title", "_t")
+    wide = items.join(m, (F.col("_title") == m["title"]) & F.col("_id").eqNullSafe(m["id"]))
+    wide = wide.join(c, (F.col("_title") == F.col("_t")) & F.col("_movie_id").eqNullSafe(c["movie_id"]))
+    return parse_catalog(_fill(wide.select("item_id", *CATALOG_COLUMNS)), cast_limit)
+
+
+def catalog_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """The catalogue without ids, for jobs that need a few of its columns.
+
+    Nothing is stored, so only the columns that the job uses are read.
+    """
+    return parse_catalog(_fill(project_columns(join_on_title(movies, credits))))
+
+
+def _fill(rows: DataFrame) -> DataFrame:
+    return fill_remaining_nulls(fill_text_nulls(rows))
 
 
 def first_row_per_title(catalog: DataFrame) -> DataFrame:

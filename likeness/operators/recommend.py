@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from likeness.operators import catalog as cat
 from likeness.operators import fuzzy_join
+from likeness.workspace import cut_lineage
 
 DEFAULT_N = 5
 MAX_N = 15
@@ -17,31 +18,28 @@ def clamp_n(n) -> F.Column:
     return F.least(F.greatest(F.coalesce(n, F.lit(DEFAULT_N)), F.lit(1)), F.lit(MAX_N))
 
 
-def answer(matches: DataFrame, catalog: DataFrame, neighbors: DataFrame, key: str = "query_id") -> DataFrame:
-    """Neighbours of each match's seed item, up to the match's ``n``.
+def with_seeds(matches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Append ``item_id``, the smallest id that carries ``matched_title``, and store the rows.
 
-    ``matches`` holds ``key``, ``matched_title`` and ``n``.  The seed is the
-    smallest item_id carrying the matched title.
+    They are few, and both the search for neighbours and the answer read them.
     """
-    seeds = cat.first_row_per_title(catalog).select(
-        F.col("title").alias("matched_title"), F.col("item_id").alias("seed")
-    )
-    titles = catalog.select(F.col("item_id").alias("neighbor_id"), "title")
-    m = matches.join(seeds, "matched_title").withColumn("n", clamp_n(F.col("n")))
-    rows = m.join(neighbors.withColumnRenamed("item_id", "seed"), "seed").where(F.col("rank") <= F.col("n"))
-    return rows.join(titles, "neighbor_id").select(key, "matched_title", "rank", "title", "score")
+    seeds = cat.first_row_per_title(catalog).withColumnRenamed("title", "matched_title")
+    return cut_lineage(matches.join(seeds, "matched_title"))
 
 
-def recommend(queries: DataFrame, catalog: DataFrame, neighbors: DataFrame,
-              cutoff: float = 60.0, scorer: str = "ratio") -> DataFrame:
-    """(query_id, matched_title, rank, title, score) per query and rank 1..n.
+def match_seeds(queries: DataFrame, catalog: DataFrame, cutoff: float = 60.0, scorer: str = "ratio") -> DataFrame:
+    """(query_id, matched_title, n, item_id): the item that each query starts from.
 
     Queries whose best title scores below ``cutoff`` (or with null text)
     give no rows; each query row is answered on its own.
     """
-    titles = catalog.select("title")
-    matched = fuzzy_join.best_match(queries, titles, cutoff, scorer)
-    m = matched.join(queries.select("query_id", "n"), "query_id").select(
-        "query_id", F.col("title").alias("matched_title"), "n"
-    )
-    return answer(m, catalog, neighbors)
+    matched = fuzzy_join.best_match(queries, catalog.select("title"), cutoff, scorer)
+    return with_seeds(matched.join(queries.select("query_id", "n"), "query_id").select(
+        "query_id", F.col("title").alias("matched_title"), "n"), catalog)
+
+
+def answer(seeds: DataFrame, catalog: DataFrame, neighbors: DataFrame, key: str = "query_id") -> DataFrame:
+    """(key, matched_title, rank, title, score) for ranks 1 to each seed row's ``n``."""
+    titles = catalog.select(F.col("item_id").alias("neighbor_id"), "title")
+    rows = seeds.join(neighbors, "item_id").where(F.col("rank") <= clamp_n(F.col("n")))
+    return rows.join(titles, "neighbor_id").select(key, "matched_title", "rank", "title", "score")

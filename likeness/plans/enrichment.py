@@ -146,7 +146,9 @@ def _enriched(spark: SparkSession, data_dir: str):
 
 def enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card title with its first search hit and that hit's latest details."""
-    return _enriched(spark, data_dir)[-1]
+    searches = read_table(spark, data_dir, "search_payloads")
+    titles = enrich.card_titles(index.titles(spark, data_dir), searches)
+    return enrich.enrichment_join(titles, payloads.latest_per_key(searches, "title"), _latest(spark, data_dir, "detail_payloads", "id"))
 
 
 def local_first_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +177,8 @@ def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue titles without a search response in the last hour."""
-    catalog = index.catalog(spark, data_dir)
     fetches = read_table(spark, data_dir, "search_payloads")
-    return enrich.stale_keys(catalog.select("title"), "title", fetches)
+    return enrich.stale_keys(index.titles(spark, data_dir), "title", fetches)
 
 
 def stale_detail_ids(spark: SparkSession, data_dir: str) -> DataFrame:

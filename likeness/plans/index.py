@@ -23,7 +23,7 @@ NEIGHBORS_PER_ITEM = 15  # covers the largest request the page makes
 
 def raw_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw movies joined to credits on the exact title."""
-    return cat.join_on_title(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"))
+    return cat.join_on_title(*_raw(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str, cast_limit: int | None = None) -> DataFrame:
@@ -37,9 +37,21 @@ def catalog(spark: SparkSession, data_dir: str, cast_limit: int | None = None) -
 
 
 def _built_catalog(spark: SparkSession, data_dir: str, cast_limit: int | None = None) -> DataFrame:
-    return cat.build_catalog(
-        read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"), cast_limit
-    )
+    return cat.build_catalog(*_raw(spark, data_dir), cast_limit)
+
+
+def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits")
+
+
+def titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct titles of the catalogue, without building it."""
+    return cat.catalog_titles(*_raw(spark, data_dir))
+
+
+def _item_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item_id, movie_id, title) of the catalogue, without its other columns."""
+    return cat.fill_remaining_nulls(cat.assign_item_ids(*_raw(spark, data_dir)).select("item_id", "movie_id", "title"))
 
 
 def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +88,7 @@ def fill_remaining_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense item ids in (id, movie_id) order for the joined rows."""
-    return cat.assign_item_ids(raw_join(spark, data_dir)).select("item_id", "id", "movie_id", "title")
+    return cat.assign_item_ids(*_raw(spark, data_dir))
 
 
 def drop_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +98,23 @@ def drop_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_row_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest item id per catalogue title."""
-    return cat.first_row_per_title(catalog(spark, data_dir)).select("title", "item_id")
+    return cat.first_row_per_title(_item_titles(spark, data_dir)).select("title", "item_id")
 
 
 def title_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct catalogue titles with their code-point order position."""
-    return cat.title_dictionary(catalog(spark, data_dir))
+    return cat.title_dictionary(titles(spark, data_dir))
 
 
 def filter_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows whose title equals a typed query exactly."""
     queries = read_table(spark, data_dir, "title_queries")
-    return cat.filter_by_title(catalog(spark, data_dir), queries).select("item_id", "movie_id", "title")
+    return cat.filter_by_title(_item_titles(spark, data_dir), queries).select("item_id", "movie_id", "title")
 
 
 def vocabulary_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most frequent unstemmed terms with alphabetical ids."""
-    vocab, _ = vectors.vectorize(catalog(spark, data_dir))
-    return vocab
+    return vectors.fit_vocabulary(vectors.term_counts(vectors.item_terms(catalog(spark, data_dir))))
 
 
 def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +182,13 @@ def stemmed_neighbors(cat_df: DataFrame, k: int = NEIGHBORS_PER_ITEM):
 
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw tables to the stored catalogue and its stemmed 15-neighbour index.
+    """Raw tables to the stored catalogue and its stemmed 15-neighbour index."""
+    return write_index(spark, data_dir, run_dir(spark, "index"))
 
-    Writes the catalogue, the vocabulary and the neighbour table under one
-    run folder and returns the neighbour table as read back.
-    """
-    root = run_dir(spark, "index")
+
+def write_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write catalogue, vocabulary and stemmed neighbours under the new folder
+    ``root``; return the neighbour table as read back."""
     storage.write_catalog(_built_catalog(spark, data_dir), f"{root}/catalog")
     stored = storage.read_catalog(spark, f"{root}/catalog")
     vocab, _, nbrs = stemmed_neighbors(stored)
@@ -263,12 +275,12 @@ def catalog_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows and distinct genre names, in one pass."""
     from likeness.operators import profile
 
-    return profile.catalog_metrics(catalog(spark, data_dir))
+    return profile.catalog_metrics(cat.catalog_rows(*_raw(spark, data_dir)))
 
 
 def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of catalogue rows."""
-    return catalog_metrics(spark, data_dir).select("items")
+    return raw_join(spark, data_dir).agg(F.count(F.lit(1)).alias("items"))
 
 
 def distinct_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:

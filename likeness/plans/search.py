@@ -6,53 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from likeness.operators import fuzzy_join, recommend as rec, similarity, vectors
 from likeness.plans import index
+from likeness.sources import storage
 from likeness.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir)
+    return read_table(spark, data_dir, "title_queries"), index.titles(spark, data_dir)
 
 
 def fuzzy_score_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (query text, title) pair with plain ratio of at least 50."""
-    queries, catalog = _inputs(spark, data_dir)
-    return fuzzy_join.score_pairs(queries, catalog.select("title"), 50.0, "ratio")
+    queries, titles = _inputs(spark, data_dir)
+    return fuzzy_join.score_pairs(queries, titles, 50.0, "ratio")
 
 
 def fuzzy_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (query text, title) pair with combined score of at least 50."""
-    queries, catalog = _inputs(spark, data_dir)
-    return fuzzy_join.score_pairs(queries, catalog.select("title"), 50.0, "combined")
+    queries, titles = _inputs(spark, data_dir)
+    return fuzzy_join.score_pairs(queries, titles, 50.0, "combined")
 
 
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's best title by plain ratio, kept at 60 or more."""
-    queries, catalog = _inputs(spark, data_dir)
-    return fuzzy_join.best_match(queries, catalog.select("title"), 60.0, "ratio")
+    queries, titles = _inputs(spark, data_dir)
+    return fuzzy_join.best_match(queries, titles, 60.0, "ratio")
 
 
 def resolve_search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query resolved to its best title at ratio 50, else its own text."""
-    queries, catalog = _inputs(spark, data_dir)
-    return fuzzy_join.resolve_text(queries, catalog.select("title"), 50.0, "ratio")
+    queries, titles = _inputs(spark, data_dir)
+    return fuzzy_join.resolve_text(queries, titles, 50.0, "ratio")
 
 
 def fuzzy_match_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best titles among n-gram candidates only, for very large title sets."""
-    queries, catalog = _inputs(spark, data_dir)
-    return fuzzy_join.blocked_best_match(queries, catalog.select("title"), 60.0)
+    queries, titles = _inputs(spark, data_dir)
+    return fuzzy_join.blocked_best_match(queries, titles, 60.0)
 
 
 def recommend_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain-ratio resolution at 60 against the unstemmed 15-neighbour index."""
-    queries, catalog = _inputs(spark, data_dir)
+    """Plain-ratio resolution at 60, answered by cosine of the unstemmed tags."""
+    queries, catalog = read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir)
+    seeds = rec.match_seeds(queries, catalog, 60.0, "ratio")
     _, vecs = vectors.vectorize(catalog)
-    neighbors = similarity.top_k_neighbors(vecs, index.NEIGHBORS_PER_ITEM)
-    return rec.recommend(queries, catalog, neighbors, 60.0, "ratio")
+    return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.MAX_N))
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combined-score resolution at 60 against the stemmed 15-neighbour index."""
-    queries, catalog = _inputs(spark, data_dir)
-    _, _, neighbors = index.stemmed_neighbors(catalog)
-    return rec.recommend(queries, catalog, neighbors, 60.0, "combined")
+    """Combined-score resolution at 60, answered by cosine of the stemmed tags."""
+    queries, catalog = read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir)
+    seeds = rec.match_seeds(queries, catalog, 60.0, "combined")
+    _, vecs = vectors.vectorize_stemmed(catalog)
+    return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.MAX_N))
+
+
+def recommend_from_index(queries: DataFrame, index_dir: str, scorer: str = "combined") -> DataFrame:
+    """Answer ``queries`` (query_id, query, n) from an index that ``index.write_index`` stored."""
+    spark = queries.sparkSession
+    catalog = storage.read_catalog(spark, f"{index_dir}/catalog")
+    seeds = rec.match_seeds(queries, catalog, 60.0, scorer)
+    return rec.answer(seeds, catalog, storage.neighbors_of(spark, f"{index_dir}/neighbors", seeds))

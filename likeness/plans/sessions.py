@@ -62,12 +62,12 @@ def session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     selection = sessions.current_selection(_events(spark, data_dir)).where(F.col("selected").isNotNull())
     catalog = index.catalog(spark, data_dir)
     _, vecs = vectors.vectorize(catalog)
-    neighbors = similarity.top_k_neighbors(vecs, index.NEIGHBORS_PER_ITEM)
     asked = selection.select(F.col("user_id").alias("query_id"), F.col("selected").alias("query"))
     matched = fuzzy_join.best_match(asked, catalog.select("title"), 60.0, "ratio")
     m = matched.select(F.col("query_id").alias("user_id"), F.col("title").alias("matched_title"),
                        F.lit(rec.DEFAULT_N).alias("n"))
-    return rec.answer(m, catalog, neighbors, key="user_id")
+    seeds = rec.with_seeds(m, catalog)
+    return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.DEFAULT_N), key="user_id")
 
 
 def selection_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,44 +10,45 @@ read that afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMON = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
-}
 
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
-def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write ``df`` as headed, quoted CSV files under ``path``."""
-    out = df.repartition(files) if files else df
-    (
-        out.write.mode("errorifexists")
-        .options(**_COMMON)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+
+def _field(name: str) -> Column:
+    text = F.col(name).cast("string")
+    special = text.rlike(r'[,"\r\n]') | text.rlike(r"(?U)^\s|\s\z") | (text == "")
+    return F.when(text.isNull(), "").when(special, _quoted(text)).otherwise(text)
 
 
-# The reader turns a field equal to nullValue into null *after* unquoting,
-# so a quoted empty field would become null too if nullValue were ''.  An
-# unquoted empty field is null anyway, so nullValue is set to a token that
-# no text holds on its own.
-_NO_NULL_TOKEN = "\u0000"
+def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
+    """Write ``df`` as headed, quoted CSV files under ``path``.
+
+    Spark's own CSV writer leaves fields with outer white space unquoted, so the
+    lines are built here.
+    """
+    out = df.repartition(files) if files else df
+    header = ",".join(out.columns) + "\n"
+    # The low 33 bits count the rows of a partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = F.concat_ws(",", *[_field(n) for n in out.columns])
+    out.select(F.concat(F.when(first, F.lit(header)).otherwise(""), line).alias("value")).write.mode(
+        "errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written as above, with ``schema``, losing nothing."""
     return (
-        spark.read.options(**_COMMON)
-        .option("nullValue", _NO_NULL_TOKEN)
+        spark.read.options(header="true", sep=",", quote='"', escape='"', encoding="UTF-8")
+        # A quoted field equal to nullValue would become null as well, so this is
+        # a random text; unquoted empty fields are null anyway.
+        .option("nullValue", uuid.uuid4().hex)
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

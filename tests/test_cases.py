@@ -349,11 +349,22 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
 
     rows = [(1, "Q, \"quoted\"", '[{"name": "A, B"}]', "line\nbreak\tand tab", "", " lead", 1.5, None, 7.25, 3, None, 0),
             (1, "Q, \"quoted\"", '[{"name": "A, B"}]', "line\nbreak\tand tab", "", " lead", 1.5, None, 7.25, 3, None, 0),
-            (2, None, None, None, None, "tail ", None, "", None, None, -5, 9)]
+            (2, None, None, None, None, "tail ", None, "", None, None, -5, 9),
+            (3, "\x00", "\r", "a\rb", '"', "\t", 1e300, ",", -0.1, None, 1, 2)]
     df = spark.createDataFrame(rows, MOVIES)
     csv.write_csv(df, str(tmp_path / "m"))
     back = csv.read_csv(spark, str(tmp_path / "m"), MOVIES)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    assert '," lead",' in "".join(r.value for r in spark.read.text(str(tmp_path / "m"), wholetext=True).collect())
+
+
+def test_neighbors_of_some_items_equal_their_rows_in_the_full_index(spark):
+    rows = [(i, sorted({i % 7, 7 + i % 5}), [1 + i % 3, 2]) for i in range(60)] + [(60, [], [])]
+    vecs = spark.createDataFrame(rows, "item_id long, term_ids array<int>, counts array<long>")
+    seeds = spark.createDataFrame([(3,), (3,), (41,), (60,)], "item_id long")
+    some = similarity.neighbors_of(vecs, seeds, k=4, block_size=2).collect()
+    full = similarity.top_k_neighbors(vecs, k=4).where("item_id in (3, 41, 60)").collect()
+    assert sorted(some) == sorted(full)
 
 
 def test_neighbor_files_cover_disjoint_item_ranges(spark, tmp_path):

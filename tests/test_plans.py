@@ -49,3 +49,17 @@ def test_label_scan_reads_only_needed_columns(spark):
 def test_join_pushes_null_title_filters_to_the_scan(spark):
     plan = plan_of(index.join_on_title(spark, data_dir("sf0.01")))
     assert plan.count("PushedFilters: [IsNotNull(title)]") == 2
+
+
+def test_answers_from_a_stored_index_equal_those_without_one(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    index.write_index(spark, folder, str(tmp_path / "index"))
+    queries = spark.read.parquet(f"{folder}/title_queries.parquet")
+    stored = search.recommend_from_index(queries, str(tmp_path / "index")).collect()
+    assert stored and sorted(stored) == sorted(search.recommend(spark, folder).collect())
+
+
+def test_catalogue_figures_read_only_titles_and_genres(spark):
+    for job, wanted in ((index.catalog_size, {"title"}), (index.catalog_metrics, {"title", "genres"})):
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(job(spark, data_dir("sf0.01"))))
+        assert schemas and set(re.findall(r"(\w+):", ",".join(schemas))) == wanted
