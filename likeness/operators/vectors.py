@@ -91,7 +91,8 @@ def stemmed_term_counts(catalog: DataFrame, tag: str = "tag", stop_words=None) -
         .agg(F.count(F.lit(1)).alias("n"))
     )
     stems = (
-        stemming.with_stems(tokens.select("token").distinct(), "token")
+        # Stored, or the optimizer copies the long stem expression into every use of it.
+        cut_lineage(stemming.with_stems(tokens.select("token").distinct(), "token"))
         .select("token", text.tokenize_terms(F.col("stem"), stop_words).alias("terms"))
         .where(F.size("terms") > 0)
     )
