@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -30,11 +31,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ANY_HEX = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
-#: Base64 on one line, or in lines as key files have it.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{44,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64_CHARACTER = "[A-Za-z0-9+/_-]"
+#: A line break, real or written as backslash and n, with the white space around it.
+_BREAK = re.compile(r"[ \t]*+(?:(?:\\*\r?\n|\\+[nr])(?:[ \t]|\\+t)*+)++")
+#: Base64 on one line or on several; the letter of an escape before it is not part of it.
+_BASE64 = re.compile(rf"(?:(?<!\\)|(?![nrt])){_BASE64_CHARACTER}{{44,}}(?:{_BREAK.pattern}{_BASE64_CHARACTER}+)*={{0,2}}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
-_OTHER = np.array([not re.match("[A-Za-z0-9+/_-]", chr(b), re.A) for b in range(256)])
+_OTHER = np.array([not re.match(_BASE64_CHARACTER, chr(b), re.A) for b in range(256)])
+_OPENSSH = b"openssh-key-v1\0"
 
 
 def _decode(text: str) -> bytes | None:
@@ -64,15 +69,20 @@ def _children(data: bytes, begin: int, end: int) -> list[tuple[int, int, int]] |
     return found
 
 
+def _after_fields(data: bytes, at: int, fields: int) -> int | None:
+    """Where so many fields end, each after its length in four bytes; None if a length is missing."""
+    for _ in range(fields):
+        if at + 4 > len(data):
+            return None
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in DER or in OpenSSH's format."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at, fields = len(magic), 0  # cipher, key derivation and its options, each after its length
-        while fields < 3 and at + 4 <= len(data):
-            at += 4 + int.from_bytes(data[at : at + 4], "big")
-            fields += 1
-        return fields == 3 and at < len(data)
+    if data.startswith(_OPENSSH):
+        at = _after_fields(data, len(_OPENSSH), 3)  # cipher, key derivation and its options
+        return at is not None and at < len(data)
     if data[:1] != b"\x30":
         return False
     outer = _children(data, 0, len(data))
@@ -88,6 +98,19 @@ def is_private_key(data: bytes) -> bool:
     return tags[:2] == [0x30, 0x04] or tags[0] == 0x04 or (len(tags) >= 5 and set(tags) <= {0x02, 0x30})
 
 
+def _key_size(data: bytes) -> int | None:
+    """How many bytes the key at the beginning of the data takes by its own lengths, if they can be read."""
+    if data[:1] == b"\x30" and len(data) > 5:
+        width = data[1] & 0x7F if data[1] >= 0x80 else 0
+        return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1]) if width <= 4 else None
+    at = _after_fields(data, len(_OPENSSH), 3) if data.startswith(_OPENSSH) else None
+    if at is None or at + 4 > len(data):
+        return None
+    at = _after_fields(data, at + 4, int.from_bytes(data[at : at + 4], "big") + 1)  # public keys, then the private part
+    cipher = data[len(_OPENSSH) + 4 :][:40]
+    return at and at + 16 * cipher.startswith((b"aes128-gcm@", b"aes256-gcm@", b"chacha20-poly1305@"))  # a seal follows
+
+
 def is_signed_token(text: str) -> bool:
     """Whether header and claims are JSON objects and the header names an algorithm."""
     parts = []
@@ -117,14 +140,42 @@ def find_spans(text: str, long_runs: bool = True) -> list[tuple[str, int, int]]:
     return sorted(set(found), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
+def _keys_in_lines(text: str, begin: int, end: int) -> list[tuple[int, int]]:
+    """(start, end) of the private keys in lines of base64.
+
+    A key begins with a line and ends where its own lengths say, if a line ends
+    there too: other lines, of prose or of the next key, may stand around it.
+    """
+    breaks = [m.span() for m in _BREAK.finditer(text, begin, end)]
+    starts, ends = [begin, *(b for _, b in breaks)], [*(a for a, _ in breaks), end]
+    lines = [text[a:b].rstrip("=") for a, b in zip(starts, ends)]
+    joined = "".join(lines)
+    place = [0, *itertools.accumulate(map(len, lines))]
+    line_at = {at: i for i, at in enumerate(place)}
+    found, i = [], 0
+    while i < len(lines):
+        first, at, last = i, place[i], None
+        i += 1
+        if lines[first].startswith("M"):  # so begins every key in DER
+            size = _key_size(_decode(joined[at : at + 8]) or b"")
+        elif lines[first].startswith("b3BlbnNzaC1rZXktdj"):
+            size = _key_size(_decode(joined[at : at + (len(joined) - at) // 4 * 4]) or b"")
+            # One that was cut off reaches to the footer, or as far as the lines do.
+            last = next((k for k in range(i, len(lines)) if lines[k].startswith("-")), len(lines))
+        else:
+            continue
+        last = line_at.get(at + (4 * size + 2) // 3, last) if size else last
+        if last and is_private_key(_decode(joined[at : place[last]]) or b""):
+            found.append((starts[first], ends[last - 1]))
+            i = last
+    return found
+
+
 def _encoded_spans(text: str) -> list[tuple[str, int, int]]:
     """Long hex strings, and private keys encoded in hex or base64."""
     found = [("hex", *m.span()) for m in _HEX.finditer(text)]
     for m in _BASE64.finditer(text):
-        for encoded in dict.fromkeys((m[0], m[0].splitlines()[0])):  # the next line may be prose
-            if is_private_key(_decode(encoded) or b""):
-                found.append(("private_key", m.start(), m.start() + len(encoded)))
-                break
+        found += [("private_key", *span) for span in _keys_in_lines(text, *m.span())]
     for m in _ANY_HEX.finditer(text):
         if is_private_key(bytes.fromhex(m[0])):
             found.append(("private_key", *m.span()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import itertools
 import os
 import random
@@ -214,7 +215,6 @@ def test_shards_are_even_and_slots_move_only_when_needed(spark, docs):
 def test_secrets_are_confirmed_by_structure():
     # All keys and tokens here are made up for the test.
     key = bytes([0x30, 0x3C, 2, 1, 0, 0x30, 5, 6, 3, 1, 2, 3, 4, 0x30]) + b"k" * 0x30
-    import base64
     text = "key " + base64.b64encode(key).decode() + " end " + base64.b64encode(key[:-1] + b"kk").decode()
     assert [s[0] for s in secrets.find_spans(text)] == ["private_key"]
     signed = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg":"HS256"}', b'{"sub":"x"}', b"signature"))
@@ -224,6 +224,36 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.find_spans("\U0001f600API_KEY='abcd.efgh' " + "0f" * 16) == [("assign", 1, 19), ("hex", 21, 53)]
 
 
+def test_private_keys_are_found_in_lines_of_any_form():
+    # All keys here are made up for the test.
+    def lines(data):
+        encoded = base64.b64encode(data).decode()
+        return [encoded[k:k + 64] for k in range(0, len(encoded), 64)]
+
+    def field(data):
+        return len(data).to_bytes(4, "big") + data
+
+    inner = bytes([2, 1, 0, 0x30, 5, 6, 3, 1, 2, 3, 4, 0x81, 0x86]) + b"k" * 0x86
+    der = bytes([0x30, 0x81, len(inner)]) + inner
+    openssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4, "big") + field(b"p" * 51) + field(b"s" * 121)
+    assert len(der) % 3 == len(openssh) % 3 == 0  # no padding marks the end
+    forms = [
+        ("-----BEGIN PRIVATE KEY-----\n", "\n", "\n-----END PRIVATE KEY-----"),
+        (r'{"key": "-----BEGIN PRIVATE KEY-----\n', r"\n", r'\n-----END PRIVATE KEY-----\n"}'),
+        (r'"{\"key\": \"\\r\\n', r"\\r\\n", r'\\n\"}"'),
+        ("key: |\n    ", "\n    ", "\nnext: value"),
+        ("", "\r\n\t", "\nprose goes on here"),
+        ("0123456789" * 6 + "\n", "\n", "\n" + "0123456789" * 6),
+    ]
+    for key, (before, line_break, after) in itertools.product((der, openssh), forms):
+        body = line_break.join(lines(key))
+        found = [s for s in secrets.find_spans(before + body + after) if s[0] == "private_key"]
+        assert found == [("private_key", len(before), len(before + body))]
+    both = "\n".join(lines(der) + lines(openssh) + lines(der))
+    assert [s[0] for s in secrets.find_spans(both)].count("private_key") == 3
+    assert secrets.find_spans("\n".join(lines(der)[:-1])) == []
+
+
 def test_replicas_differ_where_records_do(spark):
     left = [(f"s{k % 3}", 1000 * k, f"record {k}") for k in range(500)] + [("s0", 1, None), (None, 5, "x")]
     right = [r for r in left if r[1] != 3000] + [("s1", 7, "new")]
