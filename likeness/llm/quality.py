@@ -3,8 +3,9 @@
 ``text_statistics`` measures whole texts.  ``learn_rules`` turns labelled
 statistics into an ordered list of rules, each a few thresholds that must all
 hold, by sequential covering: grow a rule on one part of the sample, prune it on
-the other, set aside the rows that it covers, and go on.  ``verdict`` writes the
-list as a conditional expression that Spark evaluates for every document.
+the other, set aside the rows that it covers, and go on, also after a rule that
+fails.  ``verdict`` writes the list as a conditional expression that Spark
+evaluates for every document.
 """
 
 from __future__ import annotations
@@ -135,19 +136,22 @@ def _holds(rule: list[Test], x: dict[str, np.ndarray]) -> np.ndarray:
 
 def _best_test(x: dict[str, np.ndarray], bad: np.ndarray, covered: np.ndarray) -> Test | None:
     """The threshold that best raises the share of bad rows among those covered."""
-    p0, n0 = bad[covered].sum(), (~bad[covered]).sum()
+    is_bad = bad[covered]
+    p0, n0 = is_bad.sum(), (~is_bad).sum()
     best, gain = None, 1e-9
     for feature, values in x.items():
-        values = values[covered]
+        order = np.argsort(values[covered])
+        values = values[covered][order]
         steps = np.unique(np.quantile(values, np.linspace(0, 1, 65)))
-        for value in (steps[1:] + steps[:-1]) / 2:  # midway, to leave room for both sides
-            low = values <= value
-            for below, held in ((True, low), (False, ~low)):
-                p, n = bad[covered][held].sum(), (~bad[covered][held]).sum()
+        cuts = (steps[1:] + steps[:-1]) / 2  # midway, to leave room for both sides
+        low = np.searchsorted(values, cuts, "right")
+        low_bad = np.append(0, np.cumsum(is_bad[order]))[low]
+        for value, rows, p_low in zip(cuts.tolist(), low.tolist(), low_bad.tolist()):
+            for below, p, n in ((True, p_low, rows - p_low), (False, p0 - p_low, n0 - (rows - p_low))):
                 if p:
                     now = p * (np.log2(p / (p + n)) - np.log2(p0 / (p0 + n0)))
                     if now > gain:
-                        best, gain = Test(feature, below, float(value)), now
+                        best, gain = Test(feature, below, value), now
     return best
 
 
@@ -156,14 +160,17 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, least_precision: floa
     """Rules that reject bad rows, in the order in which they were found.
 
     A rule stays only if at least ``least_precision`` of the rows that it rejects
-    in the pruning part are bad, so good documents are rarely lost.  Without bad
-    rows there are no rules.
+    in the pruning part are bad, so good documents are rarely lost.  The bad rows
+    of a rule that fails are set aside, and the search goes on among the others
+    until none are left or no test separates them.  Without bad rows there are no
+    rules.
     """
     part = np.random.default_rng(seed).random(len(bad)) < 2 / 3
     left, rules = np.ones(len(bad), bool), []
-    while (bad & left & part).any():
+    growing = part.copy()
+    while (bad & left & growing).any():
         rule: list[Test] = []
-        covered = left & part
+        covered = left & growing
         while len(rule) < most_tests and not bad[covered].all():
             test = _best_test(x, bad, covered)
             if test is None:
@@ -176,13 +183,16 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, least_precision: floa
             rows = _holds(tests, x) & held_out
             return ((bad[rows].sum() + 1) / (rows.sum() + 2) if tests else 0.0), int(bad[rows].sum())
 
+        if not rule:
+            break
         while len(rule) > 1 and precision(rule[:-1]) >= precision(rule):
             rule.pop()
         share, found = precision(rule)
-        if not rule or not found or share < least_precision:
-            break
-        rules.append(rule)
-        left &= ~_holds(rule, x)
+        if found and share >= least_precision:
+            rules.append(rule)
+            left &= ~_holds(rule, x)
+        else:
+            growing &= ~(covered & bad)  # the good ones stay, so later rules keep clear of them
     return rules
 
 

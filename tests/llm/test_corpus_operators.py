@@ -173,6 +173,17 @@ def test_text_statistics_and_rules():
     assert quality.learn_rules(x, np.zeros(3000, bool)) == []
 
 
+def test_rules_are_found_beside_a_common_kind_with_noisy_labels():
+    rng = np.random.default_rng(3)
+    x = {"a": rng.random(9000), "b": rng.random(9000)}
+    rare = x["b"] > 0.95
+    noisy = (x["a"] > 0.8) & (rng.random(9000) < 0.8)
+    rules = quality.learn_rules(x, rare | noisy)
+    rejected = np.any([quality._holds(rule, x) for rule in rules], axis=0)
+    assert rejected[rare].mean() > 0.95 and (rare | noisy)[rejected].mean() > 0.9
+    assert quality.learn_rules(x, rng.random(9000) < 0.5) == []  # labels without any rule
+
+
 def test_mix_comes_near_its_targets_and_reruns_agree(docs, rows):
     mixed = mixing.mix(docs, [3, 1, 2])
     got = mixed.collect()
