@@ -34,7 +34,7 @@ class Windows(NamedTuple):
     first: np.ndarray  # where each window's places begin; has one entry more
     item: np.ndarray  # of each place: the item
     offset: np.ndarray  # of each place: the window's first word in the item
-    item_id: list[str]
+    item_id: list[str | None]
 
 
 def benchmark_windows(item_ids: list, texts: list[str | None], size: int) -> Windows:
@@ -54,7 +54,7 @@ def benchmark_windows(item_ids: list, texts: list[str | None], size: int) -> Win
     order = np.argsort(which.ravel(), kind="stable")
     return Windows(vocabulary, distinct.reshape(-1, size), (distinct > 0).sum(axis=1).reshape(-1),
                    np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1)),
-                   item[order], offset[order], [str(x) for x in item_ids])
+                   item[order], offset[order], [None if x is None else str(x) for x in item_ids])
 
 
 def _keys(rows: np.ndarray) -> np.ndarray:
@@ -142,6 +142,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     with all of a shorter item: (item_id, start, length) in words of the
     document.  ``n_hit`` counts the words inside any match.  Null and empty texts
     have no words; items without words match nothing; repeated items each match.
+    Items with a null id are found too, and their matches have a null item_id.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -149,7 +150,6 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     found = docs.withColumn("matches", F.array().cast(_MATCH))
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        rows = [r for r in rows if r.item_id is not None]
         windows = docs.sparkSession.sparkContext.broadcast(
             benchmark_windows([r.item_id for r in rows], [r.text for r in rows], window))
         last = block == n_blocks - 1

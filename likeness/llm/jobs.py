@@ -24,10 +24,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, and a digest of the items found."""
+    """How much of each document is benchmark text, and a digest of the items found.
+
+    Text of items with a null id counts as benchmark text; the list of items leaves them out.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     found = decontaminate.find_benchmark_text(docs, read(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"]))))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "matches")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from likeness.llm import (decontaminate, mixing, ngram_join, quality, repeated_text, secrets, sharding, token_counts,
+from likeness.llm import (decontaminate, jobs, mixing, ngram_join, quality, repeated_text, secrets, sharding, token_counts,
                           url_lists, warc_audit)
 from likeness.llm.frames import on_documents
 
@@ -131,6 +131,16 @@ def test_benchmark_words_are_found(spark, docs, rows, block_bytes):
         assert (r.n_words, r.n_hit, {m.item_id for m in r.matches}) == (len(words), len(hit), ids)
 
 
+def test_benchmark_items_without_an_id_are_found(spark, tmp_path):
+    spark.createDataFrame([(1, "so one two three"), (2, "four five"), (3, "six")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(None, "one two"), (7, "two three"), (None, "five"), (None, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = jobs.benchmark_overlap(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.n_hit, r.n_items, r.contaminated) for r in found} == {(1, 3, 1, True), (2, 1, 0, True), (3, 0, 0, False)}
+    docs, benchmark = (jobs.read(spark, str(tmp_path), name) for name in ("documents", "benchmark"))
+    assert [r.doc_id for r in decontaminate.remove_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_repeats_are_removed_byte_by_byte(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
