@@ -70,6 +70,38 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema("virtual_slot int, shard int").parquet(f"{path}/version={version}")
 
 
+def _stored_versions(spark: SparkSession, path: str) -> tuple[list[int], int]:
+    """The finished versions of a stored map, and the highest number of any version."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return [], 0
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    versions = sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+    return [v for v in versions if fs.exists(new_path(f"{path}/version={v}/_SUCCESS"))], max(versions, default=0)
+
+
+def next_map(sizes: DataFrame, shards: int, map_folder: str | None = None) -> DataFrame:
+    """Edit the latest map in ``map_folder`` and store the result there as the next version.
+
+    Slots that hold no record now keep their shard for later ones.  Without a
+    folder, or with an empty one, the map is made anew.
+    """
+    if map_folder is None:
+        return written(edit_map(sizes, shards), "shard_map/version=1")
+    spark, sizes = sizes.sparkSession, written(sizes, "slot_sizes")
+    finished, highest = _stored_versions(spark, map_folder)
+    if finished:
+        current = load_map(spark, map_folder, finished[-1])
+        unused = current.join(sizes, "virtual_slot", "left_anti").where(F.col("shard") < shards)
+        edited = edit_map(sizes, shards, current).unionByName(unused)
+    else:
+        edited = edit_map(sizes, shards)
+    save_map(edited, map_folder, highest + 1)  # a write that failed keeps its number
+    return load_map(spark, map_folder, highest + 1)
+
+
 def place(records: DataFrame, sizes: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """Append ``shard`` and ``slot``, each record's place in its shard, from 0 without gaps.
 
@@ -85,25 +117,31 @@ def place(records: DataFrame, sizes: DataFrame, slot_map: DataFrame, order: list
             .withColumn("slot", F.col("first_place") + F.col("place")).drop("place", "first_place"))
 
 
-def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
     """One row for each document: doc_id, size, text_crc32, virtual_slot, shard, slot.
 
     ``size`` is the text's UTF-8 bytes plus 16.  The slot depends on id and text,
     so copies under other ids spread out, while rows that are equal in both share
     one.  Null ids and null texts count as values of their own; ``text_crc32`` of a
     null text is that of an empty one.
+
+    With a ``map_folder``, slots stay in the shards of its latest map unless these
+    have grown too large.  A folder serves one number of ``slots``.
     """
     records = written(docs.select(
         "doc_id", record_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         virtual_slot(F.col("doc_id"), F.col("text"), slots=slots).alias("virtual_slot")), "shard_records")
     sizes = slot_sizes(records)
-    slot_map = written(edit_map(sizes, shards), "shard_map/version=1")
+    slot_map = next_map(sizes, shards, map_folder)
     return place(records, sizes, slot_map, ["doc_id", "text_crc32", "size"])
 
 
-def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
-    """Append ``shard`` to the documents, replacing a column of that name."""
+def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
+    """Append ``shard`` to the documents, replacing a column of that name.
+
+    ``map_folder`` is as in ``shard_documents``.
+    """
     docs = docs.drop("shard").withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text"), slots=slots))
-    slot_map = written(edit_map(slot_sizes(docs.withColumn("size", record_size(F.col("text")))), shards), "shard_map/version=1")
+    slot_map = next_map(slot_sizes(docs.withColumn("size", record_size(F.col("text")))), shards, map_folder)
     return docs.join(F.broadcast(slot_map), "virtual_slot").drop("virtual_slot")

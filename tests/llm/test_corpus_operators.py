@@ -233,6 +233,20 @@ def test_shards_are_even_and_slots_move_only_when_needed(spark, docs):
     assert sum(old[s] != new[s] for s in old) < 70
 
 
+def test_a_stored_map_keeps_slots_in_their_shards(spark, tmp_path):
+    docs = spark.range(900).selectExpr("id AS doc_id", "repeat('x', int(50 + id % 7)) AS text").coalesce(2)
+    folder = str(tmp_path / "map")
+    first, grown, part = (
+        {r.doc_id: r.shard for r in made.select("doc_id", "shard").collect()} for made in (
+            sharding.shard_documents(docs.where("doc_id < 800"), 4, 200, folder), sharding.assign_shards(docs, 4, 200, folder),
+            sharding.assign_shards(docs.where("doc_id < 9"), 1, 200, folder)))
+    assert len(grown) == 900 and sum(grown[i] != first[i] for i in first) < 80
+    assert set(part.values()) == {0}
+    versions = [{r.virtual_slot: r.shard for r in sharding.load_map(spark, folder, v).collect()} for v in (1, 2, 3)]
+    assert versions[0].keys() <= versions[1].keys()
+    assert {s for s, shard in versions[1].items() if shard == 0} <= versions[2].keys()
+
+
 def test_secrets_are_confirmed_by_structure():
     # All keys and tokens here are made up for the test.
     key = bytes([0x30, 0x3C, 2, 1, 0, 0x30, 5, 6, 3, 1, 2, 3, 4, 0x30]) + b"k" * 0x30
