@@ -310,6 +310,15 @@ def test_captures_meet_the_entry_of_their_day(spark):
     assert len(judged) == len(captures) and all(r.allowed == r.expected for r in judged)
 
 
+def test_captures_meet_the_entry_of_their_time(spark):
+    entries = spark.createDataFrame([("b.org", "block", "2026-01-10 12:00:00"), ("b.org", "allow", "2026-01-10 18:00:00")],
+                                    "domain string, action string, dated string")
+    captures = spark.createDataFrame([("http://b.org", f"2026-01-10 {time}") for time in ("09:00:00", "12:00:00", "17:59:59", "18:00:00")],
+                                     "url string, fetched string")
+    judged = url_lists.judge_captures(captures, entries).collect()
+    assert {r.fetched[11:13]: r.action for r in judged} == {"09": None, "12": "block", "17": "block", "18": "allow"}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
