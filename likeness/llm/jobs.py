@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likeness.llm import decontaminate, mixing, ngram_join, quality, repeated_text, secrets, sharding, token_counts
+from likeness.llm import decontaminate, mixing, ngram_join, quality, repeated_text, secrets, sharding, token_alignment, token_counts
 
 #: Shards of a training corpus, and the longest context in tokens.
 SHARDS = 40
@@ -88,3 +88,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_text.remove_repeats(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a word-piece tokenizer cut each document, and how usual its token pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                    os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -34,8 +34,9 @@ class Words(NamedTuple):
     end: np.ndarray
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of under 1,024 rows and about ``most_bytes`` of text.
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 22,
+           most_rows: int = 2**TEXT_BITS - 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``most_rows`` rows and about ``most_bytes`` of text.
 
     A longer text has a slice of its own, so arrays made from a slice stay small.
     """
@@ -44,7 +45,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes:
         begin = 0
         while begin < batch.num_rows:
             end = int(np.searchsorted(ends, ends[begin] + most_bytes, "right")) - 1
-            end = min(max(end, begin + 1), begin + 2**TEXT_BITS - 1, batch.num_rows)
+            end = min(max(end, begin + 1), begin + most_rows, batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
 
