@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeness.llm import decontaminate, mixing, ngram_join, quality, repeated_text, secrets, sharding, token_alignment, token_counts
+from likeness.llm import text_scores as scoring
 
 #: Shards of a training corpus, and the longest context in tokens.
 SHARDS = 40
@@ -96,3 +97,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = token_alignment.align(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                     os.path.join(folder, "piece_bpe_32k.model"), digest=True)
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each document under models learnt from nine tenths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return scoring.score_texts(read(spark, data_dir, "documents"), learn)
