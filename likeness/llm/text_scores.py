@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from likeness.llm.words import WHITE_SPACE, byte_codes, slices, split_words, tex
 
 #: Bytes of context.
 ORDER = 4
-#: Text that is handled together.
-BLOCK_BYTES = 1 << 25
+#: Text that is looked up together, and text that is taken apart at a time.
+BLOCK_BYTES = 24 << 20
+SLICE_BYTES = 1 << 20
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = 0xFF
 #: The word that stands for the end of a text.
@@ -64,37 +66,68 @@ def _words(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the texts' blocks; texts of one block are neighbours in the input."""
-    block, held = TaskContext.get().partitionId() << 32, 0
-    for batch in slices(batches, most_rows=1 << 20):
-        held += batch.column("text").nbytes
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, block))], names=[*batch.schema.names, "block"])
-        if held >= BLOCK_BYTES:
-            block, held = block + 1, 0
+    """Pack texts that are neighbours in the input into blocks, compressed."""
+    number, size, held = TaskContext.get().partitionId() << 32, 0, []
+
+    def packed() -> pa.RecordBatch:
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in held:
+                stream.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([out.getvalue().to_pybytes()], pa.binary())], names=["block", "texts"])
+
+    for batch in slices(batches, most_bytes=SLICE_BYTES, most_rows=1 << 20):
+        held.append(batch)
+        size += batch.column("text").nbytes
+        if size >= BLOCK_BYTES:
+            yield packed()
+            number, size, held = number + 1, 0, []
+    if held:
+        yield packed()
+
+
+def _unpacked(texts: pa.Scalar) -> pa.ipc.RecordBatchStreamReader:
+    return pa.ipc.open_stream(texts.as_buffer())
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts and the sums of their times."""
+    keys, times = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(times, first)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
 def _counted(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The distinct predictions and words of each slice, and how often training texts have them."""
-    for batch in slices(batches, most_bytes=BLOCK_BYTES // 2, most_rows=1 << 20):
-        learn = batch.column("learn").to_numpy(zero_copy_only=False)
-        keys, begin = _predictions(batch, order)
-        words, text = _words(batch)
-        words, text = np.append(words, np.full(len(learn), _END)), np.append(text, np.arange(len(learn)))
-        blocks = batch.column("block").to_numpy()
-        for block in np.unique(blocks):
-            for is_word, key, of in ((False, keys, np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(keys))))), (True, words, text)):
-                mine = blocks[of] == block
-                taught = np.sort(key[mine & learn[of]])
-                first = np.flatnonzero(np.append(True, taught[1:] != taught[:-1])) if len(taught) else np.zeros(0, np.int64)
-                known, times = taught[first], np.diff(np.append(first, len(taught)))
-                other = np.sort(key[mine & ~learn[of]])
-                other = other[np.append(True, other[1:] != other[:-1])] if len(other) else other
-                other = np.setdiff1d(other, known, assume_unique=True)
-                found, n = np.append(known, other), np.append(times, np.zeros(len(other), np.int64))
-                for at in range(0, len(found), 100_000):
-                    part = found[at:at + 100_000]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), pa.array(np.full(len(part), is_word)), pa.array(part),
-                                                      pa.array(n[at:at + 100_000])], names=["block", "is_word", "key", "n"])
+    """The distinct predictions and words of each block, and how often training texts have them."""
+    for batch in batches:
+        for block, texts in zip(batch.column("block"), batch.column("texts")):
+            found = {False: [], True: []}
+            for part in _unpacked(texts):
+                learn = part.column("learn").to_numpy(zero_copy_only=False)
+                keys, begin = _predictions(part, order)
+                words, text = _words(part)
+                for is_word, key, taught in ((False, keys, np.repeat(learn, np.diff(np.append(begin, len(keys))))),
+                                             (True, np.append(words, np.full(len(learn), _END)), np.append(learn[text], learn))):
+                    known, times = _distinct(key[taught])
+                    asked = _distinct(key[~taught])[0]
+                    parts = found[is_word]
+                    parts.append((np.append(known, asked), np.append(times, np.zeros(len(asked), np.int64))))
+                    if len(parts) == 6:  # summed now and then, so few are held
+                        parts[:] = [_summed(parts)]
+            for is_word, parts in found.items():
+                keys, times = _summed(parts)
+                for at in range(0, len(keys), 100_000):
+                    n = len(keys[at:at + 100_000])
+                    yield pa.RecordBatch.from_arrays([pa.repeat(block, n), pa.repeat(is_word, n), pa.array(keys[at:at + n]), pa.array(times[at:at + n])],
+                                                     names=["block", "is_word", "key", "n"])
 
 
 def predictions(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -152,39 +185,39 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame
     """
     marked = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = written(marked.mapInArrow(_blocks, f"doc_id {id_type}, text string, learn boolean, block long"), "scores/texts")
-    counted = written(texts.select("text", "learn", "block").mapInArrow(
-        lambda batches: _counted(batches, order), "block long, is_word boolean, key long, n long"), "scores/counts")
+    blocks = written(marked.mapInArrow(_blocks, "block long, texts binary"), "scores/blocks")
+    counted = written(blocks.mapInArrow(lambda batches: _counted(batches, order), "block long, is_word boolean, key long, n long"), "scores/counts")
     bytes_, words = counted.where("NOT is_word"), counted.where("is_word")
 
     costs = predictions(written(bytes_.groupBy("key").agg(F.sum("n").alias("n")), "scores/contexts"), order)
-    frequencies = written(words.groupBy("key").agg(F.sum("n").alias("value")), "scores/words")
-    tokens, kinds = frequencies.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count(F.when(F.col("value") > 0, 1))).first()
-    answers = bytes_.select("block", "key").distinct().join(costs.withColumnRenamed("cost", "value"), "key").withColumn("is_word", F.lit(False)).unionByName(
-        words.select("block", "key").distinct().join(frequencies.withColumn("value", F.col("value").cast("double")), "key").withColumn("is_word", F.lit(True)))
+    tokens, kinds = words.where("n > 0").groupBy("key").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # A word has one row for each block at most, so its rows fit one task.
+    frequency = F.sum("n").over(Window.partitionBy("key")).cast("double")
+    answers = bytes_.join(costs, "key").select("block", "is_word", "key", F.col("cost").alias("value")).unionByName(
+        words.select("block", "is_word", "key", frequency.alias("value")))
 
     def score(rows: pa.Table, told: pa.Table) -> pa.Table:
         tables = []
         for is_word in (False, True):
-            mine = told.filter(pa.compute.equal(told["is_word"], is_word))
+            mine = told.filter(pc.equal(told["is_word"], is_word))
             key, value = mine["key"].to_numpy(), mine["value"].to_numpy()
             by_key = np.argsort(key)
             tables.append((key[by_key], value[by_key]))
         (contexts, cost), (known, frequency) = tables
         out = []
-        for batch in slices(rows.to_batches(), most_rows=1 << 20):
-            n = batch.num_rows
-            keys, begin = _predictions(batch, order)
-            bits = np.add.reduceat(cost[np.searchsorted(contexts, keys)], begin)
-            hashes, text = _words(batch)
-            hashes, text = np.append(hashes, np.full(n, _END)), np.append(text, np.arange(n))
-            times = frequency[np.searchsorted(known, hashes)]
-            base = np.bincount(text, np.log10((times + 0.1) / (tokens + 0.1 * (kinds + 1))), n)
+        for part in (part for texts in rows["texts"] for part in _unpacked(texts)):
+            n = part.num_rows
+            keys, begin = _predictions(part, order)
+            words, text = _words(part)
+            words, text = np.append(words, np.full(n, _END)), np.append(text, np.arange(n))
+            times = frequency[np.searchsorted(known, words)]
             out.append(pa.table({
-                "doc_id": batch.column("doc_id"), "held_out": pa.compute.invert(batch.column("learn")),
+                "doc_id": part.column("doc_id"), "held_out": pc.invert(part.column("learn")),
                 "n_tokens": np.bincount(text, minlength=n), "n_known": np.bincount(text[times > 0], minlength=n),
-                "train_tokens": np.full(n, tokens, np.int64), "base_score": base, "score": bits}))
+                "train_tokens": np.full(n, tokens, np.int64),
+                "base_score": np.bincount(text, np.log10((times + 0.1) / (tokens + 0.1 * (kinds + 1))), n),
+                "score": np.add.reduceat(cost[np.searchsorted(contexts, keys)], begin)}))
         return pa.concat_tables(out)
 
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
