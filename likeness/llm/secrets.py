@@ -34,9 +34,12 @@ _ANY_HEX = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 _BASE64_CHARACTER = "[A-Za-z0-9+/_-]"
 #: A line break, real or written as backslash and n, with the white space around it.
 _BREAK = re.compile(r"[ \t]*+(?:(?:\\*\r?\n|\\+[nr])(?:[ \t]|\\+t)*+)++")
-#: Base64 on one line or on several; the letter of an escape before it is not part of it.
-_BASE64 = re.compile(rf"(?:(?<!\\)|(?![nrt])){_BASE64_CHARACTER}{{44,}}(?:{_BREAK.pattern}{_BASE64_CHARACTER}+)*={{0,2}}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Base64 on one line or on several; neither the letter of an escape before it nor the
+#: dashes of a header or footer are part of it.
+_IN_LINE = f"(?:(?!-----){_BASE64_CHARACTER})"
+_BASE64 = re.compile(rf"(?:(?<!\\)|(?![nrt]))(?!-){_IN_LINE}{{44,}}+(?:{_BREAK.pattern}{_IN_LINE}+)*={{0,2}}")
+#: A token begins a run of its characters, so each run is read once.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _OTHER = np.array([not re.match(_BASE64_CHARACTER, chr(b), re.A) for b in range(256)])
 _OPENSSH = b"openssh-key-v1\0"

@@ -7,14 +7,17 @@ grown too large or new shards have come, and their records follow.
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from likeness.llm.frames import written
 
-#: Virtual slots; about a hundred for each shard keep the shards' sizes close.
-SLOTS = 4096
+#: Virtual slots of each shard, which keep the shards' sizes close, and the fewest slots.
+SLOTS_PER_SHARD = 100
+LEAST_SLOTS = 4096
 #: Bytes that each record takes besides its text.
 RECORD_BYTES = 16
 
@@ -23,7 +26,7 @@ def record_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_BYTES
 
 
-def virtual_slot(*key: Column, slots: int = SLOTS) -> Column:
+def virtual_slot(*key: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
 
 
@@ -32,33 +35,46 @@ def slot_sizes(records: DataFrame) -> DataFrame:
     return records.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("records"))
 
 
+def slot_count(shards: int, slots: int | None, map_folder: str | None) -> int:
+    """The number of slots: as given, or enough for the number of shards.
+
+    A stored map holds for one number of slots, so it must be given with one: the
+    number of shards may grow.
+    """
+    if slots is None and map_folder is not None:
+        raise ValueError("a stored map needs a fixed number of slots")
+    return slots or max(LEAST_SLOTS, SLOTS_PER_SHARD * shards)
+
+
 def edit_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
     """(virtual_slot, shard) for every slot in ``sizes``, near equal in bytes.
 
     A slot stays where the ``current`` map has it as long as its shard, filled
     from the largest slot down, is within the mean size.  The others, and those
     without a shard, go one by one, largest first, to the shard that is lightest
-    at that moment.  The table has one row for each slot, so a single task can
-    place them all, whatever the corpus.
+    at that moment.  Both tables have one row for each slot, whatever the corpus,
+    so they are handled where the job starts.
     """
-    known = sizes.select("virtual_slot", "size")
-    known = known.join(current, "virtual_slot", "left") if current is not None else known.withColumn("shard", F.lit(None).cast("int"))
-    filled = Window.partitionBy("shard").orderBy(F.desc("size"), "virtual_slot")
-    mean = F.sum("size").over(Window.partitionBy(F.lit(0))) / shards
-    known = known.withColumn("stays", F.coalesce((F.col("shard") < shards) & (F.sum("size").over(filled) <= mean), F.lit(False)))
-    return known.agg(F.collect_list(F.struct("size", "virtual_slot", "shard", "stays")).alias("slots")).select(
-        F.expr("filter(slots, x -> x.stays)").alias("staying"),
-        F.expr("sort_array(filter(slots, x -> NOT x.stays), false)").alias("moving"),
-        F.expr(f"""array_sort(transform(sequence(0, {shards - 1}), n -> named_struct(
-            'load', aggregate(filter(slots, x -> x.stays AND x.shard = n), 0L, (sum, x) -> sum + x.size), 'shard', n)))""").alias("loads"),
-    ).select(F.expr("""
-        inline(aggregate(moving,
-            named_struct('loads', loads, 'placed', transform(staying, x -> named_struct('virtual_slot', x.virtual_slot, 'shard', x.shard))),
-            (s, m) -> named_struct(  -- the loads stay sorted, so the first is always the lightest shard
-                'loads', array_sort(concat(slice(s.loads, 2, size(s.loads)),
-                    array(named_struct('load', s.loads[0].load + m.size, 'shard', s.loads[0].shard)))),
-                'placed', concat(s.placed, array(named_struct('virtual_slot', m.virtual_slot, 'shard', s.loads[0].shard)))),
-            s -> s.placed))"""))
+    shard_of = {r.virtual_slot: r.shard for r in current.collect()} if current is not None else {}
+    slots = sorted((-r["size"], r.virtual_slot) for r in sizes.select("virtual_slot", "size").collect())
+    mean = -sum(size for size, _ in slots) / shards
+    placed, moving, filled, loads = [], [], [0] * shards, [0] * shards
+    for size, slot in slots:
+        shard = shard_of.get(slot, shards)
+        if shard < shards:
+            filled[shard] -= size
+        if shard < shards and filled[shard] <= mean:
+            loads[shard] -= size
+            placed.append((slot, shard))
+        else:
+            moving.append((size, slot))
+    lightest = [(load, shard) for shard, load in enumerate(loads)]
+    heapq.heapify(lightest)
+    for size, slot in moving:
+        load, shard = lightest[0]
+        heapq.heapreplace(lightest, (load - size, shard))
+        placed.append((slot, shard))
+    return sizes.sparkSession.createDataFrame(placed, "virtual_slot int, shard int")
 
 
 def save_map(slot_map: DataFrame, path: str, version: int) -> None:
@@ -117,7 +133,7 @@ def place(records: DataFrame, sizes: DataFrame, slot_map: DataFrame, order: list
             .withColumn("slot", F.col("first_place") + F.col("place")).drop("place", "first_place"))
 
 
-def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, slots: int | None = None, map_folder: str | None = None) -> DataFrame:
     """One row for each document: doc_id, size, text_crc32, virtual_slot, shard, slot.
 
     ``size`` is the text's UTF-8 bytes plus 16.  The slot depends on id and text,
@@ -126,8 +142,9 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder
     null text is that of an empty one.
 
     With a ``map_folder``, slots stay in the shards of its latest map unless these
-    have grown too large.  A folder serves one number of ``slots``.
+    have grown too large.  A folder serves one number of ``slots``, which must be given.
     """
+    slots = slot_count(shards, slots, map_folder)
     records = written(docs.select(
         "doc_id", record_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
@@ -137,11 +154,13 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder
     return place(records, sizes, slot_map, ["doc_id", "text_crc32", "size"])
 
 
-def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
-    """Append ``shard`` to the documents, replacing a column of that name.
+def assign_shards(docs: DataFrame, shards: int, slots: int | None = None, map_folder: str | None = None) -> DataFrame:
+    """Append ``shard`` to the documents, replacing a column of that name; all others stay.
 
-    ``map_folder`` is as in ``shard_documents``.
+    ``slots`` and ``map_folder`` are as in ``shard_documents``.
     """
-    docs = docs.drop("shard").withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text"), slots=slots))
-    slot_map = next_map(slot_sizes(docs.withColumn("size", record_size(F.col("text")))), shards, map_folder)
-    return docs.join(F.broadcast(slot_map), "virtual_slot").drop("virtual_slot")
+    slot = virtual_slot(F.col("doc_id"), F.col("text"), slots=slot_count(shards, slots, map_folder))
+    sizes = slot_sizes(docs.select(slot.alias("virtual_slot"), record_size(F.col("text")).alias("size")))
+    slot_map = next_map(sizes, shards, map_folder)
+    held = docs.drop("shard").select(F.struct("*").alias("document"), slot.alias("virtual_slot"))
+    return held.join(F.broadcast(slot_map), "virtual_slot").select("document.*", "shard")

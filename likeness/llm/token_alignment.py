@@ -31,7 +31,7 @@ from likeness.llm.frames import written
 from likeness.llm.words import slices, text_bytes, within
 
 #: Bytes of text that are encoded at a time, and bytes of a range of a longer text.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one task composes.
 FAN_IN = 8
@@ -65,7 +65,8 @@ def _encoders(definition: str, model: bytes):
                for i in range(b.get_piece_size())]
 
     def encode_a(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in a.encode_batch_fast(texts, add_special_tokens=False)]
+        # Encodings take much more memory than their ids.
+        return [e.ids for at in range(0, len(texts), 10_000) for e in a.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False)]
 
     space = [b.piece_to_id("▁")]
 

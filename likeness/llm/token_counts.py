@@ -38,7 +38,10 @@ def _tokenizer(definition: str):
 
     special = [t["content"] for t in json.loads(definition)["added_tokens"]]
     pattern = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
-    return Tokenizer.from_str(definition), pattern, {}
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer, pattern, {}
 
 
 def _check(definition: str) -> None:
@@ -74,7 +77,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     """Append ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text.
 
     ``tokenizer_file`` is a byte-level BPE definition for the ``tokenizers``
-    library, read where the job starts.  No begin or end tokens are added; a
+    library, read where the job starts.  No begin or end tokens are added
+    and nothing is padded or truncated, even if the definition says so; a
     special string inside a text is one token.  A null text counts as empty,
     with 0 tokens.  Rows are kept as they are, repeated ones too.
     """

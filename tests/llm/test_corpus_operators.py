@@ -277,6 +277,8 @@ def test_private_keys_are_found_in_lines_of_any_form():
         (r'{"key": "-----BEGIN PRIVATE KEY-----\n', r"\n", r'\n-----END PRIVATE KEY-----\n"}'),
         (r'"{\"key\": \"\\r\\n', r"\\r\\n", r'\\n\"}"'),
         ("key: |\n    ", "\n    ", "\nnext: value"),
+        ("-----BEGIN PRIVATE KEY-----", "", "-----END PRIVATE KEY-----"),
+        ("-----BEGIN PRIVATE KEY-----", "\n", "-----END PRIVATE KEY-----"),
         ("", "\r\n\t", "\nprose goes on here"),
         ("0123456789" * 6 + "\n", "\n", "\n" + "0123456789" * 6),
     ]
