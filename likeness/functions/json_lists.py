@@ -13,19 +13,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ARRAY_OF_VARIANT = "array<variant>"
+#: A text that no cell holds.
+_MARKER = "end of 5f0c1e7a9b3d4628"
 
 
 def json_value(text: Column, single_quotes: bool = True) -> Column:
     """The one JSON value that a text consists of, as VARIANT; NULL for anything else.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array: whatever follows the value then breaks the array.
+    The parser stops after the first value, so the text is read as the first of two
+    elements of an array.  Only if the text is one value is the second one the marker:
+    whatever else follows the value, a closing bracket too, comes before it.
     Objects may repeat a key if the session allows it (``read_table`` sees to
     that); the last value counts.
     """
     options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ARRAY_OF_VARIANT, options)
-    return F.when(F.size(values) == 1, values[0])
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), _ARRAY_OF_VARIANT, options)
+    whole = (F.size(values) == 2) & (F.try_variant_get(F.try_element_at(values, F.lit(2)), "$", "string") == _MARKER)
+    return F.when(whole, values[0])
 
 
 def json_elements(cell: Column) -> Column:

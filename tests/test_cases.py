@@ -385,3 +385,21 @@ def test_neighbor_files_cover_disjoint_item_ranges(spark, tmp_path):
     assert len(spans) > 1
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
     assert sorted(storage.lookup(spark, path, 7).collect()) == sorted(r for r in df.collect() if r.item_id == 7)
+
+
+@pytest.mark.parametrize("text,names", [
+    ('[{"name": "A"}]', ["A"]), (' [{"name": "A"}] ', ["A"]), ("[{'name': 'A'}]", ["A"]), ("[]", []),
+    ('[{"name": "A"}]]', []), ('[{"name": "A"}]] x', []), ('[{"name": "A"}],', []), ('[{"name": "A"}], 1', []),
+    ('[{"name": "A"}]}', []), ('[{"name": "A"}', []), ("", []), ("]", []),
+])
+def test_only_a_text_that_is_one_json_value_counts(spark, text, names):
+    got = spark.createDataFrame([(text,)], "cell string").select(json_lists.names(F.col("cell"))).first()[0]
+    assert got == names
+
+
+@pytest.mark.parametrize("body,status", [
+    ('{"results": []}', "ok"), ('{"results": []}]', "malformed"), ('{"results": []}] junk', "malformed"), ('{"results": []} {}', "malformed"),
+])
+def test_a_response_followed_by_anything_is_malformed(spark, body, status):
+    rows = spark.createDataFrame([("t", body)], "title string, body string").withColumn("fetched_at", F.current_timestamp())
+    assert payloads.decode_search(rows).first().status == status
