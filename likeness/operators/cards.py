@@ -26,10 +26,17 @@ def detail_cards(catalog: DataFrame, latest_search: DataFrame, latest_details: D
                  extra_titles: DataFrame | None = None) -> DataFrame:
     """One display card per catalogue or searched title (and per title of
     ``extra_titles``, a one-column frame, when given)."""
-    images = images or ImagePrefixes()
     titles = enrich.card_titles(catalog, search_payloads)
     if extra_titles is not None:
         titles = titles.unionByName(extra_titles.select("title").where(F.col("title").isNotNull())).distinct()
+    return title_cards(titles, catalog, latest_search, latest_details, images)
+
+
+def title_cards(titles: DataFrame, catalog: DataFrame, latest_search: DataFrame, latest_details: DataFrame,
+                images: ImagePrefixes | None = None, keep_hit: bool = False) -> DataFrame:
+    """One display card for each of the distinct ``titles``; ``keep_hit`` appends the
+    ``hit_id`` whose details a card shows."""
+    images = images or ImagePrefixes()
     enriched = enrich.enrichment_join(titles, latest_search, latest_details)
     # Parse each detail body once for both the overlay and the lists.
     enriched = enriched.withColumn("_details", parse_body(F.col("detail_body")))
@@ -57,6 +64,7 @@ def detail_cards(catalog: DataFrame, latest_search: DataFrame, latest_details: D
         "genres",
         media.top_cast(d["cast"], images.profile).alias("cast"),
         media.key_crew(d["crew"]).alias("crew"),
+        *(["hit_id"] if keep_hit else []),
     )
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from likeness.functions.json_lists import _string_field
+from likeness.operators.numbering import number_rows
+from likeness.operators.sessions import normalize_action
 from likeness.sources.payloads import SEARCH_HIT, _get, _objects, parse_body
 
 TTL_SECONDS = 3600
@@ -145,3 +147,25 @@ def stale_keys(keys: DataFrame, key: str, fetches: DataFrame, as_of: dt.datetime
     )
     j = keys.select(key).where(F.col(key).isNotNull()).distinct().join(per_key, key, "left")
     return j.where(~F.coalesce(F.col("_fresh"), F.lit(False))).select(key, "last_fetched_at")
+
+
+def refetch_plan(stale_titles: DataFrame, stale_ids: DataFrame, hits: DataFrame, events: DataFrame) -> DataFrame:
+    """(position, kind, title, id, views, last_fetched_at): what to fetch again, most viewed first.
+
+    A search counts the views of its title, a detail response those of all titles whose
+    first search hit it is (``hits``: title, hit_id).  Of equally viewed ones searches
+    come first, then titles in code-point order and ids from the smallest.
+    """
+    views = events.where(normalize_action(F.col("action")) == "view").select("event_id", "title").distinct().groupBy("title").agg(
+        F.count("*").alias("views"))
+    by_id = hits.join(views, "title").groupBy(F.col("hit_id").alias("id")).agg(F.sum("views").alias("views"))
+    searches = stale_titles.join(views, "title", "left").select(
+        F.lit("search").alias("kind"), "title", F.lit(None).cast("long").alias("id"), "views", "last_fetched_at")
+    details = stale_ids.join(by_id, "id", "left").select(
+        F.lit("detail").alias("kind"), F.lit(None).cast("string").alias("title"), "id", "views", "last_fetched_at")
+    rows = searches.unionByName(details).withColumn("views", F.coalesce("views", F.lit(0)).cast("long"))
+    # Most titles have no views, so all that decides the order takes part in splitting it.
+    order = F.struct((-F.col("views")).alias("views"), (F.col("kind") == "detail").cast("long").alias("later"),
+                     F.coalesce("title", F.lit("")).alias("title"), F.coalesce("id", F.lit(0)).cast("long").alias("id"))
+    numbered = number_rows(rows.withColumn("order", order), ["order"], name="position")
+    return numbered.select(F.col("position").cast("long"), "kind", "title", "id", "views", "last_fetched_at")

@@ -112,11 +112,17 @@ def score_pairs(queries: DataFrame, titles: DataFrame, cutoff: float = 50.0, sco
 
 def best_titles(queries: DataFrame, titles: DataFrame, scorer: str = "ratio",
                 query_block: int = QUERY_BLOCK, title_block: int = TITLE_BLOCK) -> DataFrame:
-    """Best title per distinct query text (any score): (query, title, score)."""
-    cands = _blocked(queries, titles, "best", 0.0, scorer, query_block, title_block)
+    """Best title per distinct query text (any score): (query, title, score).
+
+    Only an equal title scores 100, so texts that are titles need no scoring.
+    """
+    texts = queries.select("query").where(F.col("query").isNotNull()).distinct()
+    known = titles.select(F.col("title").alias("query")).where(F.col("title") != "").distinct()
+    exact = texts.join(known, "query").select("query", F.col("query").alias("title"), F.lit(100.0).alias("score"))
+    cands = _blocked(texts.join(known, "query", "left_anti"), titles, "best", 0.0, scorer, query_block, title_block)
     # One candidate per title block: bounded per query.
     w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("title"))
-    return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").unionByName(exact)
 
 
 def best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60.0, scorer: str = "ratio",

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 MIN_BUCKETS = 64
@@ -29,8 +29,17 @@ SAMPLE_PER_BUCKET = 32
 _CHUNK = 64
 
 
+def _literal(bound) -> Column:
+    """A bound as a literal; a row stands for a struct, whose fields are compared in turn."""
+    if isinstance(bound, Row):
+        # Whole numbers in it must be bigint, as structs compare only fields of one type.
+        fields = {n: F.lit(x).cast("long") if isinstance(x, int) else F.lit(x) for n, x in bound.asDict().items()}
+        return F.struct(*[x.alias(n) for n, x in fields.items()])
+    return F.lit(bound)
+
+
 def _count_at_or_below(col: Column, bounds: list) -> Column:
-    return sum((F.when(col >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+    return sum((F.when(col >= _literal(b), 1).otherwise(0) for b in bounds), F.lit(0))
 
 
 def _bucket(col: Column, bounds: list) -> Column:
@@ -46,7 +55,7 @@ def _bucket(col: Column, bounds: list) -> Column:
         return _count_at_or_below(col, bounds)
     chunks = [bounds[i : i + _CHUNK] for i in range(0, len(bounds), _CHUNK)]
     coarse = _count_at_or_below(col, [c[0] for c in chunks[1:]])
-    table = F.array(*[F.array(*[F.lit(b) for b in c]) for c in chunks])
+    table = F.array(*[F.array(*[_literal(b) for b in c]) for c in chunks])
     fine = F.aggregate(
         F.element_at(table, coarse + 1), F.lit(0), lambda acc, b: acc + F.when(col >= b, 1).otherwise(0)
     )
@@ -121,3 +130,22 @@ def number_rows(
     numbered = distinct.join(sizes, cond, "inner").select(*df.columns, first.alias("_first"), "_copies")
     out = numbered.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
     return out.select(*df.columns, (F.col("_first") + F.col("_i")).alias(name))
+
+
+def previous_row(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str], columns: Sequence[str],
+                 *, name: str = "previous") -> DataFrame:
+    """Add ``name``: a struct of the ``columns`` of the row before, null for a group's first.
+
+    Rows are ordered by ``order_by`` within ``partition_by``; no two rows of a group may
+    tie.  As in ``number_rows``, a group is split into buckets by its leading order
+    column.  The last row of each bucket is carried to the next one that has rows.
+    """
+    groups = list(partition_by)
+    rows = df.withColumn("_bucket", _bucket(F.col(order_by[0]), bucket_bounds(df, order_by[0])))
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*order_by)
+    rows = rows.withColumn("_before", F.lag(F.struct(*columns)).over(inside))
+    ends = rows.groupBy(*groups, "_bucket").agg(F.max(F.struct(*order_by, F.struct(*columns).alias("_row"))).alias("_end"))
+    earlier = F.lag("_end._row").over(Window.partitionBy(*groups).orderBy("_bucket"))
+    ends = ends.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_bucket").alias("_b"), earlier.alias("_carried"))
+    same = [F.col("_bucket") == F.col("_b")] + [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    return rows.join(ends, same).select(*df.columns, F.coalesce("_before", "_carried").alias(name))

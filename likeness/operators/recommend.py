@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from likeness.operators import catalog as cat
@@ -43,3 +43,30 @@ def answer(seeds: DataFrame, catalog: DataFrame, neighbors: DataFrame, key: str
     titles = catalog.select(F.col("item_id").alias("neighbor_id"), "title")
     rows = seeds.join(neighbors, "item_id").where(F.col("rank") <= clamp_n(F.col("n")))
     return rows.join(titles, "neighbor_id").select(key, "matched_title", "rank", "title", "score")
+
+
+def watchlist_recommendations(saved: DataFrame, catalog: DataFrame, neighbors: DataFrame, n: int = DEFAULT_N, salts: int = 64) -> DataFrame:
+    """(user_id, rank, title, supporters, score): up to ``n`` titles that each user hasn't saved.
+
+    ``saved`` has distinct user_id and title.  Each saved title that is in the catalogue
+    proposes the titles of its ``neighbors`` with a score above 0.  Titles proposed by
+    the most saved ones come first, then those with the highest score, then in
+    code-point order.
+
+    A user's proposals are ranked in ``salts`` parts before the best of each meet, so an
+    account with very many of them doesn't fill one task.
+    """
+    titles = catalog.select(F.col("item_id").alias("neighbor_id"), "title")
+    # What a title proposes doesn't depend on the user.
+    proposals = (cat.first_row_per_title(catalog).withColumnRenamed("title", "saved")
+                 .join(neighbors.where("score > 0"), "item_id").join(titles, "neighbor_id")
+                 .groupBy("saved", "title").agg(F.max("score").alias("score")))
+    votes = saved.select("user_id", F.col("title").alias("saved")).join(proposals, "saved").groupBy("user_id", "title").agg(
+        F.count("*").alias("supporters"), F.max("score").alias("score"))
+    unsaved = votes.join(saved.select("user_id", "title"), ["user_id", "title"], "left_anti")
+
+    def best(rows: DataFrame, *group) -> DataFrame:
+        order = Window.partitionBy("user_id", *group).orderBy(F.desc("supporters"), F.desc("score"), "title")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+    return best(best(unsaved, F.pmod(F.xxhash64("title"), F.lit(salts)))).select("user_id", "rank", "title", "supporters", "score")

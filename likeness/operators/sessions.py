@@ -41,6 +41,11 @@ def save_events(events: DataFrame) -> DataFrame:
     )
 
 
+def saved_titles(events: DataFrame) -> DataFrame:
+    """The distinct (user_id, title) that users have saved."""
+    return save_events(events).select("user_id", "title").distinct()
+
+
 def watchlist(events: DataFrame) -> DataFrame:
     """(user_id, title, position, first_saved_at, saves) per saved pair."""
     saves = save_events(events)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeness.functions import labels, media
 from likeness.functions import json_lists
 from likeness.operators import cards, enrich
+from likeness.operators.card_store import CardStore
 from likeness.plans import index, search
 from likeness.sources import payloads
 from likeness.sources.tables import DETAIL_PAYLOADS, SEARCH_PAYLOADS, read_table
@@ -186,3 +189,34 @@ def stale_detail_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = first_search_hit(spark, data_dir).select(F.col("hit_id").alias("id"))
     fetches = read_table(spark, data_dir, "detail_payloads")
     return enrich.stale_keys(hits, "id", fetches)
+
+
+def _last_fetch(*payload_tables: DataFrame) -> dt.datetime | None:
+    """The greatest fetched_at of all tables; None if they are empty."""
+    found = [table.agg(F.max("fetched_at")).first()[0] for table in payload_tables]
+    return max((x for x in found if x is not None), default=None)
+
+
+def refetch_plan(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Stale searches and details in one list, those most viewed by users first."""
+    searches, details = read_table(spark, data_dir, "search_payloads"), read_table(spark, data_dir, "detail_payloads")
+    as_of = as_of or _last_fetch(searches, details)
+    hits = first_search_hit(spark, data_dir).select("title", "hit_id")
+    return enrich.refetch_plan(
+        enrich.stale_keys(index.titles(spark, data_dir), "title", searches, as_of),
+        enrich.stale_keys(hits.select(F.col("hit_id").alias("id")), "id", details, as_of),
+        hits, read_table(spark, data_dir, "session_events"))
+
+
+def card_updates(spark: SparkSession, data_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Cards that are new or changed by the responses landed after ``since``.
+
+    The store is filled with the earlier responses first.  ``since`` defaults to 30 days
+    before the last response.
+    """
+    tables = [read_table(spark, data_dir, "search_payloads"), read_table(spark, data_dir, "detail_payloads")]
+    last = _last_fetch(*tables)
+    since = since or (last - dt.timedelta(days=30) if last else dt.datetime(1970, 1, 1))
+    store = CardStore(spark, f"{run_dir(spark, 'card_updates')}/cards", index.catalog(spark, data_dir))
+    store.update(*[table.where(F.col("fetched_at") <= F.lit(since)) for table in tables])
+    return store.update(*[table.where(F.col("fetched_at") > F.lit(since)) for table in tables])

@@ -176,22 +176,18 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stemming.stemmed_texts(catalog(spark, data_dir), "item_id", "tag")
 
 
-def stemmed_neighbors(cat_df: DataFrame, k: int = NEIGHBORS_PER_ITEM):
-    vocab, vecs = vectors.vectorize_stemmed(cat_df)
-    return vocab, vecs, similarity.top_k_neighbors(vecs, k)
-
-
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to the stored catalogue and its stemmed 15-neighbour index."""
     return write_index(spark, data_dir, run_dir(spark, "index"))
 
 
-def write_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Write catalogue, vocabulary and stemmed neighbours under the new folder
-    ``root``; return the neighbour table as read back."""
+def write_index(spark: SparkSession, data_dir: str, root: str, stemmed: bool = True) -> DataFrame:
+    """Write catalogue, vocabulary and neighbours under the new folder ``root``;
+    return the neighbour table as read back.  Tags are stemmed unless told otherwise."""
     storage.write_catalog(_built_catalog(spark, data_dir), f"{root}/catalog")
     stored = storage.read_catalog(spark, f"{root}/catalog")
-    vocab, _, nbrs = stemmed_neighbors(stored)
+    vocab, vecs = vectors.vectorize_stemmed(stored) if stemmed else vectors.vectorize(stored)
+    nbrs = similarity.top_k_neighbors(vecs, NEIGHBORS_PER_ITEM)
     storage.write_vocabulary(vocab, f"{root}/vocabulary")
     storage.write_neighbors(nbrs, f"{root}/neighbors")
     return storage.read_neighbors(spark, f"{root}/neighbors")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from likeness.operators import fuzzy_join, recommend as rec, similarity, vectors
 from likeness.plans import index
 from likeness.sources import storage
-from likeness.sources.tables import read_table
+from likeness.sources.tables import read_table, stream_path
+from likeness.streaming import searches
+from likeness.workspace import run_dir
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -60,6 +62,15 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.MAX_N))
 
 
+def recommend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed queries read as a stream and answered from an index that is written once."""
+    root = run_dir(spark, "recommend_stream")
+    index.write_index(spark, data_dir, f"{root}/index", stemmed=False)
+    searches.run_searches(spark, stream_path(data_dir, "title_queries"), lambda asked: recommend_from_index(asked, f"{root}/index", "ratio"),
+                          f"{root}/answers", f"{root}/checkpoint")
+    return searches.read_answers(spark, f"{root}/answers")
+
+
 def recommend_from_index(queries: DataFrame, index_dir: str, scorer: str = "combined") -> DataFrame:
     """Answer ``queries`` (query_id, query, n) from an index that ``index.write_index`` stored."""
     spark = queries.sparkSession

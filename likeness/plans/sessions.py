@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likeness.operators import recommend as rec
-from likeness.operators import fuzzy_join, sessions, similarity, vectors
+from likeness.operators import clicks, fuzzy_join, sessions, similarity, vectors
 from likeness.plans import index
 from likeness.sources.tables import read_table, stream_path
 from likeness.streaming import sessions as streams
@@ -93,3 +93,18 @@ def selection_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         searches, extra_titles=resolved.select("title"),
     )
     return resolved.join(card, "title").select("user_id", *card.columns)
+
+
+def recommendation_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each title page's recommendations are clicked, by their rank."""
+    catalog = index.catalog(spark, data_dir)
+    _, vecs = vectors.vectorize(catalog)
+    return clicks.recommendation_clicks(_events(spark, data_dir), catalog, vecs)
+
+
+def watchlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five titles for each user that most of their watchlist points to."""
+    saved = sessions.saved_titles(_events(spark, data_dir))
+    catalog = index.catalog(spark, data_dir)
+    _, vecs = vectors.vectorize(catalog)
+    return rec.watchlist_recommendations(saved, catalog, similarity.top_k_neighbors(vecs, index.NEIGHBORS_PER_ITEM))
