@@ -14,6 +14,7 @@ tasks.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,7 +32,7 @@ from likeness.llm.frames import written
 from likeness.llm.words import slices, text_bytes, within
 
 #: Bytes of text that are encoded at a time, and bytes of a range of a longer text.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one task composes.
 FAN_IN = 8
@@ -45,6 +46,7 @@ _FRAGMENT = ("row long, part long, doc_id {id}, valid boolean, cut boolean, firs
 
 def _encoders(definition: str, model: bytes):
     """Both tokenizers, each as a function from texts to token lists, with the bytes of every token."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
