@@ -4,7 +4,8 @@
 longest common subsequence of code points (0 when either string is empty).
 
 The combined score also compares the texts with their words sorted, so that
-swapped words cost little.
+swapped words cost little, the query with the parts of longer titles, and the
+words that both have, so that a title is found by some of its words.
 
 Two implementations of L are provided: a NumPy kernel that scores one
 query against a whole block of titles at once (bit-parallel LCS, one
@@ -14,6 +15,8 @@ version for single pairs.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 _ONE = np.uint64(1)
@@ -21,6 +24,8 @@ _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 #: What a match of sorted words counts against one in the texts' own order.
 SORTED_WORDS_SHARE = 0.95
+#: What a match with a part of a title counts, and with one of a title over eight times as long.
+PART_SHARE, SMALL_PART_SHARE = 0.9, 0.5
 
 
 def codepoints(s: str) -> np.ndarray:
@@ -94,9 +99,51 @@ def sorted_words(s: str) -> str:
     return " ".join(sorted(s.split()))
 
 
-def combined_scores(query: str, block: TextBlock, sorted_block: TextBlock) -> np.ndarray:
-    """The better of the plain ratio and 95% of the ratio of the sorted words."""
-    return np.maximum(ratios(query, block), SORTED_WORDS_SHARE * ratios(sorted_words(query), sorted_block))
+class TitleBlock(TextBlock):
+    """A block of titles with what the combined score needs of their words."""
+
+    def __init__(self, texts: list[str]):
+        super().__init__(texts)
+        self.sorted = TextBlock([sorted_words(t) for t in texts])
+        self.rows_of: dict[str, list[int]] = {}
+        starts = []
+        for row, text in enumerate(texts):
+            for word in set(text.split()):
+                self.rows_of.setdefault(word, []).append(row)
+            starts += [(row, m.start()) for m in re.finditer(r"\S+", text)]
+        self.start_row, self.start = np.array(starts, np.int64).reshape(-1, 2).T
+
+
+def part_ratios(query: str, block: TitleBlock) -> np.ndarray:
+    """The best ratio of ``query`` with a part of each longer title that begins with a word
+    and is as long as the query; 0 for other titles."""
+    best, size = np.zeros(len(block.texts)), len(query)
+    longer = block.lengths[block.start_row] > size
+    if not size or not longer.any():
+        return best
+    row, at = block.start_row[longer], block.start[longer, None] + np.arange(size)
+    part = TextBlock([])
+    inside = at < block.lengths[row, None]
+    part.codes = np.where(inside, block.codes[row[:, None], np.minimum(at, block.codes.shape[1] - 1)], -1)
+    part.lengths, part.texts = inside.sum(axis=1), row
+    np.maximum.at(best, row, ratios(query, part))
+    return best
+
+
+def shared_words(query: str, block: TitleBlock) -> np.ndarray:
+    """How much of the distinct words of ``query`` each title has, by their letters, in percent."""
+    words, shared = set(query.split()), np.zeros(len(block.texts))
+    for word in words:
+        shared[block.rows_of.get(word, [])] += len(word)
+    return 100 * shared / max(sum(map(len, words)), 1)
+
+
+def combined_scores(query: str, block: TitleBlock) -> np.ndarray:
+    """The best of the plain ratio and the lowered scores of sorted words, parts and shared words."""
+    longest, shortest = np.maximum(block.lengths, len(query)), np.minimum(block.lengths, len(query))
+    share = np.where(longest > 8 * shortest, SMALL_PART_SHARE, PART_SHARE)
+    whole = np.maximum(ratios(query, block), SORTED_WORDS_SHARE * ratios(sorted_words(query), block.sorted))
+    return np.maximum(whole, share * np.maximum(part_ratios(query, block), shared_words(query, block)))
 
 
 # ---------------------------------------------------------------- pairs

@@ -46,11 +46,10 @@ def _kernel(mode: str, cutoff: float, scorer: str):
         if qdf.empty or tdf.empty:
             return _EMPTY.copy()
         titles = sorted(tdf["text"].tolist())
-        block = fuzzy.TextBlock(titles)
-        words = fuzzy.TextBlock([fuzzy.sorted_words(t) for t in titles]) if scorer == "combined" else None
+        block, score = (fuzzy.TitleBlock(titles), fuzzy.combined_scores) if scorer == "combined" else (fuzzy.TextBlock(titles), fuzzy.ratios)
         out_q, out_t, out_s = [], [], []
         for q in qdf["text"].tolist():
-            s = fuzzy.combined_scores(q, block, words) if words else fuzzy.ratios(q, block)
+            s = score(q, block)
             if mode == "best":
                 idx = np.array([np.argmax(s)])  # first maximum: smallest title among ties
             else:

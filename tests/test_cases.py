@@ -210,8 +210,16 @@ def test_ratio_examples():
     assert fuzzy.ratio("ring small", "small ring") == 50.0
     assert fuzzy.ratio("avengers", "The Avengers") == 70.0
     assert fuzzy.ratio("", "x") == 0.0
-    titles = ["small ring"]
-    assert fuzzy.combined_scores("ring small", fuzzy.TextBlock(titles), fuzzy.TextBlock(["ring small"])).tolist() == [95.0]
+
+
+@pytest.mark.parametrize("query,title", [
+    ("ring small", "small ring"), ("matrix", "The Matrix Reloaded"), ("Reloaded Matrix", "The Matrix Reloaded"),
+    ("The Matrix Reloaded 2003", "The Matrix Reloaded"), ("Matrx", "Matrix Code"), ("Beutiful", "A Beautiful Mind"),
+])
+def test_titles_are_found_by_some_of_their_words(query, title):
+    titles = sorted({"small ring", "The Matrix Reloaded", "A Beautiful Mind", "The Ring", "Rings of the Small", title})
+    scores = fuzzy.combined_scores(query, fuzzy.TitleBlock(titles))
+    assert titles[int(scores.argmax())] == title and scores.max() >= 60
 
 
 def test_vector_kernel_agrees_with_pairwise_ratio():

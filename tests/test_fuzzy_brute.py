@@ -196,14 +196,24 @@ def test_selection_cards_show_the_resolved_title(spark, brute):
             assert tuple(_norm(x) for x in r[1:]) == cards[r.title]
 
 
-def test_combined_scores_take_the_better_word_order(spark, brute):
+def test_combined_scores_take_the_best_way_to_match(spark, brute):
     from likeness.functions import fuzzy
 
+    def lowered(q, t):
+        """The score of a part of the title, or of the words that both have."""
+        part = 0
+        if q and len(t) > len(q):
+            starts = [i for i, c in enumerate(t) if not c.isspace() and (i == 0 or t[i - 1].isspace())]
+            part = max((fuzzy.ratio(q, t[i:i + len(q)]) for i in starts), default=0)
+        words = set(q.split())
+        both = 100 * sum(map(len, words & set(t.split()))) / max(sum(map(len, words)), 1)
+        return (0.5 if max(len(q), len(t)) > 8 * min(len(q), len(t)) else 0.9) * max(part, both)
+
     _, titles, _, scores, _ = brute
     want = {}
     for q in scores:
         for t in titles:
-            w = max(fuzzy.ratio(q, t), 0.95 * fuzzy.ratio(" ".join(sorted(q.split())), " ".join(sorted(t.split()))))
+            w = max(fuzzy.ratio(q, t), 0.95 * fuzzy.ratio(" ".join(sorted(q.split())), " ".join(sorted(t.split()))), lowered(q, t))
             if w >= 50:
                 want[(q, t)] = w
     got = {(r.query, r.title): r.score for r in search.fuzzy_weighted_scores(spark, data_dir("sf0.01")).collect()}
