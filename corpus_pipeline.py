@@ -26,7 +26,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
     benchmark = read(spark, data_dir, "benchmark")
     return on_documents(docs, lambda d: decontaminate.remove_contaminated(d, benchmark))
 
