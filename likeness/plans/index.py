@@ -143,6 +143,22 @@ def neighbors_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_neighbors(spark, f"{root}/neighbors")
 
 
+def cast_limited_neighbors(spark: SparkSession, data_dir: str, names: int = 5) -> DataFrame:
+    """The neighbour index of tags with only the first billed cast ``names``.
+
+    It is written beside the index of the full tags, under the same item ids.
+    """
+    from likeness.functions import text
+
+    full = catalog(spark, data_dir)
+    tag = text.build_tag(F.col("overview"), F.col("genres"), F.col("keywords"), F.slice(F.col("cast"), 1, names), F.col("crew"))
+    root = run_dir(spark, "neighbors_by_cast")
+    for name, items in (("neighbors", full), ("cast_limited_neighbors", full.select("item_id", tag.alias("tag")))):
+        _, vecs = vectors.vectorize(items)
+        storage.write_neighbors(similarity.top_k_neighbors(vecs, NEIGHBORS_PER_ITEM), f"{root}/{name}")
+    return storage.read_neighbors(spark, f"{root}/cast_limited_neighbors")
+
+
 def neighbors_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors_from_tags(spark, data_dir)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likeness.operators import fuzzy_join, recommend as rec, similarity, vectors
 from likeness.plans import index
@@ -62,6 +63,20 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.MAX_N))
 
 
+def recommendation_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each query's first n neighbours stay the same when tags are stemmed."""
+    queries, catalog = read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir)
+    seeds = rec.match_seeds(queries, catalog, 60.0, "ratio")
+    plain, stemmed = (similarity.neighbors_of(vectorize(catalog)[1], seeds, rec.MAX_N)
+                      for vectorize in (vectors.vectorize, vectors.vectorize_stemmed))
+    # A neighbour is shared from the n on that reaches it in both.
+    both = plain.join(stemmed.withColumnRenamed("rank", "other_rank"), ["item_id", "neighbor_id"]).select(
+        "item_id", F.greatest("rank", "other_rank").alias("shared_from"))
+    asked = seeds.select("query_id", "matched_title", rec.clamp_n(F.col("n")).alias("n"), "item_id")
+    return asked.join(both, "item_id", "left").groupBy("query_id", "matched_title", "n").agg(
+        F.count(F.when(F.col("shared_from") <= F.col("n"), 1)).cast("int").alias("shared"))
+
+
 def recommend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed queries read as a stream and answered from an index that is written once."""
     root = run_dir(spark, "recommend_stream")

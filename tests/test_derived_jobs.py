@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from likeness.functions import fuzzy
-from likeness.operators import clicks, numbering
+from likeness.operators import clicks, numbering, similarity, vectors
 from likeness.operators.card_store import CardStore
 from likeness.plans import enrichment, index, search, sessions
 from likeness.sources.tables import read_table
@@ -173,3 +173,21 @@ def test_answered_searches_continue_and_never_double(spark, tmp_path):
     answers.add(search.recommend_from_index(queries, index_dir, "ratio"), min(answers.finished()))  # a batch that is replayed
     (tmp_path / "answers" / "batch-0000000099-broken").mkdir()  # one that broke off
     assert rows_of_spark(searches.read_answers(spark, sink)) == rows_of_spark(search.recommend_by_ratio(spark, folder))
+
+
+def test_overlap_counts_neighbours_in_both_indexes(spark, folder, index_of):
+    _, first, near = index_of(folder)
+    stemmed = defaultdict(list)
+    for r in index.build_index(spark, folder).orderBy("item_id", "rank").collect():
+        stemmed[r.item_id].append(r.neighbor_id)
+    asked = {r.query_id: min(max(5 if r.n is None else r.n, 1), 15) for r in read_table(spark, folder, "title_queries").collect()}
+    matched = {r.query_id: r.title for r in search.fuzzy_best_match(spark, folder).collect()}
+    want = {(q, t, asked[q], len({i for i, _ in near[first[t]][:asked[q]]} & set(stemmed[first[t]][:asked[q]]))) for q, t in matched.items()}
+    assert {tuple(r) for r in search.recommendation_overlap(spark, folder).collect()} == want
+
+
+def test_later_names_of_the_cast_do_not_matter(spark, folder):
+    """With tags cut by hand, the same neighbours come out."""
+    tags = index.build_tags(spark, folder).select("item_id", F.col("tag_cast5").alias("tag"))
+    want = similarity.top_k_neighbors(vectors.vectorize(tags)[1], 15)
+    assert rows_of_spark(index.cast_limited_neighbors(spark, folder)) == rows_of_spark(want)
