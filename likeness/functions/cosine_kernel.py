@@ -1,4 +1,4 @@
-"""NumPy kernel for one pair of item blocks of the blocked cosine join.
+"""NumPy kernels that score the items of two blocks, or of one term's list, with each other.
 
 Scores follow one formula everywhere: ``dot / sqrt(ss_a * ss_b)`` with the
 dot product and both sums of squares exact integers (carried in float64 and
@@ -61,42 +61,52 @@ def top_k_rows(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k:
     return items, col_ids[order][keep], picked[keep]
 
 
-def pair_candidates(pdf: pd.DataFrame, k: int, mode: str, threshold: float) -> pd.DataFrame:
-    """Candidates from one block pair.
+def pair_candidates(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Best ``k`` other items, zero scores included, of each item of one block pair.
 
     ``pdf`` holds the rows of both blocks with columns lo, hi, block,
-    item_id, term_ids, counts.  ``mode`` is ``"topk"`` (best k other items
-    per item, zero scores included) or ``"pairs"`` (every pair with score at
-    or above ``threshold``, smaller id first).
+    item_id, term_ids, counts.
     """
-    lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-    left = pdf[pdf["block"] == lo].sort_values("item_id")
-    right = left if lo == hi else pdf[pdf["block"] == hi].sort_values("item_id")
+    left, right = _sides(pdf, "block")
     lid = left["item_id"].to_numpy(np.int64)
     rid = right["item_id"].to_numpy(np.int64)
     scores = block_scores(left, right)
-    if mode == "topk":
-        i1, n1, s1 = top_k_rows(scores, lid, rid, k, exclude_self=True)
-        parts = [(i1, n1, s1)]
-        if lo != hi:
-            parts.append(top_k_rows(scores.T, rid, lid, k, exclude_self=True))
-        return pd.DataFrame(
-            {
-                "item_id": np.concatenate([p[0] for p in parts]),
-                "neighbor_id": np.concatenate([p[1] for p in parts]),
-                "score": np.concatenate([p[2] for p in parts]),
-            }
-        )
-    mask = scores >= threshold
-    if lo == hi:
-        mask &= lid[:, None] < rid[None, :]
-    r, c = np.nonzero(mask)
-    a, b = lid[r], rid[c]
+    parts = [top_k_rows(scores, lid, rid, k, exclude_self=True)]
+    if left is not right:
+        parts.append(top_k_rows(scores.T, rid, lid, k, exclude_self=True))
     return pd.DataFrame(
-        {"item_id": np.minimum(a, b), "other_id": np.maximum(a, b), "score": scores[r, c]}
+        {
+            "item_id": np.concatenate([p[0] for p in parts]),
+            "neighbor_id": np.concatenate([p[1] for p in parts]),
+            "score": np.concatenate([p[2] for p in parts]),
+        }
     )
 
 
+def _sides(pdf: pd.DataFrame, block: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The rows of the blocks ``lo`` and ``hi``, in id order; one frame if they are the same."""
+    lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
+    left = pdf[pdf[block] == lo].sort_values("item_id")
+    return left, left if lo == hi else pdf[pdf[block] == hi].sort_values("item_id")
+
+
+def listed_pairs(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Pairs scoring at least ``threshold`` among the items of one term's list.
+
+    ``listed`` holds all terms under which an item is listed.  A pair that
+    meets under several of them is returned under the smallest only.
+    """
+    left, right = _sides(pdf, "part")
+    scores = block_scores(left, right)
+    near = scores >= threshold
+    rows, columns = np.nonzero(np.triu(near, 1) if left is right else near)
+    term, of_left, of_right = pdf["term_id"].iloc[0], left["listed"].to_numpy(), right["listed"].to_numpy()
+    first = np.array([np.intersect1d(of_left[r], of_right[c])[0] == term for r, c in zip(rows, columns)], dtype=bool)
+    rows, columns = rows[first], columns[first]
+    a, b = left["item_id"].to_numpy(np.int64)[rows], right["item_id"].to_numpy(np.int64)[columns]
+    return pd.DataFrame({"item_id": np.minimum(a, b), "other_id": np.maximum(a, b), "score": scores[rows, columns]})
+
+
 def seed_candidates(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
     """Best ``k`` other items of one block for each seed (``is_seed``) sent to it."""
     pdf = pdf.sort_values("item_id")

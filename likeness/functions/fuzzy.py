@@ -16,12 +16,18 @@ version for single pairs.
 from __future__ import annotations
 
 import re
+from functools import cached_property
 
 import numpy as np
 
 _ONE = np.uint64(1)
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+#: Letters are counted in this many groups, so that every alphabet fits.
+LETTER_GROUPS = 64
+#: Texts compared before the rest is judged by its letters.
+FIRST_COMPARED = 16
+
 #: What a match of sorted words counts against one in the texts' own order.
 SORTED_WORDS_SHARE = 0.95
 #: What a match with a part of a title counts, and with one of a title over eight times as long.
@@ -44,6 +50,61 @@ class TextBlock:
             if t:
                 self.codes[i, : len(t)] = codepoints(t)
 
+    @cached_property
+    def letters(self) -> np.ndarray:
+        """How often each text has each letter, as ``letter_counts`` counts them."""
+        return np.array([letter_counts(t) for t in self.texts], dtype=np.int32).reshape(-1, LETTER_GROUPS)
+
+    def take(self, rows: np.ndarray) -> TextBlock:
+        """The texts of ``rows`` alone, for ``ratios``."""
+        part = TextBlock([])
+        part.texts, part.codes, part.lengths = [self.texts[r] for r in rows], self.codes[rows], self.lengths[rows]
+        return part
+
+    def reaching(self, query: str, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows whose ratio with ``query`` is at least ``cutoff``, and their ratios.
+
+        Only rows whose letters allow it are compared.
+        """
+        rows = np.flatnonzero(ratio_bounds(query, self) >= cutoff)
+        scores = ratios(query, self.take(rows))
+        return rows[scores >= cutoff], scores[scores >= cutoff]
+
+    def best(self, query: str, least: float = 0.0) -> tuple[float, str] | None:
+        """(negated ratio, text) of the first text with the highest ratio; None if all stay below ``least``.
+
+        The texts with the most promising letters are compared first; what
+        they reach rules out most of the others.
+        """
+        bounds = ratio_bounds(query, self)
+        promising = np.argsort(-bounds, kind="stable")[:FIRST_COMPARED]
+        least = max(least, ratios(query, self.take(promising)).max(initial=0.0))
+        rows, scores = self.reaching(query, least) if least > 0 else (np.arange(len(self.texts)), np.zeros(len(self.texts)))
+        return _first_best(self.texts, rows, scores)
+
+
+def _first_best(texts: list[str], rows: np.ndarray, scores: np.ndarray) -> tuple[float, str] | None:
+    return (-float(scores.max()), texts[rows[np.argmax(scores)]]) if len(rows) else None
+
+
+def letter_counts(text: str) -> np.ndarray:
+    """Occurrences of each letter; letters that are LETTER_GROUPS apart count as one."""
+    return np.bincount(codepoints(text) % LETTER_GROUPS, minlength=LETTER_GROUPS)
+
+
+def ratio_bounds(query: str, block: TextBlock) -> np.ndarray:
+    """What the ratio of ``query`` with each text can be at most: as if all letters they share were in order."""
+    shared = np.minimum(block.letters, letter_counts(query)).sum(axis=1)
+    return 200.0 * shared / np.maximum(len(query) + block.lengths, 1)
+
+
+def blocks_by_length(texts: list[str], kind: type[TextBlock]) -> list[TextBlock]:
+    """Sorted blocks of texts of similar length, so that one long text doesn't widen the rows of all."""
+    sizes: dict[int, list[str]] = {}
+    for text in sorted(texts):
+        sizes.setdefault(len(text).bit_length(), []).append(text)
+    return [kind(of_size) for of_size in sizes.values()]
+
 
 def lcs_lengths(query: str, block: TextBlock) -> np.ndarray:
     """LCS length of ``query`` with every string of ``block``."""
@@ -113,6 +174,16 @@ class TitleBlock(TextBlock):
             starts += [(row, m.start()) for m in re.finditer(r"\S+", text)]
         self.start_row, self.start = np.array(starts, np.int64).reshape(-1, 2).T
 
+    def reaching(self, query: str, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows whose combined score with ``query`` is at least ``cutoff``, and their scores."""
+        scores = combined_scores(query, self)
+        rows = np.flatnonzero(scores >= cutoff)
+        return rows, scores[rows]
+
+    def best(self, query: str, least: float = 0.0) -> tuple[float, str] | None:
+        """(negated score, text) of the first text with the highest combined score; None below ``least``."""
+        return _first_best(self.texts, *self.reaching(query, least))
+
 
 def part_ratios(query: str, block: TitleBlock) -> np.ndarray:
     """The best ratio of ``query`` with a part of each longer title that begins with a word

@@ -5,7 +5,9 @@ query texts and distinct titles are hashed into blocks, and each (query
 block, title block) pair is one cogroup of bounded size scored in NumPy.  A
 cogroup emits only what survives -- pairs at or above a cutoff, or each
 query's best title in that block -- so the shuffle carries the two inputs
-replicated across blocks plus a small candidate table.
+replicated across blocks plus a small candidate table.  For the plain ratio,
+the letters of two texts bound their score, and only pairs that can still
+matter are compared.
 
 Ties between titles go to the title first in code-point order, which is
 also Python's string order.  Per-query answers are computed once per
@@ -16,7 +18,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,22 +46,21 @@ def _kernel(mode: str, cutoff: float, scorer: str):
     def run(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or tdf.empty:
             return _EMPTY.copy()
-        titles = sorted(tdf["text"].tolist())
-        block, score = (fuzzy.TitleBlock(titles), fuzzy.combined_scores) if scorer == "combined" else (fuzzy.TextBlock(titles), fuzzy.ratios)
-        out_q, out_t, out_s = [], [], []
+        kind = fuzzy.TitleBlock if scorer == "combined" else fuzzy.TextBlock
+        blocks = fuzzy.blocks_by_length(tdf["text"].tolist(), kind)
+        found = []
         for q in qdf["text"].tolist():
-            s = score(q, block)
             if mode == "best":
-                idx = np.array([np.argmax(s)])  # first maximum: smallest title among ties
-            else:
-                idx = np.nonzero(s >= cutoff)[0]
-            scores = s[idx]
-            out_q.extend([q] * len(idx))
-            out_t.extend(titles[i] for i in idx.tolist())
-            out_s.extend(scores.tolist())
-        if not out_q:
-            return _EMPTY.copy()
-        return pd.DataFrame({"query": out_q, "title": out_t, "score": pd.Series(out_s, dtype="float64")})
+                top = None
+                for block in blocks:
+                    other = block.best(q, -top[0] if top else 0.0)
+                    top = min(filter(None, (top, other)))  # the smallest title among equal scores
+                found.append((q, top[1], -top[0]))
+                continue
+            for block in blocks:
+                rows, scores = block.reaching(q, cutoff)
+                found += [(q, block.texts[r], s) for r, s in zip(rows.tolist(), scores.tolist())]
+        return pd.DataFrame(found, columns=["query", "title", "score"]) if found else _EMPTY.copy()
 
     return run
 
@@ -182,10 +182,8 @@ def blocked_best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60
         for rows in batches:
             found = []
             for query, group in rows.groupby("query", sort=False):
-                candidates = sorted(group["title"])
-                scores = fuzzy.ratios(query, fuzzy.TextBlock(candidates))
-                i = int(np.argmax(scores))
-                found.append((query, candidates[i], float(scores[i])))
+                negated, title = fuzzy.TextBlock(sorted(group["title"])).best(query)
+                found.append((query, title, -negated))
             yield pd.DataFrame(found, columns=["query", "title", "score"])
 
     salted = pairs.repartition("query", F.pmod(F.xxhash64("title"), F.lit(salts)))

@@ -3,9 +3,9 @@
 Items are hashed into B blocks.  Each unordered block pair becomes one
 group holding the two blocks' sparse vectors (at most ``2 * block_size``
 rows, whatever the data), scored in NumPy; a group emits only k candidates
-per item (or only the pairs above a threshold), never all its pairs.  Each
-vector is shipped to B groups, so the shuffle carries N * B vectors and
-N * B * k candidates; the final per-item top-k is over B * k candidates.
+per item, never all its pairs.  Each vector is shipped to B groups, so the
+shuffle carries N * B vectors and N * B * k candidates; the final per-item
+top-k is over B * k candidates.
 
 Zero scores need no special path: every pair is scored inside its block
 pair, so items with few similar items are filled up with zero-score items
@@ -31,13 +31,6 @@ _TOPK_SCHEMA = T.StructType(
         T.StructField("score", T.DoubleType()),
     ]
 )
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("item_id", T.LongType()),
-        T.StructField("other_id", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
 
 
 def _block_count(spark, n: int, block_size: int) -> int:
@@ -62,19 +55,18 @@ def _block_pairs(vectors: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _candidates(vectors: DataFrame, k: int, mode: str, threshold: float, block_size: int) -> DataFrame:
+def _candidates(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
     pairs = _block_pairs(vectors, block_size)
-    schema = _TOPK_SCHEMA if mode == "topk" else _PAIR_SCHEMA
 
     def kernel(pdf):
-        return pair_candidates(pdf, k, mode, threshold)
+        return pair_candidates(pdf, k)
 
     # One task per block pair (up to a cap): AQE would merge these small
     # inputs into a few tasks although each carries a full block product.
     spark = vectors.sparkSession
     cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
     pairs = pairs.repartition(cap, "lo", "hi")
-    return pairs.groupBy("lo", "hi").applyInPandas(kernel, schema)
+    return pairs.groupBy("lo", "hi").applyInPandas(kernel, _TOPK_SCHEMA)
 
 
 def top_k_neighbors(vectors: DataFrame, k: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -83,7 +75,7 @@ def top_k_neighbors(vectors: DataFrame, k: int = 15, block_size: int = BLOCK_SIZ
     Ranked by score descending, then neighbor_id ascending; zero scores are
     kept, only the item itself is excluded.
     """
-    return _ranked(_candidates(vectors, k, "topk", 0.0, block_size), k)
+    return _ranked(_candidates(vectors, k, block_size), k)
 
 
 def neighbors_of(vectors: DataFrame, seeds: DataFrame, k: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -115,13 +107,6 @@ def _ranked(cands: DataFrame, k: int) -> DataFrame:
     return ranked.select("item_id", "neighbor_id", F.col("rank").cast("int"), "score")
 
 
-def cosine_pairs(vectors: DataFrame, threshold: float = 0.5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every unordered pair (item_id < other_id) with score >= threshold."""
-    if threshold <= 0:
-        raise ValueError("threshold must be positive; a zero threshold lists all pairs")
-    return _candidates(vectors, 0, "pairs", threshold, block_size)
-
-
 def exclude_first(neighbors: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """Rank every item including the item itself and drop the first entry.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from likeness.functions import stemming
 from likeness.operators import catalog as cat
-from likeness.operators import duplicates, similarity, vectors
+from likeness.operators import duplicates, similarity, threshold_join, vectors
 from likeness.sources import storage
 from likeness.sources.tables import read_table
 from likeness.workspace import cut_lineage, run_dir
@@ -184,7 +184,7 @@ def neighbor_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All item pairs with cosine similarity of at least 0.5."""
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
-    return similarity.cosine_pairs(vecs, 0.5)
+    return threshold_join.cosine_pairs(vecs, 0.5)
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

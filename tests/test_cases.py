@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from likeness.functions import fuzzy, json_lists, labels, media, stemming, text
 from likeness.operators import catalog as cat
-from likeness.operators import enrich, numbering, profile, sessions, similarity, vectors
+from likeness.operators import enrich, numbering, profile, sessions, similarity, threshold_join, vectors
 from likeness.sources import payloads
 from likeness.sources.tables import MOVIES, SEARCH_PAYLOADS
 
@@ -62,7 +62,7 @@ def test_vocabulary_cut_counts_occurrences_and_breaks_ties_by_term(spark, tag_ve
 
 def test_cosine_pairs_and_symmetry(spark, tag_vectors):
     _, _, vecs = tag_vectors
-    pairs = {(r.item_id, r.other_id): r.score for r in similarity.cosine_pairs(vecs, 0.5).collect()}
+    pairs = {(r.item_id, r.other_id): r.score for r in threshold_join.cosine_pairs(vecs, 0.5).collect()}
     assert set(pairs) == {(0, 1), (2, 3)}
     top = similarity.top_k_neighbors(vecs, k=4).collect()
     s = {(r.item_id, r.neighbor_id): r.score for r in top}

@@ -219,3 +219,19 @@ def test_combined_scores_take_the_best_way_to_match(spark, brute):
     got = {(r.query, r.title): r.score for r in search.fuzzy_weighted_scores(spark, data_dir("sf0.01")).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+
+
+def test_letters_leave_few_titles_to_compare(brute):
+    from likeness.functions import fuzzy
+
+    _, titles, _, scores, _ = brute
+    block = fuzzy.TextBlock(titles)
+    possible = sum(int((fuzzy.ratio_bounds(q, block) >= 60).sum()) for q in scores)
+    assert possible < 0.5 * len(scores) * len(titles)
+
+
+def test_one_very_long_title_does_not_widen_the_others():
+    from likeness.functions import fuzzy
+
+    blocks = fuzzy.blocks_by_length(["short title", "another title", "x" * 1_000_000], fuzzy.TextBlock)
+    assert sum(b.codes.size for b in blocks) < 1_000_100

@@ -45,3 +45,15 @@ def test_top_k_is_a_prefix_of_top_k_plus_one(spark, docs, k):
     small = sorted(tuple(r) for r in similarity.top_k_neighbors(vecs, k, block_size=3).collect())
     big = sorted(tuple(r) for r in similarity.top_k_neighbors(vecs, k + 1, block_size=5).collect() if r.rank <= k)
     assert small == big
+
+
+@settings(max_examples=300, deadline=None)
+@given(TEXT, st.lists(TEXT, min_size=1, max_size=25, unique=True), st.sampled_from([1, 30, 50, 60, 100]))
+def test_texts_ruled_out_by_their_letters_do_not_matter(query, texts, cutoff):
+    scores = {t: fuzzy.ratio(query, t) for t in texts}
+    blocks = fuzzy.blocks_by_length(texts, fuzzy.TextBlock)
+    assert sorted(t for b in blocks for t in b.texts) == sorted(texts)
+    found = {b.texts[r]: s for b in blocks for r, s in zip(*b.reaching(query, cutoff))}
+    assert found == {t: s for t, s in scores.items() if s >= cutoff}
+    assert fuzzy.TextBlock(sorted(texts)).best(query) == min((-s, t) for t, s in scores.items())
+    assert fuzzy.TextBlock(texts).best(query, 101) is None
