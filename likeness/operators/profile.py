@@ -75,3 +75,23 @@ def catalog_metrics(catalog: DataFrame) -> DataFrame:
         F.count_if(first).alias("items"),
         F.count_distinct(F.when(F.col("genre") != "", F.col("genre"))).alias("genres"),
     )
+
+
+def title_join_faults(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """Ids for which a join on titles goes wrong.
+
+    (id, movie_title, credits_title, joined_own, foreign_credits): a movie is
+    not joined to the credits with its own id, or ``foreign_credits`` other
+    ids have credits under its title.  Copied rows count once; rows without an
+    id are left out.
+    """
+    own = movies.where("id is not null").groupBy("id").agg(F.min("title").alias("movie_title"))
+    theirs = credits.where("movie_id is not null").groupBy(F.col("movie_id").alias("id")).agg(F.min("title").alias("credits_title"))
+    holders = theirs.where("credits_title is not null").groupBy(F.col("credits_title").alias("movie_title")).agg(
+        F.count(F.lit(1)).alias("holders"))
+    joined_own = F.coalesce(F.col("movie_title") == F.col("credits_title"), F.lit(False))
+    return (own.join(theirs, "id", "full").join(holders, "movie_title", "left")
+            .withColumn("joined_own", joined_own)
+            .withColumn("foreign_credits", F.coalesce("holders", F.lit(0)) - F.col("joined_own").cast("bigint"))
+            .where("not joined_own or foreign_credits > 0")
+            .select("id", "movie_title", "credits_title", "joined_own", "foreign_credits"))

@@ -38,6 +38,18 @@ def match_seeds(queries: DataFrame, catalog: DataFrame, cutoff: float = 60.0, sc
         "query_id", F.col("title").alias("matched_title"), "n"), catalog)
 
 
+def first_item_matches(queries: DataFrame, catalog: DataFrame, cutoff: float = 50.0) -> DataFrame:
+    """(query, matched_title, item_id): for each text, the first catalogue item with the best title.
+
+    Among titles of equal ratio the smallest item id wins.  Texts whose best
+    ratio is below ``cutoff`` have no row.
+    """
+    firsts = cat.first_row_per_title(catalog)
+    near = fuzzy_join.score_pairs(queries, firsts, cutoff).join(firsts, "title")
+    best = near.groupBy("query").agg(F.min(F.struct((-F.col("score")).alias("negated"), "item_id", "title")).alias("best"))
+    return cut_lineage(best.select("query", F.col("best.title").alias("matched_title"), "best.item_id"))
+
+
 def answer(seeds: DataFrame, catalog: DataFrame, neighbors: DataFrame, key: str = "query_id") -> DataFrame:
     """(key, matched_title, rank, title, score) for ranks 1 to each seed row's ``n``."""
     titles = catalog.select(F.col("item_id").alias("neighbor_id"), "title")

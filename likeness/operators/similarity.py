@@ -135,3 +135,25 @@ def neighbor_titles(neighbors: DataFrame, catalog: DataFrame) -> DataFrame:
         "left",
     )
     return out.select("item_id", "rank", "title", "neighbor_id", "neighbor_title", "score")
+
+
+def neighbor_reasons(neighbors: DataFrame, vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(item_id, rank, neighbor_id, reasons): the terms that both items have, the weightiest first.
+
+    A term's weight is the product of its two counts, its part of the dot
+    product behind the score.  Equal weights are in code-point order.
+    """
+    entry = F.explode(F.arrays_zip("term_ids", "counts")).alias("entry")
+    named = (vectors.select("item_id", entry).select("item_id", F.col("entry.term_ids").alias("term_id"), F.col("entry.counts").alias("n"))
+             .join(vocabulary.select("term_id", "term"), "term_id")
+             # At most one entry for each term of the vocabulary.
+             .groupBy("item_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("terms")))
+    theirs = named.select(F.col("item_id").alias("neighbor_id"), F.col("terms").alias("their_terms"))
+    rows = neighbors.select("item_id", "rank", "neighbor_id").join(named, "item_id", "left").join(theirs, "neighbor_id", "left")
+    both = F.array_intersect(F.map_keys("terms"), F.map_keys("their_terms"))
+    # Sorted by the negated weight, then by the term.
+    weighted = F.array_sort(F.transform(both, lambda t: F.struct(
+        (-F.element_at("terms", t) * F.element_at("their_terms", t)).alias("negated"), t.alias("term"))))
+    reasons = F.transform(weighted, lambda w: F.struct(w["term"].alias("term"), (-w["negated"]).alias("weight")))
+    none = F.array().cast("array<struct<term:string,weight:bigint>>")
+    return rows.select("item_id", "rank", "neighbor_id", F.coalesce(reasons, none).alias("reasons"))

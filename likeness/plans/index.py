@@ -181,6 +181,12 @@ def neighbor_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.neighbor_titles(nbrs, cat_df)
 
 
+def neighbor_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each neighbour is recommended: the terms it shares with the item."""
+    _, vocab, vecs, nbrs = _neighbors(spark, data_dir)
+    return similarity.neighbor_reasons(nbrs, vecs, vocab)
+
+
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All item pairs with cosine similarity of at least 0.5."""
     _, vecs = vectors.vectorize(catalog(spark, data_dir))
@@ -276,6 +282,13 @@ def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_counts_with_fill(projected, cat.filled_columns(projected))
 
 
+def title_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that the title join parts from their credits or gives those of others, and credits left over."""
+    from likeness.operators import profile
+
+    return profile.title_join_faults(*_raw(spark, data_dir))
+
+
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the filled join and how many repeat an earlier row."""
     from likeness.operators import profile

@@ -280,3 +280,25 @@ reach(node, root) AS (
 groups AS (SELECT node, min(root) AS group_id FROM reach GROUP BY node)
 SELECT node AS item_id, group_id, (count(*) OVER (PARTITION BY group_id))::BIGINT AS size FROM groups
 """
+
+TITLE_JOIN_FAULTS = """
+WITH m AS (SELECT DISTINCT id, title FROM movies), c AS (SELECT DISTINCT movie_id, title FROM credits),
+ids AS (SELECT id FROM m UNION SELECT movie_id FROM c),
+checked AS (
+    SELECT ids.id, m.title AS movie_title, c.title AS credits_title, coalesce(m.title = c.title, false) AS joined_own,
+           (SELECT count(*) FROM c AS other WHERE other.title = m.title AND other.movie_id <> ids.id) AS foreign_credits
+    FROM ids LEFT JOIN m ON m.id = ids.id LEFT JOIN c ON c.movie_id = ids.id)
+SELECT * FROM checked WHERE NOT joined_own OR foreign_credits > 0
+"""
+
+SHARED_TERMS = f"""
+WITH v AS (SELECT item_id, unnest(term_ids) AS term_id, unnest(counts) AS n FROM ({COUNT_VECTORS})),
+shared AS (
+    SELECT a.item_id, b.item_id AS neighbor_id, list({{'term': w.term, 'weight': a.n * b.n}} ORDER BY a.n * b.n DESC, w.term) AS reasons
+    FROM ({NEIGHBOR_ROWS}) AS k JOIN v AS a ON a.item_id = k.item_id
+    JOIN v AS b ON b.item_id = k.neighbor_id AND b.term_id = a.term_id
+    JOIN ({VOCABULARY}) AS w ON w.term_id = a.term_id
+    GROUP BY ALL)
+SELECT k.item_id, k.rank, k.neighbor_id, coalesce(s.reasons, []) AS reasons
+FROM ({NEIGHBOR_ROWS}) AS k LEFT JOIN shared AS s ON s.item_id = k.item_id AND s.neighbor_id = k.neighbor_id
+"""

@@ -63,6 +63,24 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.MAX_N))
 
 
+def notebook_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five titles for each typed text, and a row of rank 0 for each text that matches none.
+
+    Texts match in row order at ratio 50.  The first ranked item is dropped as
+    the searched one, although it may be a copy of it.
+    """
+    queries, catalog = read_table(spark, data_dir, "title_queries").where("query is not null"), index.catalog(spark, data_dir)
+    matches = rec.first_item_matches(queries, catalog)
+    _, vecs = vectors.vectorize(catalog)
+    own = vecs.join(matches.select("item_id").distinct(), "item_id", "left_semi")
+    ranked = similarity.exclude_first(similarity.neighbors_of(vecs, matches, 6), own, 5)
+    titles = catalog.select(F.col("item_id").alias("neighbor_id"), "title")
+    found = matches.join(ranked, "item_id").join(titles, "neighbor_id").select("query", "rank", "matched_title", "title")
+    missed = queries.join(matches, "query", "left_anti").select(
+        "query_id", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("matched_title"), F.lit(None).cast("string").alias("title"))
+    return queries.join(found, "query").select("query_id", "rank", "matched_title", "title").unionByName(missed)
+
+
 def recommendation_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each query's first n neighbours stay the same when tags are stemmed."""
     queries, catalog = read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir)

@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Texts that spreadsheets and data frame libraries write for a missing value.
+MISSING_SPELLINGS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
@@ -42,8 +49,15 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
         "errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV written as above, with ``schema``, losing nothing."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, na_values: tuple[str, ...] = ()) -> DataFrame:
+    """Read headed CSV written as above, with ``schema``, losing nothing.
+
+    A field whose whole text is one of ``na_values``, quoted or not, is null in every column.
+    """
+    if na_values:
+        # Numbers are read as text first: a spelling of null is no number.
+        texts = read_csv(spark, path, T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+        return texts.select(*[F.when(~F.col(f.name).isin(*na_values), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema])
     return (
         spark.read.options(header="true", sep=",", quote='"', escape='"', encoding="UTF-8")
         # A quoted field equal to nullValue would become null as well, so this is

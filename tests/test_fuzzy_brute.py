@@ -101,6 +101,27 @@ def test_recommend_by_ratio_matches_brute_force(spark, brute):
     assert got == want
 
 
+def test_notebook_answers_match_brute_force(spark, brute):
+    con, titles, queries, scores, _ = brute
+    catalog = con.sql(f"SELECT item_id, title FROM ({index_sql.CATALOG_ROWS})").fetchall()
+    first, title_of, after = {}, dict(catalog), {}
+    for item, title in sorted(catalog):
+        first.setdefault(title, item)
+    for item, rank, neighbor in con.sql(f"SELECT item_id, rank, neighbor_id FROM ({index_sql.TOP_FIVE_AFTER_FIRST})").fetchall():
+        after.setdefault(item, {})[rank] = neighbor
+    want = []
+    for qid, q, _ in queries:
+        if q is None:
+            continue
+        score, negated_item = max((s, -first[t]) for s, t in zip(scores[q], titles))
+        if score < 50:
+            want.append((qid, 0, None, None))
+        else:
+            want += [(qid, r, title_of[-negated_item], title_of[n]) for r, n in after[-negated_item].items()]
+    got = [tuple(r) for r in search.notebook_recommend(spark, data_dir("sf0.01")).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_near_duplicate_groups_are_components_of_the_pair_graph(spark):
     from likeness.plans import index
 

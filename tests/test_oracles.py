@@ -84,6 +84,8 @@ CATALOGUE = [
     (index.top_k_neighbors, index_sql.TOP_FIVE),
     (index.top_k_neighbors_exclude_first, index_sql.TOP_FIVE_AFTER_FIRST),
     (index.cosine_pairs, index_sql.SIMILAR_PAIRS),
+    (index.neighbor_reasons, index_sql.SHARED_TERMS),
+    (index.title_join_audit, index_sql.TITLE_JOIN_FAULTS),
     (index.neighbor_titles, index_sql.NEIGHBOR_TITLE_ROWS),
     (index.near_duplicate_groups, index_sql.NEAR_DUPLICATE_GROUPS),
 ]
