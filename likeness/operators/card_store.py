@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from likeness.operators import cards, enrich
 from likeness.sources.payloads import latest_per_key
 from likeness.sources.tables import DETAIL_PAYLOADS, SEARCH_PAYLOADS
+from likeness.workspace import table_versions
 
 CHANGES = "title string, change string, changed_columns array<string>"
 
@@ -51,14 +52,7 @@ class CardStore:
 
     def versions(self) -> tuple[list[str], int]:
         """The complete versions in order, and the highest number of any version."""
-        new_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        root = new_path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return [], 0
-        names = sorted(s.getPath().getName() for s in fs.listStatus(root))
-        complete = [f"{self.root}/{n}" for n in names if fs.exists(new_path(f"{self.root}/{n}/cards/_SUCCESS"))]
-        return complete, int(names[-1][1:]) if names else 0
+        return table_versions(self.spark, self.root, "cards")
 
     def cards(self) -> DataFrame:
         """The current cards, with ``hit_id``, the movie that each takes its details from."""

@@ -88,14 +88,22 @@ def drop_null_titles(df: DataFrame, column: str = "title") -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def assign_item_ids(movies: DataFrame, credits: DataFrame) -> DataFrame:
+def assign_item_ids(movies: DataFrame, credits: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """(item_id, id, movie_id, title): the title join's rows, numbered from 0.
 
     The order is (id, movie_id, title); rows tied in all three are copies.  Only
     these columns are joined, once, and stored: numbering reads them several times.
+
+    With ``numbered``, the rows of an earlier call, only rows of other pairs of
+    id and movie_id are returned, numbered on from those.
     """
-    keys = cut_lineage(join_on_title(movies, credits).select("id", "movie_id", "title"))
-    return number_rows(keys, ["id", "movie_id", "title"], name="item_id", start=0).select("item_id", "id", "movie_id", "title")
+    keys, start = join_on_title(movies, credits).select("id", "movie_id", "title"), 0
+    if numbered is not None:
+        known = numbered.select(F.col("id").alias("_id"), F.col("movie_id").alias("_movie_id"))
+        same = F.col("id").eqNullSafe(F.col("_id")) & F.col("movie_id").eqNullSafe(F.col("_movie_id"))
+        keys, start = keys.join(known, same, "left_anti"), numbered.count()
+    return number_rows(cut_lineage(keys), ["id", "movie_id", "title"], name="item_id", start=start).select(
+        "item_id", "id", "movie_id", "title")
 
 
 def catalog_titles(movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -126,7 +134,12 @@ def parse_catalog(filled: DataFrame, cast_limit: int | None = None) -> DataFrame
 def build_catalog(movies: DataFrame, credits: DataFrame, cast_limit: int | None = None) -> DataFrame:
     """Raw items and credits to the catalogue: item_id, the fourteen
     columns with lists parsed and nulls filled, and the unstemmed tag."""
-    items = assign_item_ids(movies, credits).withColumnsRenamed({"id": "_id", "movie_id": "_movie_id", "title": "_title"})
+    return catalog_of(assign_item_ids(movies, credits), movies, credits, cast_limit)
+
+
+def catalog_of(items: DataFrame, movies: DataFrame, credits: DataFrame, cast_limit: int | None = None) -> DataFrame:
+    """The catalogue rows of ``items``, which ``assign_item_ids`` numbered."""
+    items = items.withColumnsRenamed({"id": "_id", "movie_id": "_movie_id", "title": "_title"})
     # Copies are in the numbered rows already, so one of each raw row is joined.
     m, c = movies.dropDuplicates(["title", "id"]), credits.dropDuplicates(["title", "movie_id"]).withColumnRenamed("title", "_t")
     wide = items.join(m, (F.col("_title") == m["title"]) & F.col("_id").eqNullSafe(m["id"]))

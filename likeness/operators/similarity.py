@@ -75,33 +75,42 @@ def top_k_neighbors(vectors: DataFrame, k: int = 15, block_size: int = BLOCK_SIZ
     Ranked by score descending, then neighbor_id ascending; zero scores are
     kept, only the item itself is excluded.
     """
-    return _ranked(_candidates(vectors, k, block_size), k)
+    return best_ranked(_candidates(vectors, k, block_size), k)
 
 
 def neighbors_of(vectors: DataFrame, seeds: DataFrame, k: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
     """As ``top_k_neighbors``, but only for the items whose ids ``seeds`` holds.
 
-    Blocks of seeds meet blocks of items, so the work grows with the seeds and
-    not with the square of the items.  ``seeds`` is read twice: store it first.
+    ``seeds`` is read twice: store it first.
     """
     wanted = seeds.select("item_id").distinct()
-    seed_blocks = max(1, math.ceil(wanted.count() / block_size))
+    return neighbors_among(vectors.join(wanted, "item_id", "left_semi"), vectors, k, block_size)
+
+
+def neighbors_among(seeds: DataFrame, vectors: DataFrame, k: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The best ``k`` of ``vectors`` for each vector of ``seeds``, itself excluded.
+
+    Blocks of seeds meet blocks of items, so the work grows with the seeds and
+    not with the square of the items.
+    """
+    seed_blocks = max(1, math.ceil(seeds.count() / block_size))
     item_blocks = _block_count(vectors.sparkSession, vectors.count(), block_size)
 
     def blocks(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return side.withColumn(own, F.pmod(F.xxhash64("item_id"), F.lit(own_blocks)).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
-    asked = blocks(vectors.join(wanted, "item_id", "left_semi"), "seed_block", seed_blocks, "item_block", item_blocks)
+    asked = blocks(seeds, "seed_block", seed_blocks, "item_block", item_blocks)
     items = blocks(vectors, "item_block", item_blocks, "seed_block", seed_blocks)
     rows = asked.withColumn("is_seed", F.lit(True)).unionByName(items.withColumn("is_seed", F.lit(False)))
     # One task per pair of blocks; AQE would merge them by their small size.
     placed = rows.repartition(seed_blocks * item_blocks, "seed_block", "item_block")
-    return _ranked(placed.groupBy("seed_block", "item_block").applyInPandas(
+    return best_ranked(placed.groupBy("seed_block", "item_block").applyInPandas(
         lambda rows: seed_candidates(rows, k), _TOPK_SCHEMA), k)
 
 
-def _ranked(cands: DataFrame, k: int) -> DataFrame:
+def best_ranked(cands: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` scored neighbours of each item; each may occur once."""
     w = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc("neighbor_id"))
     ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("item_id", "neighbor_id", F.col("rank").cast("int"), "score")

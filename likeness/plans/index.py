@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from likeness.functions import stemming
 from likeness.operators import catalog as cat
 from likeness.operators import duplicates, similarity, threshold_join, vectors
+from likeness.operators.index_store import IndexStore
+from likeness.operators.numbering import number_rows
 from likeness.sources import storage
 from likeness.sources.tables import read_table
 from likeness.workspace import cut_lineage, run_dir
@@ -215,6 +217,22 @@ def write_index(spark: SparkSession, data_dir: str, root: str, stemmed: bool = T
     return storage.read_neighbors(spark, f"{root}/neighbors")
 
 
+def index_updates(spark: SparkSession, data_dir: str, after: int | None = None) -> DataFrame:
+    """The saved index after it took in the movies and credits with ids above ``after``.
+
+    The index of the earlier rows is saved first.  ``after`` defaults to the id
+    below which 95% of the distinct movie ids lie.
+    """
+    movies, credits = _raw(spark, data_dir)
+    if after is None:
+        ids = number_rows(movies.where("id is not null").select("id").distinct(), ["id"], name="place")
+        last = ids.where(F.col("place") == F.lit(-(-19 * ids.count() // 20))).first()
+        after = last["id"] if last else 0
+    store = IndexStore(spark, f"{run_dir(spark, 'index_updates')}/index", NEIGHBORS_PER_ITEM)
+    store.update(movies.where(F.col("id") <= after), credits.where(F.col("movie_id") <= after))
+    return store.update(movies, credits)
+
+
 def extract_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre and keyword names of each movie from their JSON cells."""
     from likeness.functions import json_lists

@@ -47,6 +47,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/likeness/{job}/{uuid.uuid4().hex}"
 
 
+def table_versions(spark: SparkSession, root: str, last_table: str) -> tuple[list[str], int]:
+    """The complete version folders under ``root`` in order, and the highest number of any version.
+
+    Versions are called v00000001 and so on.  One is complete once ``last_table``,
+    the table written last, is.
+    """
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(new_path(root)):
+        return [], 0
+    names = sorted(s.getPath().getName() for s in fs.listStatus(new_path(root)))
+    complete = [f"{root}/{n}" for n in names if fs.exists(new_path(f"{root}/{n}/{last_table}/_SUCCESS"))]
+    return complete, int(names[-1][1:]) if names else 0
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and restart lineage from it.
 
