@@ -1,15 +1,15 @@
-"""Exact cosine similarity between all items, blocked.
-
-Items are hashed into B blocks.  Each unordered block pair becomes one
-group holding the two blocks' sparse vectors (at most ``2 * block_size``
-rows, whatever the data), scored in NumPy; a group emits only k candidates
-per item, never all its pairs.  Each vector is shipped to B groups, so the
-shuffle carries N * B vectors and N * B * k candidates; the final per-item
-top-k is over B * k candidates.
-
-Zero scores need no special path: every pair is scored inside its block
-pair, so items with few similar items are filled up with zero-score items
-in id order, exactly as a full sort would.
+"""Exact cosine similarity of items with all other items, blocked.
+
+Seeds, the items whose neighbours are wanted, and items are hashed into
+blocks.  Each block of seeds meets each block of items in a group of bounded
+size, whatever the data, which is scored in NumPy: terms that many items have
+by a matrix product, all others through the lists of the items that have them.
+A group emits only k candidates for each seed, never all its pairs, and the
+final top-k of a seed is over k candidates from each block of items.
+
+Zero scores need no special path: every pair meets in some group, so items with
+few similar items are filled up with zero-score items in id order, exactly as a
+full sort would.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from likeness.functions.cosine_kernel import pair_candidates, seed_candidates
+from likeness.functions.cosine_kernel import seed_candidates
 
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 16384
+#: Blocks of items are this many times as large as blocks of seeds: each adds k candidates for every seed.
+ITEMS_PER_SEED = 4
 
 _TOPK_SCHEMA = T.StructType(
     [
@@ -33,49 +35,13 @@ _TOPK_SCHEMA = T.StructType(
 )
 
 
-def _block_count(spark, n: int, block_size: int) -> int:
-    """Blocks: enough to cap a block at ``block_size`` items and to give
-    every core at least one block pair."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(n / block_size), min(math.ceil(math.sqrt(2 * cores)), max(n, 1)))
-
-
-def _block_pairs(vectors: DataFrame, block_size: int) -> DataFrame:
-    """Replicate each vector to the B block pairs its block takes part in."""
-    blocks = _block_count(vectors.sparkSession, vectors.count(), block_size)
-    v = vectors.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
-    v = v.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return v.select(
-        F.least("block", "other").alias("lo"),
-        F.greatest("block", "other").alias("hi"),
-        "block",
-        "item_id",
-        "term_ids",
-        "counts",
-    )
-
-
-def _candidates(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
-    pairs = _block_pairs(vectors, block_size)
-
-    def kernel(pdf):
-        return pair_candidates(pdf, k)
-
-    # One task per block pair (up to a cap): AQE would merge these small
-    # inputs into a few tasks although each carries a full block product.
-    spark = vectors.sparkSession
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
-    pairs = pairs.repartition(cap, "lo", "hi")
-    return pairs.groupBy("lo", "hi").applyInPandas(kernel, _TOPK_SCHEMA)
-
-
 def top_k_neighbors(vectors: DataFrame, k: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Best ``k`` other items per item: (item_id, neighbor_id, rank, score).
 
     Ranked by score descending, then neighbor_id ascending; zero scores are
     kept, only the item itself is excluded.
     """
-    return best_ranked(_candidates(vectors, k, block_size), k)
+    return neighbors_among(vectors, vectors, k, block_size)
 
 
 def neighbors_of(vectors: DataFrame, seeds: DataFrame, k: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -93,20 +59,22 @@ def neighbors_among(seeds: DataFrame, vectors: DataFrame, k: int = 15, block_siz
     Blocks of seeds meet blocks of items, so the work grows with the seeds and
     not with the square of the items.
     """
-    seed_blocks = max(1, math.ceil(seeds.count() / block_size))
-    item_blocks = _block_count(vectors.sparkSession, vectors.count(), block_size)
+    item_blocks = max(1, math.ceil(vectors.count() / (ITEMS_PER_SEED * block_size)))
+    # Enough blocks of seeds to keep every core busy, even for few items.
+    asked_for, cores = seeds.count(), seeds.sparkSession.sparkContext.defaultParallelism
+    seed_blocks = max(1, math.ceil(asked_for / block_size), min(math.ceil(4 * cores / item_blocks), math.ceil(asked_for / 256)))
 
     def blocks(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return side.withColumn(own, F.pmod(F.xxhash64("item_id"), F.lit(own_blocks)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        return side.select("item_id", "term_ids", "counts", F.pmod(F.xxhash64("item_id"), F.lit(own_blocks)).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
 
     asked = blocks(seeds, "seed_block", seed_blocks, "item_block", item_blocks)
     items = blocks(vectors, "item_block", item_blocks, "seed_block", seed_blocks)
     rows = asked.withColumn("is_seed", F.lit(True)).unionByName(items.withColumn("is_seed", F.lit(False)))
     # One task per pair of blocks; AQE would merge them by their small size.
-    placed = rows.repartition(seed_blocks * item_blocks, "seed_block", "item_block")
-    return best_ranked(placed.groupBy("seed_block", "item_block").applyInPandas(
-        lambda rows: seed_candidates(rows, k), _TOPK_SCHEMA), k)
+    pair = (F.col("seed_block") * item_blocks + F.col("item_block")).alias("pair")
+    placed = rows.select(pair, "is_seed", "item_id", "term_ids", "counts").repartitionById(seed_blocks * item_blocks, "pair")
+    return best_ranked(placed.groupBy("pair").applyInPandas(lambda rows: seed_candidates(rows, k), _TOPK_SCHEMA), k)
 
 
 def best_ranked(cands: DataFrame, k: int) -> DataFrame:
