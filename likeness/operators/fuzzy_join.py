@@ -6,8 +6,8 @@ block, title block) pair is one cogroup of bounded size scored in NumPy.  A
 cogroup emits only what survives -- pairs at or above a cutoff, or each
 query's best title in that block -- so the shuffle carries the two inputs
 replicated across blocks plus a small candidate table.  For the plain ratio,
-the letters of two texts bound their score, and only pairs that can still
-matter are compared.
+the letters that two texts share bound their score, and only pairs that can
+still matter are compared.
 
 Ties between titles go to the title first in code-point order, which is
 also Python's string order.  Per-query answers are computed once per
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from pyspark.sql import types as T
 
 from likeness.functions import fuzzy
 
-QUERY_BLOCK = 1024
-TITLE_BLOCK = 4096
+QUERY_BLOCK = 4096
+TITLE_BLOCK = 32768
+#: Queries whose letters are compared with those of all titles of a block at once.
+AT_ONCE = 64
 
 _SCHEMA = T.StructType(
     [
@@ -42,24 +45,35 @@ _EMPTY = pd.DataFrame(
 )
 
 
-def _kernel(mode: str, cutoff: float, scorer: str):
+def _kernel(mode: str, cutoff: float, scorer: str, shared: int = 0):
     def run(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or tdf.empty:
             return _EMPTY.copy()
         kind = fuzzy.TitleBlock if scorer == "combined" else fuzzy.TextBlock
         blocks = fuzzy.blocks_by_length(tdf["text"].tolist(), kind)
-        found = []
-        for q in qdf["text"].tolist():
-            if mode == "best":
-                top = None
-                for block in blocks:
-                    other = block.best(q, -top[0] if top else 0.0)
-                    top = min(filter(None, (top, other)))  # the smallest title among equal scores
-                found.append((q, top[1], -top[0]))
-                continue
-            for block in blocks:
-                rows, scores = block.reaching(q, cutoff)
-                found += [(q, block.texts[r], s) for r, s in zip(rows.tolist(), scores.tolist())]
+        found, queries = [], qdf["text"].tolist()
+        for start in range(0, len(queries), AT_ONCE):
+            batch = queries[start : start + AT_ONCE]
+            bounds = [block.bounds(batch) for block in blocks]
+            if shared:
+                bounds = [np.where(block.share_piece(batch, shared), of_block, -1) for block, of_block in zip(blocks, bounds)]
+            for i, q in enumerate(batch):
+                least = cutoff
+                if mode != "pairs":
+                    top = None
+                    # The most promising texts first: what they reach rules out most others.
+                    for b in sorted(range(len(blocks)), key=lambda b: -bounds[b][i].max()):
+                        other = blocks[b].best(q, -top[0] if top else cutoff, bounds[b][i])
+                        top = min(filter(None, (top, other)), default=None)  # the smallest title among equal scores
+                    if top is None:
+                        continue
+                    if mode == "best":
+                        found.append((q, top[1], -top[0]))
+                        continue
+                    least = -top[0]
+                for block, of_block in zip(blocks, bounds):
+                    rows, scores = block.reaching(q, least, of_block[i])
+                    found += [(q, block.texts[r], s) for r, s in zip(rows.tolist(), scores.tolist())]
         return pd.DataFrame(found, columns=["query", "title", "score"]) if found else _EMPTY.copy()
 
     return run
@@ -77,7 +91,13 @@ def _group_count(spark, groups: int) -> int:
 
 
 def _blocked(queries: DataFrame, titles: DataFrame, mode: str, cutoff: float, scorer: str,
-             query_block: int, title_block: int) -> DataFrame:
+             query_block: int, title_block: int, shared: int = 0) -> DataFrame:
+    """(query, title, score) from each pair of blocks.
+
+    ``mode``: "pairs" for all that reach ``cutoff``, "best" for each query's first best
+    title of the block if it does, "ties" for all titles as good as that one.  Only titles
+    that have ``shared`` letters in a row in common with the query are compared, if given.
+    """
     spark = queries.sparkSession
     q = queries.select(F.col("query").alias("text")).where(F.col("text").isNotNull()).distinct()
     t = titles.select(F.col("title").alias("text")).where(F.col("text").isNotNull()).distinct()
@@ -99,7 +119,7 @@ def _blocked(queries: DataFrame, titles: DataFrame, mode: str, cutoff: float, sc
     return (
         q.groupBy("qb", "tb")
         .cogroup(t.groupBy("qb", "tb"))
-        .applyInPandas(_kernel(mode, cutoff, scorer), _SCHEMA)
+        .applyInPandas(_kernel(mode, cutoff, scorer, shared), _SCHEMA)
     )
 
 
@@ -109,16 +129,23 @@ def score_pairs(queries: DataFrame, titles: DataFrame, cutoff: float = 50.0, sco
     return _blocked(queries, titles, "pairs", cutoff, scorer, query_block, title_block)
 
 
-def best_titles(queries: DataFrame, titles: DataFrame, scorer: str = "ratio",
+def tied_titles(queries: DataFrame, titles: DataFrame, cutoff: float, scorer: str = "ratio",
                 query_block: int = QUERY_BLOCK, title_block: int = TITLE_BLOCK) -> DataFrame:
-    """Best title per distinct query text (any score): (query, title, score).
+    """(query, title, score) for distinct texts: all best titles, and maybe some others with score >= cutoff."""
+    return _blocked(queries, titles, "ties", cutoff, scorer, query_block, title_block)
+
+
+def best_titles(queries: DataFrame, titles: DataFrame, scorer: str = "ratio", query_block: int = QUERY_BLOCK,
+                title_block: int = TITLE_BLOCK, cutoff: float = 0.0, shared: int = 0) -> DataFrame:
+    """Best title per distinct query text, if it scores ``cutoff``: (query, title, score).
 
+    ``shared`` limits the titles to those with so many letters in a row in common with the text.
     Only an equal title scores 100, so texts that are titles need no scoring.
     """
     texts = queries.select("query").where(F.col("query").isNotNull()).distinct()
     known = titles.select(F.col("title").alias("query")).where(F.col("title") != "").distinct()
     exact = texts.join(known, "query").select("query", F.col("query").alias("title"), F.lit(100.0).alias("score"))
-    cands = _blocked(texts.join(known, "query", "left_anti"), titles, "best", 0.0, scorer, query_block, title_block)
+    cands = _blocked(texts.join(known, "query", "left_anti"), titles, "best", cutoff, scorer, query_block, title_block, shared)
     # One candidate per title block: bounded per query.
     w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("title"))
     return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").unionByName(exact)
@@ -128,7 +155,7 @@ def best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60.0, scor
                **blocks) -> DataFrame:
     """(query_id, query, title, score) for queries whose best title reaches
     ``cutoff``; other queries and null texts are dropped."""
-    best = best_titles(queries, titles, scorer, **blocks).where(F.col("score") >= cutoff)
+    best = best_titles(queries, titles, scorer, cutoff=cutoff, **blocks).where(F.col("score") >= cutoff)
     return queries.where(F.col("query").isNotNull()).join(best, "query", "inner").select(
         "query_id", "query", "title", "score"
     )

@@ -57,3 +57,15 @@ def test_texts_ruled_out_by_their_letters_do_not_matter(query, texts, cutoff):
     assert found == {t: s for t, s in scores.items() if s >= cutoff}
     assert fuzzy.TextBlock(sorted(texts)).best(query) == min((-s, t) for t, s in scores.items())
     assert fuzzy.TextBlock(texts).best(query, 101) is None
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text("abcé ", max_size=12), min_size=1, max_size=5), st.lists(st.text("abcé ", max_size=12), min_size=1, max_size=40))
+def test_no_text_scores_above_its_bound(queries, texts):
+    block = fuzzy.TextBlock(texts)
+    bounds, shared = block.bounds(queries), block.share_piece(queries, 3)
+    for q, query in enumerate(queries):
+        for t, text in enumerate(texts):
+            assert fuzzy.ratio(query, text) <= bounds[q, t]
+            pieces = [{s[i : i + 3] for i in range(len(s) - 2)} for s in (query, text)]
+            assert shared[q, t] == bool(pieces[0] & pieces[1])
