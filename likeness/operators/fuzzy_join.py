@@ -178,43 +178,10 @@ def resolve_text(queries: DataFrame, titles: DataFrame, cutoff: float = 50.0, sc
     )
 
 
-# ------------------------------------------------------------ n-gram blocking
-
-
-def _grams(text_col: str, n: int):
-    """Distinct character n-grams of a string column (whole text for shorter)."""
-    s = F.col(text_col)
-    length = F.length(s)
-    starts = F.sequence(F.lit(1), F.greatest(length - F.lit(n - 1), F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(s, i, n)))
-
-
-def blocked_best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60.0, n: int = 3, salts: int = 16) -> DataFrame:
+def blocked_best_match(queries: DataFrame, titles: DataFrame, cutoff: float = 60.0, n: int = 3) -> DataFrame:
     """Best title per query among the titles that share a character n-gram with it.
 
-    A title that shares none is missed, so this is an approximate operator; scores
-    of the returned pairs are exact.  A pair is only scored if its lengths allow
-    ``cutoff``: the ratio is at most that of the shorter text to the mean length.
-    Each query's candidates are spread over ``salts`` groups, and every group
-    gives its best.
+    A title that shares none is missed unless it equals the query, so this is an
+    approximate operator; scores of the returned pairs are exact.
     """
-    q = queries.select(F.col("query").alias("text")).where(F.col("text").isNotNull()).distinct()
-    t = titles.select(F.col("title").alias("text")).where(F.col("text").isNotNull()).distinct()
-    qg = q.select(F.col("text").alias("query"), F.explode(_grams("text", n)).alias("gram"))
-    tg = t.select(F.col("text").alias("title"), F.explode(_grams("text", n)).alias("gram"))
-    a, b = F.length("query"), F.length("title")
-    pairs = qg.join(tg, "gram").where(200 * F.least(a, b) >= cutoff * (a + b)).select("query", "title").distinct()
-
-    def best(batches):
-        for rows in batches:
-            found = []
-            for query, group in rows.groupby("query", sort=False):
-                negated, title = fuzzy.TextBlock(sorted(group["title"])).best(query)
-                found.append((query, title, -negated))
-            yield pd.DataFrame(found, columns=["query", "title", "score"])
-
-    salted = pairs.repartition("query", F.pmod(F.xxhash64("title"), F.lit(salts)))
-    top = salted.mapInPandas(best, _SCHEMA).where(F.col("score") >= cutoff).groupBy("query").agg(
-        F.min(F.struct((-F.col("score")).alias("negated"), "title")).alias("top"))
-    return queries.where(F.col("query").isNotNull()).join(top, "query").select(
-        "query_id", "query", "top.title", (-F.col("top.negated")).alias("score"))
+    return best_match(queries, titles, cutoff, shared=n)

@@ -63,3 +63,13 @@ def test_catalogue_figures_read_only_titles_and_genres(spark):
     for job, wanted in ((index.catalog_size, {"title"}), (index.catalog_metrics, {"title", "genres"})):
         schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(job(spark, data_dir("sf0.01"))))
         assert schemas and set(re.findall(r"(\w+):", ",".join(schemas))) == wanted
+
+
+def test_titles_with_a_common_piece_are_found_without_a_row_for_each_piece(spark):
+    from likeness.operators import fuzzy_join
+
+    queries = spark.createDataFrame([(1, "the lost rivr"), (2, "xyz")], "query_id long, query string")
+    titles = spark.createDataFrame([("the lost river",), ("the last liver",), ("the",)], "title string")
+    found = fuzzy_join.blocked_best_match(queries, titles)
+    assert "substring(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.query_id, r.title) for r in found.collect()] == [(1, "the lost river")]
