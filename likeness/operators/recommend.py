@@ -45,7 +45,7 @@ def first_item_matches(queries: DataFrame, catalog: DataFrame, cutoff: float = 5
     ratio is below ``cutoff`` have no row.
     """
     firsts = cat.first_row_per_title(catalog)
-    near = fuzzy_join.score_pairs(queries, firsts, cutoff).join(firsts, "title")
+    near = fuzzy_join.tied_titles(queries, firsts, cutoff).join(firsts, "title")
     best = near.groupBy("query").agg(F.min(F.struct((-F.col("score")).alias("negated"), "item_id", "title")).alias("best"))
     return cut_lineage(best.select("query", F.col("best.title").alias("matched_title"), "best.item_id"))
 
