@@ -65,7 +65,7 @@ class TextBlock:
         """(queries x texts) how many pieces of ``size`` letters both have in common."""
         if size not in self._lists:
             lists = TermLists(*numbered_pieces(self.texts, size), len(self.texts))
-            self._lists[size] = lists, lists.dense(np.float32)
+            self._lists[size] = lists, lists.dense()
         shared = np.empty((len(queries), len(self.texts)), np.float32)
         dot_products(*numbered_pieces(queries, size), *self._lists[size], shared)
         return shared

@@ -44,3 +44,16 @@ def test_long_items_copies_and_empty_items_keep_exact_scores():
     vectors = pd.DataFrame({"item_id": range(7), "term_ids": terms, "counts": counts})
     found = _candidates(vectors, list(range(7)), 4)
     assert found == {seed: _ranked(vectors, seed, 4) for seed in range(7)}
+
+
+def test_products_of_many_seeds_are_held_once():
+    rng = np.random.default_rng(11)
+    terms = [np.unique(rng.integers(0, 5000, 12)) for _ in range(40_000)]
+    vectors = pd.DataFrame({"item_id": range(40_000), "term_ids": terms, "counts": [np.ones(len(t), np.int64) for t in terms]})
+    tracemalloc.start()
+    found = _candidates(vectors, list(range(256)), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[100] == _ranked(vectors, 100, 5)
+    # 256 x 40,000 products take 41 MB, the items themselves about 20 MB.
+    assert peak < 80e6
