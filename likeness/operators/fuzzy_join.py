@@ -5,9 +5,9 @@ query texts and distinct titles are hashed into blocks, and each (query
 block, title block) pair is one cogroup of bounded size scored in NumPy.  A
 cogroup emits only what survives -- pairs at or above a cutoff, or each
 query's best title in that block -- so the shuffle carries the two inputs
-replicated across blocks plus a small candidate table.  For the plain ratio,
-the letters that two texts share bound their score, and only pairs that can
-still matter are compared.
+replicated across blocks plus a small candidate table.  The letters that two
+texts share bound their score, and only pairs that can still matter are
+compared.
 
 Ties between titles go to the title first in code-point order, which is
 also Python's string order.  Per-query answers are computed once per
@@ -57,13 +57,17 @@ def _kernel(mode: str, cutoff: float, scorer: str, shared: int = 0):
             bounds = [block.bounds(batch) for block in blocks]
             if shared:
                 bounds = [np.where(block.share_piece(batch, shared), of_block, -1) for block, of_block in zip(blocks, bounds)]
+            highest = np.array([of_block.max(axis=1) for of_block in bounds])
             for i, q in enumerate(batch):
                 least = cutoff
                 if mode != "pairs":
                     top = None
                     # The most promising texts first: what they reach rules out most others.
-                    for b in sorted(range(len(blocks)), key=lambda b: -bounds[b][i].max()):
-                        other = blocks[b].best(q, -top[0] if top else cutoff, bounds[b][i])
+                    for b in np.argsort(-highest[:, i]).tolist():
+                        reached = -top[0] if top else cutoff
+                        if highest[b, i] < reached:
+                            break
+                        other = blocks[b].best(q, reached, bounds[b][i])
                         top = min(filter(None, (top, other)), default=None)  # the smallest title among equal scores
                     if top is None:
                         continue

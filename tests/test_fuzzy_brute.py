@@ -256,3 +256,23 @@ def test_one_very_long_title_does_not_widen_the_others():
 
     blocks = fuzzy.blocks_by_length(["short title", "another title", "x" * 1_000_000], fuzzy.TextBlock)
     assert sum(b.codes.size for b in blocks) < 1_000_100
+
+
+def test_few_titles_can_have_the_best_combined_score(brute):
+    from likeness.functions import fuzzy
+
+    _, titles, _, scores, _ = brute
+    block = fuzzy.TitleBlock(titles)
+    possible = 0
+    for q in filter(None, scores):
+        best = block.best(q)
+        possible += int((block.bounds([q])[0] >= -best[0]).sum())
+    assert possible < 0.2 * len(scores) * len(titles)
+
+
+def test_titles_are_held_in_four_bytes_a_letter():
+    from likeness.functions import fuzzy
+
+    block = fuzzy.TextBlock(["a title of twenty le", "Été"])
+    assert block.codes.nbytes == 4 * 2 * 20
+    assert fuzzy.ratios("Été 2", block).tolist() == pytest.approx([fuzzy.ratio("Été 2", t) for t in block.texts])

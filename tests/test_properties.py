@@ -69,3 +69,14 @@ def test_no_text_scores_above_its_bound(queries, texts):
             assert fuzzy.ratio(query, text) <= bounds[q, t]
             pieces = [{s[i : i + 3] for i in range(len(s) - 2)} for s in (query, text)]
             assert shared[q, t] == bool(pieces[0] & pieces[1])
+
+
+@settings(max_examples=200, deadline=None)
+@given(TEXT, st.lists(TEXT, min_size=1, max_size=25, unique=True), st.sampled_from([1, 50, 60, 90]))
+def test_titles_ruled_out_by_letters_and_words_do_not_matter(query, titles, cutoff):
+    block = fuzzy.TitleBlock(sorted(titles))
+    scores = fuzzy.combined_scores(query, block)
+    assert (scores <= block.bounds([query])[0]).all()
+    rows, found = block.reaching(query, cutoff)
+    assert rows.tolist() == np.flatnonzero(scores >= cutoff).tolist() and found.tolist() == scores[rows].tolist()
+    assert block.best(query) == min((-s, t) for t, s in zip(block.texts, scores.tolist()))
