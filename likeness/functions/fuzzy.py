@@ -16,6 +16,7 @@ version for single pairs.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -109,14 +110,15 @@ class TextBlock:
     def best(self, query: str, least: float = 0.0, bounds: np.ndarray | None = None) -> tuple[float, str] | None:
         """(negated score, text) of the first text with the highest score; None if all stay below ``least``.
 
-        The texts with the highest ``bounds`` are compared first; what
-        they reach rules out most of the others.
+        If many can reach it, those with the highest ``bounds`` are compared
+        first; what they reach rules out most of the others.
         """
         bounds = self.bounds([query])[0] if bounds is None else bounds
         promising = np.flatnonzero(bounds >= least)
-        if len(promising) > FIRST_COMPARED:
-            promising = promising[np.argpartition(-bounds[promising], FIRST_COMPARED)[:FIRST_COMPARED]]
-        least = max(least, self.scores(query, promising).max(initial=0.0))
+        if len(promising) > FEW or least <= 0:
+            if len(promising) > FIRST_COMPARED:
+                promising = promising[np.argpartition(-bounds[promising], FIRST_COMPARED)[:FIRST_COMPARED]]
+            least = max(least, self.scores(query, promising).max(initial=0.0))
         rows, scores = self.reaching(query, least, bounds) if least > 0 else (np.arange(len(self.texts)), np.zeros(len(self.texts)))
         return _first_best(self.texts, rows, scores)
 
@@ -154,7 +156,8 @@ def upper_bounds(queries: list[str], block: TextBlock) -> np.ndarray:
     bounds = block.shared_pieces(queries, 1)
     # Rounded: leave the highest ratios room.
     bounds *= 200 * (1 + 1e-5)
-    bounds /= np.maximum(np.add.outer(np.array([len(q) for q in queries]), block.lengths), 1).astype(np.float32)
+    sizes = np.array([len(q) for q in queries], np.float32)
+    bounds /= np.maximum(np.add.outer(sizes, block.lengths.astype(np.float32)), np.float32(1))
     return bounds
 
 
@@ -171,12 +174,70 @@ def blocks_by_length(texts: list[str], kind: type[TextBlock]) -> list[TextBlock]
     return [kind(of_size) for of_size in sizes.values()]
 
 
+class LetterTriples:
+    """For each three letters in a row the list of the texts that have them, to find the texts nearest to a query.
+
+    L letters in common make L - 2 triples, and each letter that only one of two texts has
+    breaks at most two of them.  So with n letters in all, two texts share at least
+    5 * L - 2 * n - 2 triples, and a high ratio leaves few texts to compare.
+    """
+
+    def __init__(self, texts: list[str]):
+        self.texts = sorted(texts)
+        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.lists = TermLists(*numbered_pieces(self.texts, 3), len(self.texts))
+
+    def shared(self, queries: list[str]) -> Iterator[np.ndarray]:
+        """For each query how many triples each text shares with it."""
+        rows, triples, _ = numbered_pieces(queries, 3)
+        lists = self.lists
+        place = np.minimum(np.searchsorted(lists.terms, triples), max(len(lists.terms) - 1, 0))
+        known = lists.terms[place] == triples if len(lists.terms) else np.zeros(len(triples), bool)
+        rows, place = rows[known], place[known]
+        starts, ends = lists.starts[place].tolist(), (lists.starts + lists.sizes)[place].tolist()
+        first = np.searchsorted(rows, np.arange(len(queries) + 1)).tolist()
+        for begin, end in zip(first, first[1:]):
+            shared = np.zeros(len(self.texts), np.int32)
+            for start, stop in zip(starts[begin:end], ends[begin:end]):
+                shared[lists.rows[start:stop]] += 1  # no list has a text twice
+            yield shared
+
+    def promising(self, query: str, shared: np.ndarray) -> tuple[float, str] | None:
+        """(negated ratio, text) of the best of a few texts that share many triples; None if none shares any."""
+        most = int(shared.max(initial=0))
+        if not most:
+            return None
+        rows = np.flatnonzero(shared > most // 2)
+        if len(rows) > FIRST_COMPARED:
+            share = shared[rows] / (len(query) + self.lengths[rows])
+            rows = rows[np.argpartition(-share, FIRST_COMPARED)[:FIRST_COMPARED]]
+        return min(self._compared(query, rows))
+
+    def reaching(self, query: str, least: float, shared: np.ndarray) -> list[tuple[float, str]] | None:
+        """(negated ratio, text) of all texts with a ratio of at least ``least``; None if too many share enough triples."""
+        # A text of the ratio r has at least r / (200 - r) times the letters of the query.
+        for_each_letter, shortest = 5 * least / 200 - 2, len(query) * least / (200 - least)
+        fewest = (len(query) + shortest) * for_each_letter - 2
+        if for_each_letter <= 0 or fewest <= 1e-6:
+            return None
+        rows = np.flatnonzero(shared >= fewest - 1e-6)
+        rows = rows[shared[rows] >= (len(query) + self.lengths[rows]) * for_each_letter - 2 - 1e-6]
+        return [near for near in self._compared(query, rows) if -near[0] >= least] if len(rows) <= FEW else None
+
+    def _compared(self, query: str, rows: np.ndarray) -> list[tuple[float, str]]:
+        masks, size = _masks(query), len(query)
+        texts = [self.texts[r] for r in rows.tolist()]
+        return [(-200.0 * _lcs_with(masks, size, t) / (size + len(t)), t) for t in texts]
+
+
 def lcs_lengths(query: str, block: TextBlock) -> np.ndarray:
     """LCS length of ``query`` with every string of ``block``."""
     n = len(block.lengths)
     m = len(query)
     if m == 0 or n == 0:
         return np.zeros(n, dtype=np.int64)
+    if m <= 64:
+        return _short_lcs_lengths(query, block)
     words = (m + 63) // 64
     masks = np.zeros((words, len(block.alphabet)), dtype=np.uint64)
     codes = codepoints(query)
@@ -185,10 +246,6 @@ def lcs_lengths(query: str, block: TextBlock) -> np.ndarray:
         masks[pos // 64, places[pos]] |= _ONE << np.uint64(pos % 64)
     v = np.full((words, n), _ALL, dtype=np.uint64)
     for letters in block.codes:
-        if words == 1:
-            u = v[0] & masks[0][letters]
-            v[0] = (v[0] + u) | (v[0] - u)
-            continue
         carry = np.zeros(n, dtype=np.uint64)
         for w in range(words):
             u = v[w] & masks[w][letters]
@@ -205,6 +262,25 @@ def lcs_lengths(query: str, block: TextBlock) -> np.ndarray:
     return m - ones
 
 
+def _short_lcs_lengths(query: str, block: TextBlock) -> np.ndarray:
+    """``lcs_lengths`` of a query that fits one machine word."""
+    word = np.uint32 if len(query) <= 32 else np.uint64
+    masks, codes = np.zeros(len(block.alphabet), word), codepoints(query)
+    places = np.searchsorted(block.alphabet, codes)  # the pad comes after all letters
+    for pos in np.flatnonzero(block.alphabet[places] == codes).tolist():
+        masks[places[pos]] |= word(1 << pos)
+    v = np.full(len(block.lengths), np.iinfo(word).max, word)
+    u, total = np.empty_like(v), np.empty_like(v)
+    for letters in block.codes:
+        masks.take(letters, out=u, mode="clip")
+        np.bitwise_and(u, v, out=u)
+        np.add(v, u, out=total)
+        np.subtract(v, u, out=v)
+        np.bitwise_or(v, total, out=v)
+    # Places behind the query stay set, so the unset ones are the letters in common.
+    return np.bitwise_count(~v).astype(np.int64)
+
+
 def ratios(query: str, block: TextBlock) -> np.ndarray:
     """Plain ratio of ``query`` with every string of ``block``."""
     lcs = lcs_lengths(query, block)

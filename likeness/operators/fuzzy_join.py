@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from likeness.functions import fuzzy
+from likeness.workspace import cut_lineage
 
 QUERY_BLOCK = 4096
 TITLE_BLOCK = 32768
+#: Of a search for best titles, which returns few rows.
+SEARCHED_BLOCK = 65536
 #: Queries whose letters are compared with those of all titles of a block at once.
 AT_ONCE = 64
 
@@ -49,9 +52,13 @@ def _kernel(mode: str, cutoff: float, scorer: str, shared: int = 0):
     def run(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or tdf.empty:
             return _EMPTY.copy()
+        found, queries, lowest = [], qdf["text"].tolist(), dict(zip(qdf["text"], qdf["least"]))
+        if mode == "near" or (mode != "pairs" and scorer == "ratio" and not shared):
+            found, queries = _by_triples(mode, queries, cutoff, lowest, tdf["text"].tolist())
+        if not queries:
+            return pd.DataFrame(found, columns=["query", "title", "score"]) if found else _EMPTY.copy()
         kind = fuzzy.TitleBlock if scorer == "combined" else fuzzy.TextBlock
         blocks = fuzzy.blocks_by_length(tdf["text"].tolist(), kind)
-        found, queries = [], qdf["text"].tolist()
         for start in range(0, len(queries), AT_ONCE):
             batch = queries[start : start + AT_ONCE]
             bounds = [block.bounds(batch) for block in blocks]
@@ -59,12 +66,12 @@ def _kernel(mode: str, cutoff: float, scorer: str, shared: int = 0):
                 bounds = [np.where(block.share_piece(batch, shared), of_block, -1) for block, of_block in zip(blocks, bounds)]
             highest = np.array([of_block.max(axis=1) for of_block in bounds])
             for i, q in enumerate(batch):
-                least = cutoff
+                least = lowest[q]
                 if mode != "pairs":
                     top = None
                     # The most promising texts first: what they reach rules out most others.
                     for b in np.argsort(-highest[:, i]).tolist():
-                        reached = -top[0] if top else cutoff
+                        reached = -top[0] if top else least
                         if highest[b, i] < reached:
                             break
                         other = blocks[b].best(q, reached, bounds[b][i])
@@ -83,6 +90,31 @@ def _kernel(mode: str, cutoff: float, scorer: str, shared: int = 0):
     return run
 
 
+def _by_triples(mode: str, queries: list[str], cutoff: float, lowest: dict[str, float],
+                texts: list[str]) -> tuple[list[tuple], list[str]]:
+    """Rows for the queries whose best titles the shared triples of letters tell, and the other queries.
+
+    Mode "near" asks for one good title of each query, which needn't be the best.  In the
+    other modes it raises what is ``lowest`` for a query, unless that is above ``cutoff``.
+    """
+    found, others, triples = [], [], fuzzy.LetterTriples(texts)
+    for start in range(0, len(queries), AT_ONCE):
+        batch = queries[start : start + AT_ONCE]
+        for q, shared in zip(batch, triples.shared(batch)):
+            near = triples.promising(q, shared) if lowest[q] <= cutoff else None
+            if mode == "near":
+                found += [(q, near[1], -near[0])] if near else []
+                continue
+            lowest[q] = max(lowest[q], -near[0] if near else 0.0)
+            reaching = triples.reaching(q, lowest[q], shared)
+            if reaching is None:
+                others.append(q)
+            elif reaching:
+                best = min(reaching)
+                found += [(q, t, -s) for s, t in (reaching if mode == "ties" else [best]) if s == best[0]]
+    return found, others
+
+
 def _group_count(spark, groups: int) -> int:
     """Partitions for a Python kernel stage: one per group up to a cap.
 
@@ -99,11 +131,13 @@ def _blocked(queries: DataFrame, titles: DataFrame, mode: str, cutoff: float, sc
     """(query, title, score) from each pair of blocks.
 
     ``mode``: "pairs" for all that reach ``cutoff``, "best" for each query's first best
-    title of the block if it does, "ties" for all titles as good as that one.  Only titles
+    title of the block if it does, "ties" for all titles as good as that one, "near" for
+    any good title.  A column ``least`` of ``queries`` replaces ``cutoff``.  Only titles
     that have ``shared`` letters in a row in common with the query are compared, if given.
     """
     spark = queries.sparkSession
-    q = queries.select(F.col("query").alias("text")).where(F.col("text").isNotNull()).distinct()
+    least = F.col("least") if "least" in queries.columns else F.lit(float(cutoff)).alias("least")
+    q = queries.select(F.col("query").alias("text"), least).where(F.col("text").isNotNull()).distinct()
     t = titles.select(F.col("title").alias("text")).where(F.col("text").isNotNull()).distinct()
     tb = max(1, math.ceil(t.count() / title_block))
     # Enough query blocks to keep every core busy even for small inputs.
@@ -127,6 +161,20 @@ def _blocked(queries: DataFrame, titles: DataFrame, mode: str, cutoff: float, sc
     )
 
 
+def _with_least(texts: DataFrame, titles: DataFrame, cutoff: float, query_block: int, title_block: int) -> DataFrame:
+    """(query, least): what the best title of each text scores at least, or ``cutoff`` if that is higher.
+
+    A good title of one block rules out most titles of all blocks.  It is found by plain
+    ratio, which no combined score is below.  A single block needs no such search ahead.
+    """
+    if titles.count() <= title_block:
+        return texts
+    near = _blocked(texts, titles, "near", cutoff, "ratio", query_block, title_block)
+    reached = near.groupBy("query").agg(F.max("score").alias("reached"))
+    return cut_lineage(texts.join(reached, "query", "left").select(
+        "query", F.greatest(F.lit(float(cutoff)), "reached").alias("least")))
+
+
 def score_pairs(queries: DataFrame, titles: DataFrame, cutoff: float = 50.0, scorer: str = "ratio",
                 query_block: int = QUERY_BLOCK, title_block: int = TITLE_BLOCK) -> DataFrame:
     """(query, title, score) for distinct texts with score >= cutoff."""
@@ -134,22 +182,29 @@ def score_pairs(queries: DataFrame, titles: DataFrame, cutoff: float = 50.0, sco
 
 
 def tied_titles(queries: DataFrame, titles: DataFrame, cutoff: float, scorer: str = "ratio",
-                query_block: int = QUERY_BLOCK, title_block: int = TITLE_BLOCK) -> DataFrame:
+                query_block: int = QUERY_BLOCK, title_block: int = SEARCHED_BLOCK) -> DataFrame:
     """(query, title, score) for distinct texts: all best titles, and maybe some others with score >= cutoff."""
-    return _blocked(queries, titles, "ties", cutoff, scorer, query_block, title_block)
+    texts = cut_lineage(queries.select("query").where(F.col("query").isNotNull()).distinct())
+    titles = cut_lineage(titles.select("title").where(F.col("title").isNotNull()).distinct())
+    texts = _with_least(texts, titles, cutoff, query_block, title_block)
+    return _blocked(texts, titles, "ties", cutoff, scorer, query_block, title_block)
 
 
 def best_titles(queries: DataFrame, titles: DataFrame, scorer: str = "ratio", query_block: int = QUERY_BLOCK,
-                title_block: int = TITLE_BLOCK, cutoff: float = 0.0, shared: int = 0) -> DataFrame:
+                title_block: int = SEARCHED_BLOCK, cutoff: float = 0.0, shared: int = 0) -> DataFrame:
     """Best title per distinct query text, if it scores ``cutoff``: (query, title, score).
 
     ``shared`` limits the titles to those with so many letters in a row in common with the text.
     Only an equal title scores 100, so texts that are titles need no scoring.
     """
     texts = queries.select("query").where(F.col("query").isNotNull()).distinct()
-    known = titles.select(F.col("title").alias("query")).where(F.col("title") != "").distinct()
+    titles = cut_lineage(titles.select("title").where(F.col("title").isNotNull()).distinct())
+    known = titles.select(F.col("title").alias("query")).where(F.col("title") != "")
     exact = texts.join(known, "query").select("query", F.col("query").alias("title"), F.lit(100.0).alias("score"))
-    cands = _blocked(texts.join(known, "query", "left_anti"), titles, "best", cutoff, scorer, query_block, title_block, shared)
+    others = cut_lineage(texts.join(known, "query", "left_anti"))
+    if not shared:
+        others = _with_least(others, titles, cutoff, query_block, title_block)
+    cands = _blocked(others, titles, "best", cutoff, scorer, query_block, title_block, shared)
     # One candidate per title block: bounded per query.
     w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("title"))
     return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").unionByName(exact)

@@ -276,3 +276,20 @@ def test_titles_are_held_in_four_bytes_a_letter():
     block = fuzzy.TextBlock(["a title of twenty le", "Été"])
     assert block.codes.nbytes == 4 * 2 * 20
     assert fuzzy.ratios("Été 2", block).tolist() == pytest.approx([fuzzy.ratio("Été 2", t) for t in block.texts])
+
+
+def test_best_titles_do_not_depend_on_the_blocks(spark):
+    from likeness.functions import fuzzy
+    from likeness.operators import fuzzy_join
+
+    # Made-up titles and typed texts: misspelt, cut off, in other order, without any likeness, empty.
+    titles = ["The Long Walk Home", "The Long Talk Home", "Walk", "Return of the Walker", "A Quiet Sea", "A Quiet Tea", ""]
+    texts = ["The Long alk Home", "Quiet A Sea", "the wlk", "return of the walke", "???", "", "Walk"]
+    asked = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "query_id long, query string")
+    of = spark.createDataFrame([(t,) for t in titles], "title string")
+    best = {q: min((-fuzzy.ratio(q, t), t) for t in titles) for q in texts}
+    for size in (2, 100):
+        got = fuzzy_join.best_titles(asked, of, query_block=3, title_block=size).collect()
+        assert {r.query: (-r.score, r.title) for r in got} == best
+        tied = {(r.query, r.title) for r in fuzzy_join.tied_titles(asked, of, 50.0, query_block=3, title_block=size).collect()}
+        assert tied >= {(q, t) for q in texts for t in titles if fuzzy.ratio(q, t) == -best[q][0] >= 50}

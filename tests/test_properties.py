@@ -80,3 +80,27 @@ def test_titles_ruled_out_by_letters_and_words_do_not_matter(query, titles, cuto
     rows, found = block.reaching(query, cutoff)
     assert rows.tolist() == np.flatnonzero(scores >= cutoff).tolist() and found.tolist() == scores[rows].tolist()
     assert block.best(query) == min((-s, t) for t, s in zip(block.texts, scores.tolist()))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("ab cé", max_size=70), st.lists(st.text("ab cé", max_size=70), max_size=25, unique=True), st.data())
+def test_shared_triples_miss_no_near_text(query, texts, data):
+    # Some texts of the list differ from the query by one letter.
+    cuts = data.draw(st.lists(st.integers(0, 70), max_size=5))
+    texts = list(dict.fromkeys([*texts, *(query[:at] + query[at + 1 :] for at in cuts)]))
+    triples = fuzzy.LetterTriples(texts)
+    (shared,) = triples.shared([query])
+    scores = {t: fuzzy.ratio(query, t) for t in texts}
+    near = triples.promising(query, shared)
+    assert near is None or scores[near[1]] == -near[0]
+    for cutoff in (60.0, 85.0, 95.0, 100.0):
+        found = triples.reaching(query, cutoff, shared)
+        assert found is None or sorted(found) == sorted((-s, t) for t, s in scores.items() if s >= cutoff)
+
+
+def test_long_near_titles_are_found_by_their_triples():
+    # Made-up titles.
+    titles = ["The Long Walk Home Again", "The Short Ride Back Home", "Nothing Alike"]
+    triples = fuzzy.LetterTriples(titles)
+    (shared,) = triples.shared(["The Long Wlk Home Again"])
+    assert [t for _, t in triples.reaching("The Long Wlk Home Again", 90.0, shared)] == [titles[0]]
