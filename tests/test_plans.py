@@ -6,7 +6,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from likeness.functions import json_lists
 from likeness.plans import enrichment, index, search, sessions
 from tests.conftest import data_dir
 
@@ -73,3 +75,11 @@ def test_titles_with_a_common_piece_are_found_without_a_row_for_each_piece(spark
     found = fuzzy_join.blocked_best_match(queries, titles)
     assert "substring(" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.query_id, r.title) for r in found.collect()] == [(1, "the lost river")]
+
+
+def test_a_json_cell_is_parsed_once(spark):
+    cells = spark.createDataFrame([('[{"job": "Director", "name": "Ann"}]',)], "cell string")
+    for read in (json_lists.names, json_lists.director):
+        found = cells.select(read(F.col("cell")).alias("names"))
+        assert found.first()["names"] == ["Ann"]
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
