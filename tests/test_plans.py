@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from likeness.functions import json_lists
 from likeness.plans import enrichment, index, search, sessions
+from likeness.sources import tables
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas",
@@ -83,3 +84,13 @@ def test_a_json_cell_is_parsed_once(spark):
         found = cells.select(read(F.col("cell")).alias("names"))
         assert found.first()["names"] == ["Ann"]
         assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_some_columns_of_the_catalogue(spark, tmp_path):
+    film = {"id": 1, "title": "Alpha", "overview": "A robot", "genres": '[{"name": "Drama"}]'}
+    credits = {"movie_id": 1, "title": "Alpha", "cast": '[{"name": "Ann Lee"}]'}
+    for name, schema, row in (("movies", tables.MOVIES, film), ("credits", tables.CREDITS, credits)):
+        rows = [tuple(row.get(column) for column in schema.names)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = index.catalog(spark, str(tmp_path), columns=index.TAGGED_TITLES)
+    assert [tuple(r) for r in found.collect()] == [(0, "Alpha", "a robot drama annlee")]
