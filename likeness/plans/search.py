@@ -49,7 +49,7 @@ def fuzzy_match_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain-ratio resolution at 60, answered by cosine of the unstemmed tags."""
-    queries, catalog = read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir)
+    queries, catalog = read_table(spark, data_dir, "title_queries"), index.catalog(spark, data_dir, columns=index.TAGGED_TITLES)
     seeds = rec.match_seeds(queries, catalog, 60.0, "ratio")
     _, vecs = vectors.vectorize(catalog)
     return rec.answer(seeds, catalog, similarity.neighbors_of(vecs, seeds, rec.MAX_N))
