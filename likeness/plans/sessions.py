@@ -60,7 +60,7 @@ def selection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar titles beneath each user's current selection."""
     selection = sessions.current_selection(_events(spark, data_dir)).where(F.col("selected").isNotNull())
-    catalog = index.catalog(spark, data_dir)
+    catalog = index.catalog(spark, data_dir, columns=index.TAGGED_TITLES)
     _, vecs = vectors.vectorize(catalog)
     asked = selection.select(F.col("user_id").alias("query_id"), F.col("selected").alias("query"))
     matched = fuzzy_join.best_match(asked, catalog.select("title"), 60.0, "ratio")
